@@ -1,0 +1,162 @@
+"""Reference SQL (DuckDB dialect) for the queries, over views named as the tables.
+
+Each constant states in plain SQL what one query returns; the tests run it in
+DuckDB over the same Parquet tables and compare it with the Spark result.
+Fragments are composed at import time so every constant is one self-contained
+statement.
+"""
+
+# --- fragments ---------------------------------------------------------------
+
+# Integer text: optional white space, sign, ASCII digits.
+_INT = r"""(CASE WHEN regexp_full_match({0}, '\s*[+-]?[0-9]+\s*')
+            THEN TRY_CAST(regexp_extract({0}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) END)"""
+# Decimal text: optional sign, digits/fraction, exponent; white space around.
+_DEC = r"""(CASE WHEN regexp_full_match({0}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            THEN TRY_CAST(trim(regexp_extract({0}, '^\s*(\S+)\s*$', 1)) AS DOUBLE) END)"""
+# Client time: ISO-8601 with 'T', 1-3 fraction digits, Z or +HH:MM.
+_CLIENT_TS = r"""(CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,3}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+            THEN TRY_CAST({0} AS TIMESTAMPTZ) END)"""
+
+
+def _int(e: str) -> str:
+    return _INT.format(e)
+
+
+def _dec(e: str) -> str:
+    return _DEC.format(e)
+
+
+def _client_ts(e: str) -> str:
+    return _CLIENT_TS.format(e)
+
+
+_PRODUCT = f"(CAST({_int('income')} AS HUGEINT) * CAST({_int('spendingScore')} AS HUGEINT))"
+_MALE = "(gender IS NOT DISTINCT FROM 'Male')"
+_CATEGORY = f"""(CASE
+  WHEN {_PRODUCT} IS NULL THEN NULL
+  WHEN {_PRODUCT} >= 5100 THEN CASE WHEN {_MALE} THEN 'Men''s Watches and Fashion Accessories' ELSE 'Women Handbags and Jewellery' END
+  WHEN {_int('age')} IS NULL THEN NULL
+  WHEN {_int('age')} < 30 THEN CASE WHEN {_MALE} THEN 'Men''s Sports and Active wear' ELSE 'Women''s Western wear' END
+  ELSE CASE WHEN {_MALE} THEN 'Men''s Festive wear' ELSE 'Women''s Ethnic wear' END END)"""
+_SPEND = f"CAST(CASE WHEN {_PRODUCT} IS NOT NULL THEN trunc({_PRODUCT} / 100) END AS BIGINT)"
+
+# Parsed positions with envelope columns.
+_POSITIONS = """positions AS (
+  SELECT string_split(decode(value), ',')[1] AS customerId,
+         string_split(decode(value), ',')[2] AS xCoordinate,
+         string_split(decode(value), ',')[3] AS yCoordinate,
+         decode(key) AS clientTimestamp,
+         "timestamp" AS sent_ts, "partition" AS part, "offset" AS off
+  FROM person_info)"""
+_D2 = f"((100 - {_dec('xCoordinate')}) * (100 - {_dec('xCoordinate')}) + (100 - {_dec('yCoordinate')}) * (100 - {_dec('yCoordinate')}))"
+_FENCE = f"""fence AS (SELECT *, sqrt({_D2}) AS distance FROM positions WHERE {_D2} < 10000)"""
+_RECS = f"""recs AS (
+  SELECT f.customerId, f.xCoordinate, f.yCoordinate, f.clientTimestamp,
+         c.gender, c.age, c.income, c.spendingScore,
+         {_CATEGORY} AS productCategory,
+         f.sent_ts, f.part, f.off
+  FROM fence f JOIN customer_info c ON f.customerId = c.customerId)"""
+
+RECOMMENDATION_COLS = "customerId, xCoordinate, yCoordinate, clientTimestamp, gender, age, income, spendingScore, productCategory"
+
+# --- queries -----------------------------------------------------------------
+
+PARSE_POSITIONS_SQL = f"WITH {_POSITIONS} SELECT customerId, xCoordinate, yCoordinate, clientTimestamp FROM positions"
+
+FILTER_GEOFENCE_SQL = f"WITH {_POSITIONS}, {_FENCE} SELECT customerId, xCoordinate, yCoordinate, clientTimestamp FROM fence"
+
+JOIN_PROFILES_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT f.customerId, f.xCoordinate, f.yCoordinate, f.clientTimestamp, c.gender, c.age, c.income, c.spendingScore
+FROM fence f JOIN customer_info c ON f.customerId = c.customerId"""
+
+RECOMMENDATIONS_SQL = f"WITH {_POSITIONS}, {_FENCE}, {_RECS} SELECT {RECOMMENDATION_COLS} FROM recs"
+
+ESTIMATE_SPEND_SQL = f"SELECT customerId, gender, age, income, spendingScore, {_SPEND} AS spend FROM customer_info"
+
+CATEGORY_BY_PROFILE_SQL = f"""SELECT customerId, gender, age, income, spendingScore, {_SPEND} AS spend,
+  {_CATEGORY} AS productCategory FROM customer_info"""
+
+UNMATCHED_POSITIONS_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT customerId, xCoordinate, yCoordinate, clientTimestamp FROM fence f
+WHERE NOT EXISTS (SELECT 1 FROM customer_info c WHERE c.customerId = f.customerId)"""
+
+CATEGORY_COUNTS_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT productCategory, count(*) AS recommendations, count(DISTINCT customerId) AS customers
+FROM recs GROUP BY productCategory"""
+
+HOURLY_CATEGORY_COUNTS_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT date_trunc('hour', timezone('UTC', sent_ts)) AS hour, productCategory, count(*) AS recommendations
+FROM recs GROUP BY ALL"""
+
+DISTINCT_VISITORS_DAILY_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT CAST(timezone('UTC', sent_ts) AS DATE) AS day, count(DISTINCT customerId) AS visitors FROM fence GROUP BY ALL"""
+
+DISTANCE_BAND_COUNTS_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT CAST(floor(distance / 10) * 10 AS INTEGER) AS band, count(*) AS events, count(DISTINCT customerId) AS persons
+FROM fence GROUP BY ALL"""
+
+VALIDATE_POSITION_MESSAGES_SQL = f"""WITH m AS (SELECT "partition" AS part, "offset" AS off, decode(key) AS k, decode(value) AS v FROM person_info)
+SELECT part AS "partition", off AS "offset", CASE
+  WHEN v IS NULL THEN 'null_value'
+  WHEN len(string_split(v, ',')) < 3 THEN 'missing_field'
+  WHEN {_dec("string_split(v, ',')[2]")} IS NULL OR {_dec("string_split(v, ',')[3]")} IS NULL THEN 'bad_coordinate'
+  WHEN {_client_ts('k')} IS NULL THEN 'bad_timestamp'
+  ELSE 'ok' END AS reason
+FROM m"""
+
+VALIDATE_PROFILES_SQL = f"""SELECT customerId, gender, age, income, spendingScore, CASE
+  WHEN customerId IS NULL OR NOT regexp_full_match(customerId, '[0-9]+') THEN 'bad_id'
+  WHEN {_int('income')} IS NULL THEN 'bad_income'
+  WHEN {_int('spendingScore')} IS NULL THEN 'bad_score'
+  WHEN {_int('age')} IS NULL THEN 'bad_age'
+  WHEN gender IS NULL OR gender NOT IN ('Male', 'Female') THEN 'bad_gender'
+  ELSE 'ok' END AS reason
+FROM customer_info"""
+
+LATEST_CHANGE_PER_CUSTOMER_SQL = """SELECT change_id, customerId, op, gender, age, income, spendingScore, changed_at
+FROM (SELECT DISTINCT * FROM profile_changes)
+QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY changed_at DESC, change_id DESC) = 1"""
+
+_UPSERT = """latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM profile_changes WHERE {cond})
+  QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY changed_at DESC, change_id DESC) = 1),
+upserted AS (
+  SELECT customerId, gender, age, income, spendingScore FROM customer_info c
+  WHERE customerId IS NULL OR customerId NOT IN (SELECT customerId FROM latest)
+  UNION ALL
+  SELECT customerId, gender, age, income, spendingScore FROM latest WHERE op <> 'delete')"""
+
+UPSERT_PROFILES_SQL = f"WITH {_UPSERT.format(cond='TRUE')} SELECT * FROM upserted"
+
+PROFILES_AS_OF_SQL = (
+    f"WITH {_UPSERT.format(cond=chr(39).join(['changed_at < TIMESTAMPTZ ', '2026-03-16 00:00:00+00', '']))} SELECT * FROM upserted"
+)
+
+DEDUPE_MESSAGES_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_info
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1"""
+
+TRACKER_READING_DEDUPE_SQL = """SELECT min(reading_id) AS reading_id, person_id, x, y, observed_at
+FROM tracker_readings GROUP BY person_id, x, y, observed_at"""
+
+ENCODE_POSITIONS_SQL = """SELECT coalesce(strftime(timezone('UTC', observed_at), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '') AS key,
+  coalesce(CAST(person_id AS VARCHAR), '') || ',' || coalesce(CAST(x AS VARCHAR), '') || ',' || coalesce(CAST(y AS VARCHAR), '') AS value
+FROM tracker_readings"""
+
+TOP_VISITORS_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, customerId) AS INTEGER) AS rank, customerId, count(*) AS events
+FROM fence WHERE customerId IS NOT NULL GROUP BY customerId
+QUALIFY rank <= 100"""
+
+DUPLICATE_PROFILE_IDS_SQL = """SELECT customerId, count(*) AS profiles, sum(n) AS rows FROM (
+  SELECT customerId, gender, age, income, spendingScore, count(*) AS n FROM customer_info GROUP BY ALL)
+GROUP BY customerId HAVING count(*) >= 2"""
+
+OFFSET_GAP_REPORT_SQL = """WITH o AS (SELECT DISTINCT "partition" AS p, "offset" AS off FROM person_info),
+n AS (SELECT p, off, lead(off) OVER (PARTITION BY p ORDER BY off) AS nxt FROM o)
+SELECT p AS "partition", off + 1 AS first_missing, nxt - 1 AS last_missing, nxt - off - 1 AS missing
+FROM n WHERE nxt > off + 1"""
+
+PARTITION_THROUGHPUT_MINUTELY_SQL = """SELECT "partition", date_trunc('minute', timezone('UTC', "timestamp")) AS minute,
+  count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM person_info) GROUP BY ALL"""
