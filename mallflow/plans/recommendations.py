@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from mallflow.functions.messages import json_object
 from mallflow.functions.rules import register_product_category
-from mallflow.functions.time import utc_date
+from mallflow.functions.time import utc_date, utc_midnight
+from mallflow.operators.changes import profile_versions
 from mallflow.operators.positions import fence_events, filter_geofence, parse_positions, project_envelope
-from mallflow.operators.profiles import classify, join_profiles, with_spend
-from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, RECOMMENDATION_COLUMNS
+from mallflow.operators.profiles import broadcast_if_small, classify, join_profiles, with_spend
+from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, PROFILE_VALUES, RECOMMENDATION_COLUMNS
 from mallflow.session import work_dir
 from mallflow.sources import tables
 from mallflow.sources.tables import write_parquet
@@ -40,6 +41,29 @@ def to_messages(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Published recommendation messages back into columns: key, then the nine members as text."""
+    schema = ", ".join(f"{c} string" for c in RECOMMENDATION_COLUMNS)
+    parsed = F.from_json(F.col("value").cast("string"), schema)
+    return messages.select(F.col("key").cast("string").alias("key"), *[parsed[c].alias(c) for c in RECOMMENDATION_COLUMNS])
+
+
+def recommend_as_of_midnight(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Recommendations where each message joins the profile versions in force at the
+    last UTC midnight at or before its send time (changes before that midnight applied).
+
+    ``versions`` is a profile history (valid_from, valid_to); the join is an
+    equi-join on customerId with the validity test as a residual condition.
+    """
+    fence = fence_events(messages, keep=("timestamp",)).withColumn("_at", utc_midnight("timestamp"))
+    v = broadcast_if_small(versions.select("customerId", *PROFILE_VALUES, "valid_from", "valid_to"))
+    in_force = (v["valid_from"].isNull() | (v["valid_from"] < fence["_at"])) & (v["valid_to"].isNull() | (v["valid_to"] >= fence["_at"]))
+    joined = fence.join(v, (fence["customerId"] == v["customerId"]) & in_force, "inner").select(
+        fence["customerId"], "xCoordinate", "yCoordinate", "clientTimestamp", *PROFILE_VALUES
+    )
+    return classify(joined).select(*RECOMMENDATION_COLUMNS)
+
+
 # ---------------------------------------------------------------- queries ---
 
 
@@ -167,3 +191,10 @@ def backfill_recommendations_range(spark: SparkSession, folder: str) -> DataFram
     for _ in range(2):
         backfill(tables.messages(spark, folder), tables.profiles(spark, folder), target, BACKFILL_START, BACKFILL_END)
     return spark.read.parquet(target).select(*RECOMMENDATION_COLUMNS)
+
+
+def batch_refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """In one batch, the recommendations the daily-refreshed stream publishes, as a result table."""
+    versions = profile_versions(tables.profiles(spark, folder), tables.changes(spark, folder))
+    out = recommend_as_of_midnight(tables.messages(spark, folder), versions)
+    return write_parquet(out, work_dir(spark, "batch_refresh_recommendations"))

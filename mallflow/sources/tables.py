@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mallflow.schemas import PROFILE_SCHEMA
+
 MESSAGES = "person_info"
 PROFILES = "customer_info"
 CHANGES = "profile_changes"
@@ -28,8 +30,8 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer profiles, five text columns, header row and repeats as stored."""
-    return read_table(spark, folder, PROFILES)
+    """Customer profiles under the declared five-column all-text schema, as stored."""
+    return spark.read.schema(PROFILE_SCHEMA).parquet(table_path(folder, PROFILES))
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
