@@ -1,0 +1,46 @@
+"""Queries against their reference SQL, run by DuckDB over the same sf0.01 tables."""
+
+import pytest
+
+from mallflow.plans import profiles, quality, recommendations, reference_sql as S, reports, tracker
+from tests.conftest import normalize, rows_of
+
+CASES = [
+    (recommendations.parse_positions_query, S.PARSE_POSITIONS_SQL),
+    (recommendations.filter_geofence_query, S.FILTER_GEOFENCE_SQL),
+    (recommendations.join_profiles_query, S.JOIN_PROFILES_SQL),
+    (recommendations.classify_product_category, S.RECOMMENDATIONS_SQL),
+    (recommendations.sql_product_category, S.RECOMMENDATIONS_SQL),
+    (recommendations.batch_recommendations, S.RECOMMENDATIONS_SQL),
+    (recommendations.estimate_spend, S.ESTIMATE_SPEND_SQL),
+    (recommendations.category_by_profile, S.CATEGORY_BY_PROFILE_SQL),
+    (recommendations.unmatched_positions, S.UNMATCHED_POSITIONS_SQL),
+    (reports.category_counts, S.CATEGORY_COUNTS_SQL),
+    (reports.hourly_category_counts, S.HOURLY_CATEGORY_COUNTS_SQL),
+    (reports.distinct_visitors_daily, S.DISTINCT_VISITORS_DAILY_SQL),
+    (reports.distance_band_counts, S.DISTANCE_BAND_COUNTS_SQL),
+    (reports.top_visitors, S.TOP_VISITORS_SQL),
+    (reports.offset_gap_report, S.OFFSET_GAP_REPORT_SQL),
+    (reports.partition_throughput_minutely, S.PARTITION_THROUGHPUT_MINUTELY_SQL),
+    (quality.validate_position_messages, S.VALIDATE_POSITION_MESSAGES_SQL),
+    (quality.dedupe_messages, S.DEDUPE_MESSAGES_SQL),
+    (profiles.validate_profiles, S.VALIDATE_PROFILES_SQL),
+    (profiles.latest_change_per_customer, S.LATEST_CHANGE_PER_CUSTOMER_SQL),
+    (profiles.upsert_profiles, S.UPSERT_PROFILES_SQL),
+    (profiles.profiles_as_of, S.PROFILES_AS_OF_SQL),
+    (profiles.duplicate_profile_ids, S.DUPLICATE_PROFILE_IDS_SQL),
+    (tracker.tracker_reading_dedupe, S.TRACKER_READING_DEDUPE_SQL),
+    (tracker.encode_positions, S.ENCODE_POSITIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, duck, sf001, query, sql):
+    got = rows_of(query(spark, sf001))
+    want = {}
+    rel = duck.sql(sql)
+    from collections import Counter
+
+    want = Counter(normalize(tuple(r)) for r in rel.fetchall())
+    assert sum(got.values()) == sum(want.values())
+    assert got == want
