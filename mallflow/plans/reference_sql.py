@@ -160,3 +160,131 @@ FROM n WHERE nxt > off + 1"""
 PARTITION_THROUGHPUT_MINUTELY_SQL = """SELECT "partition", date_trunc('minute', timezone('UTC', "timestamp")) AS minute,
   count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM person_info) GROUP BY ALL"""
+
+_UTC = "timezone('UTC', {0})"
+_HOUR = "date_trunc('hour', timezone('UTC', {0}))"
+_DAY = "CAST(timezone('UTC', {0}) AS DATE)"
+_AGE_BAND = f"""(CASE WHEN {_int('age')} IS NULL OR {_int('age')} < 18 THEN 'unknown'
+  WHEN {_int('age')} < 30 THEN '18-29' WHEN {_int('age')} < 50 THEN '30-49' ELSE '50+' END)"""
+
+FOOTFALL_HOURLY_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT {_HOUR.format('sent_ts')} AS hour, count(*) AS events, count(DISTINCT customerId) AS persons,
+  count(DISTINCT CASE WHEN customerId IN (SELECT customerId FROM customer_info) THEN customerId END) AS customers
+FROM fence GROUP BY ALL"""
+
+HEATMAP_GRID_SQL = f"""WITH {_POSITIONS}, p AS (
+  SELECT customerId, {_dec('xCoordinate')} AS x, {_dec('yCoordinate')} AS y FROM positions)
+SELECT CAST(floor(x / 10) * 10 AS BIGINT) AS cell_x, CAST(floor(y / 10) * 10 AS BIGINT) AS cell_y,
+  count(*) AS positions, count(DISTINCT customerId) AS persons
+FROM p WHERE isfinite(x) AND isfinite(y) GROUP BY ALL"""
+
+GEOFENCE_RADIUS_SWEEP_SQL = f"""WITH {_POSITIONS}, d AS (SELECT customerId, {_D2} AS d2 FROM positions WHERE {_D2} IS NOT NULL),
+r AS (SELECT unnest([25, 50, 75, 100, 125]) AS radius)
+SELECT CAST(radius AS INTEGER) AS radius, count(*) AS inside, count(DISTINCT customerId) AS persons
+FROM d JOIN r ON d2 < radius * radius GROUP BY radius"""
+
+PARSE_CLIENT_TIMESTAMPS_SQL = f"""SELECT "partition", "offset", {_client_ts('decode(key)')} AS client_ts, "timestamp" AS sent_ts FROM person_info"""
+
+LATE_MESSAGE_REPORT_SQL = f"""WITH t AS (
+  SELECT "timestamp" AS sent_ts, {_client_ts('decode(key)')} AS client_ts FROM person_info),
+l AS (SELECT sent_ts, client_ts, (epoch_us(sent_ts) - epoch_us(client_ts)) / 1e6 AS lag FROM t)
+SELECT {_HOUR.format('sent_ts')} AS hour, count(*) AS messages, count(*) FILTER (WHERE client_ts IS NULL) AS unreadable,
+  count(*) FILTER (WHERE lag > 600) AS late, count(*) FILTER (WHERE lag < 0) AS ahead, CAST(trunc(max(lag)) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY ALL"""
+
+FIRST_VISIT_PER_CUSTOMER_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT customerId, sent_ts AS first_sent, part AS first_partition, off AS first_offset FROM fence
+WHERE customerId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY sent_ts, part, off) = 1"""
+
+FIRST_RECOMMENDATION_PER_DAY_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT {_DAY.format('sent_ts')} AS day, {RECOMMENDATION_COLS} FROM recs
+QUALIFY row_number() OVER (PARTITION BY customerId, {_DAY.format('sent_ts')}
+  ORDER BY sent_ts, part, off, gender NULLS FIRST, age NULLS FIRST, income NULLS FIRST, spendingScore NULLS FIRST, productCategory NULLS FIRST) = 1"""
+
+CUSTOMER_LAST_SEEN_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT customerId, sent_ts, xCoordinate, yCoordinate, clientTimestamp, productCategory FROM recs
+QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY sent_ts DESC, part DESC, off DESC, productCategory ASC NULLS LAST) = 1"""
+
+VISIT_FREQUENCY_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS},
+d AS (SELECT customerId, count(DISTINCT {_DAY.format('sent_ts')}) AS days FROM recs GROUP BY customerId)
+SELECT days, count(*) AS customers FROM d GROUP BY days"""
+
+SPEND_BAND_COUNTS_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT CAST(trunc({_SPEND} / 10) * 10 AS BIGINT) AS band, count(*) AS rows, count(DISTINCT customerId) AS customers
+FROM recs GROUP BY ALL"""
+
+CATEGORY_MIX_BY_AGE_BAND_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS},
+c AS (SELECT {_AGE_BAND} AS age_band, productCategory, count(*) AS recommendations FROM recs GROUP BY ALL)
+SELECT age_band, productCategory, recommendations, recommendations / sum(recommendations) OVER (PARTITION BY age_band) AS share FROM c"""
+
+PROFILE_DEMOGRAPHICS_SQL = f"""SELECT CASE WHEN gender = 'Male' THEN 'Male' WHEN gender = 'Female' THEN 'Female' ELSE 'other' END AS gender_group,
+  {_AGE_BAND} AS age_band, count(*) AS profiles, avg({_SPEND}) AS avg_spend
+FROM customer_info GROUP BY ALL"""
+
+TRACKER_COVERAGE_DAILY_SQL = f"""SELECT {_DAY.format('observed_at')} AS day, count(*) AS readings, count(DISTINCT person_id) AS persons,
+  count(*) FILTER (WHERE person_id IS NULL OR x IS NULL OR y IS NULL) AS incomplete,
+  count(*) FILTER (WHERE x NOT BETWEEN 0 AND 199 OR y NOT BETWEEN 0 AND 199) AS outside_grid
+FROM (SELECT DISTINCT ON (reading_id) * FROM tracker_readings) GROUP BY ALL"""
+
+_ENCODED = """encoded AS (SELECT coalesce(strftime(timezone('UTC', observed_at), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '') AS key,
+  coalesce(CAST(person_id AS VARCHAR), '') || ',' || coalesce(CAST(x AS VARCHAR), '') || ',' || coalesce(CAST(y AS VARCHAR), '') AS value
+FROM tracker_readings)"""
+
+READINGS_VS_MESSAGES_RECONCILE_SQL = f"""WITH {_ENCODED},
+a AS (SELECT key, value, count(*) AS n FROM encoded GROUP BY ALL),
+b AS (SELECT decode(key) AS key, decode(value) AS value, count(*) AS n FROM person_info GROUP BY ALL)
+SELECT coalesce(a.key, b.key) AS key, coalesce(a.value, b.value) AS value, coalesce(a.n, 0) AS in_readings, coalesce(b.n, 0) AS in_topic
+FROM a FULL OUTER JOIN b ON a.key IS NOT DISTINCT FROM b.key AND a.value IS NOT DISTINCT FROM b.value
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)"""
+
+CLEAN_RECOMMENDATIONS_SQL = f"""WITH m AS (SELECT DISTINCT ON (key, value) * FROM person_info),
+positions AS (
+  SELECT string_split(decode(value), ',')[1] AS customerId, string_split(decode(value), ',')[2] AS xCoordinate,
+         string_split(decode(value), ',')[3] AS yCoordinate, decode(key) AS clientTimestamp FROM m),
+{_FENCE},
+c AS (SELECT DISTINCT * FROM customer_info),
+recs AS (SELECT f.customerId, f.xCoordinate, f.yCoordinate, f.clientTimestamp, gender, age, income, spendingScore,
+  {_CATEGORY} AS productCategory FROM fence f JOIN c ON f.customerId = c.customerId)
+SELECT {RECOMMENDATION_COLS} FROM recs WHERE productCategory IS NOT NULL"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH v AS (
+  SELECT "partition", "offset", decode(key) AS key, decode(value) AS value, CASE
+  WHEN value IS NULL THEN 'null_value'
+  WHEN len(string_split(decode(value), ',')) < 3 THEN 'missing_field'
+  WHEN {_dec("string_split(decode(value), ',')[2]")} IS NULL OR {_dec("string_split(decode(value), ',')[3]")} IS NULL THEN 'bad_coordinate'
+  WHEN {_client_ts('decode(key)')} IS NULL THEN 'bad_timestamp'
+  ELSE 'ok' END AS reason FROM person_info)
+SELECT * FROM v WHERE reason <> 'ok'"""
+
+QUARANTINE_BAD_PROFILES_SQL = f"""SELECT DISTINCT customerId, gender, age, income, spendingScore FROM ({VALIDATE_PROFILES_SQL}) WHERE reason = 'ok'"""
+
+VISIT_SESSIONS_SQL = f"""WITH m AS (SELECT DISTINCT ON (key, value) key, value FROM person_info),
+positions AS (
+  SELECT string_split(decode(value), ',')[1] AS customerId, string_split(decode(value), ',')[2] AS xCoordinate,
+         string_split(decode(value), ',')[3] AS yCoordinate, decode(key) AS clientTimestamp FROM m),
+{_FENCE},
+e AS (SELECT customerId, {_client_ts('clientTimestamp')} AS ts FROM fence),
+g AS (SELECT customerId, ts, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+      FROM e WHERE ts IS NOT NULL AND customerId IS NOT NULL WINDOW w AS (PARTITION BY customerId ORDER BY ts)),
+n AS (SELECT customerId, ts, sum(s) OVER (PARTITION BY customerId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT customerId, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS events FROM n GROUP BY customerId, visit"""
+
+DWELL_TIME_DAILY_SQL = f"""WITH v AS ({VISIT_SESSIONS_SQL})
+SELECT customerId, {_DAY.format('visit_start')} AS day, count(*) AS visits,
+  sum((epoch_us(visit_end) - epoch_us(visit_start)) / 1e6) AS dwell_seconds FROM v GROUP BY ALL"""
+
+BACKFILL_RECOMMENDATIONS_RANGE_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT {RECOMMENDATION_COLS} FROM recs
+WHERE sent_ts >= TIMESTAMPTZ '2026-03-09 00:00:00+00' AND sent_ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'"""
+
+LATEST_POSITION_SQL = f"""WITH {_POSITIONS}, {_FENCE}
+SELECT customerId, sent_ts, xCoordinate, yCoordinate, clientTimestamp FROM fence WHERE customerId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customerId ORDER BY sent_ts DESC, part DESC, off DESC) = 1"""
+
+CATEGORY_TOTALS_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
+SELECT productCategory, count(*) AS recommendations FROM recs GROUP BY productCategory"""
+
+MESSAGE_LOG_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_info"""
+
+ENVELOPE_TEXT_SQL = """SELECT decode(key) AS key, decode(value) AS value FROM person_info"""

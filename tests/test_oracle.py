@@ -1,8 +1,10 @@
 """Queries against their reference SQL, run by DuckDB over the same sf0.01 tables."""
 
+from collections import Counter
+
 import pytest
 
-from mallflow.plans import profiles, quality, recommendations, reference_sql as S, reports, tracker
+from mallflow.plans import profiles, quality, recommendations, reference_sql as S, reports, tracker, visits
 from tests.conftest import normalize, rows_of
 
 CASES = [
@@ -37,10 +39,34 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, query, sql):
     got = rows_of(query(spark, sf001))
-    want = {}
-    rel = duck.sql(sql)
-    from collections import Counter
-
-    want = Counter(normalize(tuple(r)) for r in rel.fetchall())
+    want = Counter(normalize(tuple(r)) for r in duck.sql(sql).fetchall())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+MORE = [
+    (reports.footfall_hourly, S.FOOTFALL_HOURLY_SQL),
+    (reports.heatmap_grid, S.HEATMAP_GRID_SQL),
+    (reports.geofence_radius_sweep, S.GEOFENCE_RADIUS_SWEEP_SQL),
+    (reports.parse_client_timestamps, S.PARSE_CLIENT_TIMESTAMPS_SQL),
+    (reports.late_message_report, S.LATE_MESSAGE_REPORT_SQL),
+    (reports.first_visit_per_customer, S.FIRST_VISIT_PER_CUSTOMER_SQL),
+    (reports.first_recommendation_per_day, S.FIRST_RECOMMENDATION_PER_DAY_SQL),
+    (reports.customer_last_seen, S.CUSTOMER_LAST_SEEN_SQL),
+    (reports.visit_frequency, S.VISIT_FREQUENCY_SQL),
+    (reports.spend_band_counts, S.SPEND_BAND_COUNTS_SQL),
+    (reports.category_mix_by_age_band, S.CATEGORY_MIX_BY_AGE_BAND_SQL),
+    (profiles.profile_demographics, S.PROFILE_DEMOGRAPHICS_SQL),
+    (profiles.quarantine_bad_profiles, S.QUARANTINE_BAD_PROFILES_SQL),
+    (tracker.tracker_coverage_daily, S.TRACKER_COVERAGE_DAILY_SQL),
+    (tracker.readings_vs_messages_reconcile, S.READINGS_VS_MESSAGES_RECONCILE_SQL),
+    (recommendations.clean_recommendations, S.CLEAN_RECOMMENDATIONS_SQL),
+    (recommendations.backfill_recommendations_range, S.BACKFILL_RECOMMENDATIONS_RANGE_SQL),
+    (quality.quarantine_bad_messages, S.QUARANTINE_BAD_MESSAGES_SQL),
+    (visits.visit_sessions, S.VISIT_SESSIONS_SQL),
+    (visits.dwell_time_daily, S.DWELL_TIME_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_reports_match_reference_sql(spark, duck, sf001, query, sql):
+    test_matches_reference_sql(spark, duck, sf001, query, sql)
