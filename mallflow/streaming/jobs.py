@@ -243,6 +243,11 @@ def start_latest_position(spark: SparkSession, source: Topic, table: VersionedTa
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def read_latest_positions(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """customerId, sent_ts and the position text of each person's latest in-fence message."""
+    return table.read_current(spark).select("customerId", "sent_ts", "xCoordinate", "yCoordinate", "clientTimestamp")
+
+
 # --------------------------------------------------------------- quarantine ---
 
 
