@@ -27,10 +27,8 @@ def read_integer(c: Column | str) -> Column:
 
     Values beyond the 64-bit range are treated as unreadable.
     """
-    text = _col(c)
-    return F.when(
-        text.rlike(INTEGER_TEXT), F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("bigint")
-    )
+    # No match extracts '', which casts to null: one regex evaluation per value.
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def read_decimal(c: Column | str) -> Column:
@@ -39,10 +37,7 @@ def read_decimal(c: Column | str) -> Column:
     Words such as NaN and Infinity, and non-ASCII digits, are unreadable. A
     huge exponent still reads, as an infinite double; see :func:`is_finite`.
     """
-    text = _col(c)
-    return F.when(
-        text.rlike(DECIMAL_TEXT), F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
-    )
+    return F.regexp_extract(_col(c), DECIMAL_TEXT, 1).try_cast("double")
 
 
 def is_finite(c: Column | str) -> Column:

@@ -59,7 +59,7 @@ def _sql_quote(text: str) -> str:
 
 def integer_sql(arg: str) -> str:
     """SQL for the integer reader of :mod:`mallflow.functions.numbers`."""
-    return f"(CASE WHEN {arg} RLIKE r{_INT_RE} THEN try_cast(regexp_extract({arg}, r{_INT_RE}, 1) AS BIGINT) END)"
+    return f"try_cast(regexp_extract({arg}, r{_INT_RE}, 1) AS BIGINT)"
 
 
 def _product_sql(income: str, score: str) -> str:

@@ -59,9 +59,8 @@ def coordinates(positions: DataFrame) -> tuple[Column, Column]:
 
 
 def squared_distance(x: Column, y: Column, fence: Geofence = MALL) -> Column:
-    dx = F.lit(fence.cx) - x
-    dy = F.lit(fence.cy) - y
-    return dx * dx + dy * dy
+    # pow(d, 2) is exactly d * d on the JVM and names each coordinate once.
+    return F.pow(F.lit(fence.cx) - x, 2) + F.pow(F.lit(fence.cy) - y, 2)
 
 
 def inside(x: Column, y: Column, fence: Geofence = MALL) -> Column:
