@@ -125,14 +125,23 @@ def sample_recommendations_by_category(spark: SparkSession, folder: str, fractio
 
 
 def footfall_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC send hour: in-fence events, distinct people, distinct people with a profile."""
+    """Per UTC send hour: in-fence events, distinct people, distinct people with a profile.
+
+    Events are first reduced to one row per (hour, person) -- a hash
+    aggregation combined on every mapper -- and the hour totals are counted
+    from those rows, so no row is expanded for the two distinct counts.
+    """
     fence = _fence(spark, folder)
     ids = broadcast_if_small(profile_ids(tables.profiles(spark, folder)).withColumn("_has_profile", F.lit(True)))
-    flagged = fence.join(ids, on="customerId", how="left")
-    return flagged.groupBy(utc_hour("sent_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("customerId").alias("persons"),
-        F.countDistinct(F.when(F.col("_has_profile"), F.col("customerId"))).alias("customers"),
+    per_person = (
+        fence.join(ids, on="customerId", how="left")
+        .groupBy(utc_hour("sent_ts").alias("hour"), "customerId")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("_has_profile").alias("_has_profile"))
+    )
+    return per_person.groupBy("hour").agg(
+        F.sum("n").alias("events"),
+        F.count("customerId").alias("persons"),
+        F.count(F.when(F.col("_has_profile"), F.col("customerId"))).alias("customers"),
     )
 
 
