@@ -405,8 +405,11 @@ def first_per_key_batch(
     earlier = seen.before(spark, batch_id)
     if seen_filter is not None:
         earlier = seen_filter(earlier, firsts)
-    cond = [firsts[k].eqNullSafe(earlier[k]) for k in keys]
-    new = firsts.join(earlier, cond, "left_anti").persist()
+    # The batch's keys (bounded by the trigger size) are broadcast into one
+    # scan of the earlier keys; the history itself is never shuffled.
+    batch_keys = broadcast_if_small(firsts.select(*keys))
+    hits = earlier.join(batch_keys, [earlier[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
+    new = firsts.join(hits, [firsts[k].eqNullSafe(hits[k]) for k in keys], "left_anti").persist()
     out.write(new, batch_id)
     seen.add(new, batch_id)
     new.unpersist()
@@ -486,7 +489,9 @@ def read_daily(spark: SparkSession, out: BatchLog) -> DataFrame:
     return out.read(spark).select(*DAILY_SCHEMA.fieldNames())
 
 
-DEDUPE_RETENTION_SECONDS = 24 * 3600
+# None compares each batch with every earlier key (exact); a number of seconds
+# bounds the comparison to keys sent that long before the batch's oldest row.
+DEDUPE_RETENTION_SECONDS: int | None = None
 
 
 def start_dedupe(
@@ -495,14 +500,15 @@ def start_dedupe(
     out: BatchLog,
     seen_root: str,
     checkpoint: str,
-    retention_seconds: int = DEDUPE_RETENTION_SECONDS,
+    retention_seconds: int | None = DEDUPE_RETENTION_SECONDS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Drop repeated (key, value) messages, keeping the earliest copy.
 
-    Earlier keys are compared within ``retention_seconds`` of the batch's
-    oldest send time -- the window in which producer retries and log copies
-    arrive -- so the state read per batch stays bounded.
+    By default a batch is compared with every key emitted before, so a copy
+    is never emitted twice however late it arrives. ``retention_seconds``
+    bounds that comparison to recent keys, trading exactness for a bounded
+    read per batch.
     """
     seen = SeenKeys(
         seen_root,
@@ -510,6 +516,8 @@ def start_dedupe(
     )
 
     def recent(earlier: DataFrame, firsts: DataFrame) -> DataFrame:
+        if retention_seconds is None:
+            return earlier
         oldest = firsts.agg(F.min("timestamp")).first()[0]
         if oldest is None:
             return earlier

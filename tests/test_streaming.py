@@ -74,6 +74,7 @@ def test_first_per_key_streams(spark, scratch):
         ("k1", "1,100,100", 1, 5, t0 + 3 * s),  # repeat in a later batch: never emitted
         ("k3", "1,101,100", 0, 2, t0 + 4 * s),
         ("k4", "3,100,100", 0, 3, t0 + dt.timedelta(days=1)),
+        ("k2", "2,100,100", 2, 9, t0 + dt.timedelta(days=10)),  # a copy ten days later
     ]
     landing = f"{scratch}/landing"
     land(msg(spark, batch1), landing, "a")
