@@ -17,7 +17,7 @@ from mallflow.functions.rules import register_product_category
 from mallflow.functions.time import utc_date, utc_midnight
 from mallflow.operators.changes import profile_versions
 from mallflow.operators.positions import fence_events, filter_geofence, parse_positions, project_envelope
-from mallflow.operators.profiles import broadcast_if_small, classify, join_profiles, with_spend
+from mallflow.operators.profiles import broadcast_if_small, classify, join_profiles, profile_ids, with_spend
 from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, PROFILE_VALUES, RECOMMENDATION_COLUMNS
 from mallflow.session import work_dir
 from mallflow.sources import tables
@@ -124,7 +124,7 @@ def batch_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_positions(spark: SparkSession, folder: str) -> DataFrame:
     """In-fence positions of people with no profile row (null ids included)."""
     fence = fence_events(tables.messages(spark, folder))
-    ids = tables.profiles(spark, folder).select("customerId")
+    ids = broadcast_if_small(profile_ids(tables.profiles(spark, folder)))
     return fence.join(ids, on="customerId", how="left_anti").select(*POSITION_COLUMNS)
 
 
