@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries, over views named as the tables.
+"""The queries stated again in DuckDB SQL, over views named as the tables.
 
 Each constant states in plain SQL what one query returns; the tests run it in
 DuckDB over the same Parquet tables and compare it with the Spark result.

@@ -24,10 +24,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mallflow.functions.messages import utf8
 from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_midnight
-from mallflow.operators.changes import latest_changes, unique_changes
+from mallflow.operators.changes import latest_changes
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
-from mallflow.operators.profiles import broadcast_if_small, classify, join_profiles, profile_ids
+from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids
 from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
 from mallflow.schemas import CHANGE_COLUMNS, MESSAGE_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA, RECOMMENDATION_COLUMNS
@@ -147,11 +147,6 @@ def start_refresh_recommendations(
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def recommend_enriched(fence: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Keyed messages of in-fence positions joined to ``profiles``."""
-    return to_messages(classify(join_profiles(fence, profiles)).select(*RECOMMENDATION_COLUMNS))
-
-
 # -------------------------------------------------------------- aggregates ---
 
 CATEGORY_COUNT_SCHEMA = T.StructType([T.StructField("productCategory", T.StringType()), T.StructField("recommendations", T.LongType())])

@@ -1,10 +1,10 @@
-"""Queries against their reference SQL, run by DuckDB over the same sf0.01 tables."""
+"""Queries against the same queries stated in DuckDB SQL, over the same sf0.01 tables."""
 
 from collections import Counter
 
 import pytest
 
-from mallflow.plans import profiles, quality, recommendations, reference_sql as S, reports, tracker, visits
+from mallflow.plans import profiles, quality, recommendations, duckdb_sql as S, reports, tracker, visits
 from tests.conftest import normalize, rows_of
 
 CASES = [
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, query, sql):
+def test_matches_duckdb_sql(spark, duck, sf001, query, sql):
     got = rows_of(query(spark, sf001))
     want = Counter(normalize(tuple(r)) for r in duck.sql(sql).fetchall())
     assert sum(got.values()) == sum(want.values())
@@ -68,5 +68,5 @@ MORE = [
 
 
 @pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_reports_match_reference_sql(spark, duck, sf001, query, sql):
-    test_matches_reference_sql(spark, duck, sf001, query, sql)
+def test_reports_match_duckdb_sql(spark, duck, sf001, query, sql):
+    test_matches_duckdb_sql(spark, duck, sf001, query, sql)
