@@ -177,34 +177,29 @@ FOOTFALL_PAIR_SCHEMA = T.StructType(
 
 
 def start_hourly_footfall(
-    spark: SparkSession, source: Topic, profiles: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, source: Topic, profiles: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Hourly footfall kept up to date: per (hour, person) counts merged into a table per batch.
+    """Hourly footfall kept up to date from running per-(hour, person) counts.
 
-    The state store holds one running count per (hour, person); each batch's
-    changed counts replace their rows in the next table version. The hourly
-    report (:func:`read_hourly_footfall`) aggregates that table.
+    The state store holds one running count per (hour, person); each batch
+    appends only the counts it changed to ``log`` (its own ``batch=N``
+    folder). The table is merge-on-read: :func:`read_hourly_footfall` takes
+    each pair's newest count, so a batch costs its own size, not the table's.
     """
     ids = broadcast_if_small(profile_ids(profiles).withColumn("has_profile", F.lit(True)))
     fence = fence_events(source.read_stream(spark), keep=("timestamp",)).join(ids, "customerId", "left")
     pairs = fence.groupBy(utc_hour("timestamp").alias("hour"), "customerId").agg(
         F.coalesce(F.max("has_profile"), F.lit(False)).alias("has_profile"), F.count(F.lit(1)).alias("events")
     )
-    empty = spark.createDataFrame([], FOOTFALL_PAIR_SCHEMA)
-
-    def per_batch(updates: DataFrame, batch_id: int) -> None:
-        prev = table.previous(updates.sparkSession, batch_id, empty)
-        keys = updates.select("hour", "customerId")
-        kept = prev.join(keys, [prev["hour"] == keys["hour"], prev["customerId"].eqNullSafe(keys["customerId"])], "left_anti")
-        table.write(kept.unionByName(updates.select(*FOOTFALL_PAIR_SCHEMA.fieldNames())), batch_id)
-
-    return _start(pairs.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
+    writer = pairs.writeStream.outputMode("update").foreachBatch(lambda updates, bid: log.write(updates.select(*FOOTFALL_PAIR_SCHEMA.fieldNames()), bid))
+    return _start(writer, checkpoint, trigger)
 
 
-def read_hourly_footfall(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """events, persons and customers per UTC hour from the footfall table."""
-    pairs = table.read_current(spark)
-    return pairs.groupBy("hour").agg(
+def read_hourly_footfall(spark: SparkSession, log: BatchLog) -> DataFrame:
+    """events, persons and customers per UTC hour: each (hour, person)'s newest running count."""
+    updates = spark.read.schema(T.StructType(list(FOOTFALL_PAIR_SCHEMA.fields) + [T.StructField("batch", T.LongType())])).parquet(log.root)
+    current = pick_per_key(updates, ["hour", "customerId"], ["batch"], ["has_profile", "events"], largest=True)
+    return current.groupBy("hour").agg(
         F.sum("events").alias("events"),
         F.count("customerId").alias("persons"),
         F.count(F.when(F.col("has_profile"), F.col("customerId"))).alias("customers"),
@@ -222,25 +217,32 @@ POSITION_STATE_SCHEMA = T.StructType(
         T.StructField("clientTimestamp", T.StringType()),
     ]
 )
+_POSITION_ORDER = ["sent_ts", "partition", "offset"]
+_POSITION_PAYLOAD = ["xCoordinate", "yCoordinate", "clientTimestamp"]
+
 
+def start_latest_position(spark: SparkSession, source: Topic, log: BatchLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each person's latest in-fence position, upserted per batch (merge-on-read).
 
-def start_latest_position(spark: SparkSession, source: Topic, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """A table of each person's latest in-fence position, upserted per batch."""
-    empty = spark.createDataFrame([], POSITION_STATE_SCHEMA)
+    A batch reduces its rows to one per person (struct max, skew-safe) and
+    appends them as its own ``batch=N`` folder; :func:`read_latest_positions`
+    keeps the newest per person across batches. A replayed batch rewrites
+    only its own folder.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fence = fence_events(batch, keep=ENVELOPE).withColumnRenamed("timestamp", "sent_ts").where(F.col("customerId").isNotNull())
-        prev = table.previous(batch.sparkSession, batch_id, empty)
-        both = prev.unionByName(fence.select(*POSITION_STATE_SCHEMA.fieldNames()))
-        latest = pick_per_key(both, ["customerId"], ["sent_ts", "partition", "offset"], ["xCoordinate", "yCoordinate", "clientTimestamp"], largest=True)
-        table.write(latest, batch_id)
+        latest = pick_per_key(fence, ["customerId"], _POSITION_ORDER, _POSITION_PAYLOAD, largest=True)
+        log.write(latest.select(*POSITION_STATE_SCHEMA.fieldNames()), batch_id)
 
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def read_latest_positions(spark: SparkSession, table: VersionedTable) -> DataFrame:
+def read_latest_positions(spark: SparkSession, log: BatchLog) -> DataFrame:
     """customerId, sent_ts and the position text of each person's latest in-fence message."""
-    return table.read_current(spark).select("customerId", "sent_ts", "xCoordinate", "yCoordinate", "clientTimestamp")
+    rows = log.read(spark, POSITION_STATE_SCHEMA)
+    latest = pick_per_key(rows, ["customerId"], _POSITION_ORDER, _POSITION_PAYLOAD, largest=True)
+    return latest.select("customerId", "sent_ts", "xCoordinate", "yCoordinate", "clientTimestamp")
 
 
 # --------------------------------------------------------------- quarantine ---
