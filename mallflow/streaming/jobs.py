@@ -24,13 +24,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mallflow.functions.messages import utf8
 from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_midnight
-from mallflow.operators.changes import latest_changes
+from mallflow.operators.changes import apply_changes, latest_changes
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
 from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids
 from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
-from mallflow.schemas import CHANGE_COLUMNS, MESSAGE_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA, RECOMMENDATION_COLUMNS
+from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
 from mallflow.sources.messages import FolderTopic, Topic
 from mallflow.streaming.tables import BatchLog, VersionedTable
 
@@ -264,47 +264,26 @@ def start_quarantine(
 
 # --------------------------------------------------------- profile changes ---
 
-PROFILE_STATE_SCHEMA = T.StructType(
-    list(PROFILE_SCHEMA.fields)
-    + [
-        T.StructField("op", T.StringType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("changed_at", T.TimestampType()),
-    ]
-)
-
-
-def start_upsert_profiles(
-    spark: SparkSession, changes: FolderTopic, initial: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+def start_upsert_profiles(spark: SparkSession, changes: FolderTopic, log: BatchLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge the change feed into the profile table, whatever the arrival order.
 
-    Each changed id keeps its winning change (largest changed_at, then
-    change_id) in the table, deletes as tombstones, so a late change with an
-    older changed_at loses to what is already applied, and a repeated change
-    row is a no-op. Ids never changed keep their original rows. Read the
-    profiles with :func:`read_profiles`.
+    Merge-on-read: each batch appends its winning change per id (largest
+    changed_at, then change_id; deletes included) as its own ``batch=N``
+    folder, so a batch costs its own size and a replay rewrites only its
+    folder. :func:`read_profiles` applies the logged changes to the initial
+    table, so a late change with an older changed_at loses to what was
+    applied before, and a repeated change row is a no-op.
     """
-    start = initial.select(*PROFILE_COLUMNS).withColumn("op", F.lit(None).cast("string")).withColumn(
-        "change_id", F.lit(None).cast("bigint")
-    ).withColumn("changed_at", F.lit(None).cast("timestamp"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = table.previous(batch.sparkSession, batch_id, start)
-        incoming = latest_changes(batch)
-        touched = incoming.select("customerId")
-        untouched = prev.join(touched, "customerId", "left_anti")
-        applied = prev.join(touched, "customerId", "left_semi").where(F.col("change_id").isNotNull())
-        winners = latest_changes(applied.select(*CHANGE_COLUMNS).unionByName(incoming.select(*CHANGE_COLUMNS)))
-        table.write(untouched.unionByName(winners.select(*PROFILE_STATE_SCHEMA.fieldNames())), batch_id)
+        log.write(latest_changes(batch).select(*CHANGE_COLUMNS), batch_id)
 
     return _start(changes.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def read_profiles(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """Current profile rows of a table maintained by :func:`start_upsert_profiles`."""
-    current = table.read_current(spark)
-    return current.where(F.col("op").isNull() | (F.col("op") != "delete")).select(*PROFILE_COLUMNS)
+def read_profiles(spark: SparkSession, initial: DataFrame, log: BatchLog) -> DataFrame:
+    """Current profile rows: ``initial`` with every logged change applied."""
+    return apply_changes(initial, log.read(spark, CHANGE_SCHEMA))
 
 
 AUDIT_SCHEMA = T.StructType(

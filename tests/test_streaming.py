@@ -111,12 +111,12 @@ def test_upsert_stream_is_order_independent(spark, sf0001, scratch):
     profiles, changes = tables.profiles(spark, sf0001), tables.changes(spark, sf0001)
     landing = f"{scratch}/landing"
     parts = time_slices(changes, 3, col="changed_at")
-    table = VersionedTable(f"{scratch}/table", jobs.PROFILE_STATE_SCHEMA)
+    log = BatchLog(f"{scratch}/table")
     topic = FolderTopic(f"{landing}/*", schema=CHANGE_SCHEMA, max_files_per_trigger=1)
     for i, part in enumerate(reversed(parts + [changes.limit(5)])):  # newest first, plus repeated rows
         land(part, landing, f"c{i}")
-        jobs.run_to_end(jobs.start_upsert_profiles(spark, topic, profiles, table, f"{scratch}/ck"))
-    assert rows_of(jobs.read_profiles(spark, table)) == rows_of(apply_changes(profiles, changes))
+        jobs.run_to_end(jobs.start_upsert_profiles(spark, topic, log, f"{scratch}/ck"))
+    assert rows_of(jobs.read_profiles(spark, profiles, log)) == rows_of(apply_changes(profiles, changes))
 
 
 def test_refresh_uses_profiles_of_the_send_day(spark, scratch):
