@@ -174,11 +174,12 @@ def approx_top_visitors(spark: SparkSession, folder: str, support: float = 0.007
 
     Counts come from a map-side-combined aggregation, so they are exact; the
     threshold lies between the 0.5% that must be left out and the 1% that must
-    be returned.
+    be returned. The per-person counts are cached and the total is summed
+    from them, so the messages are scanned once.
     """
-    events = _fence(spark, folder).where(F.col("customerId").isNotNull()).select("customerId")
-    counts = events.groupBy("customerId").agg(F.count(F.lit(1)).alias("events"))
-    total = events.count()
+    events = _fence(spark, folder).where(F.col("customerId").isNotNull())
+    counts = events.groupBy("customerId").agg(F.count(F.lit(1)).alias("events")).persist()
+    total = counts.agg(F.sum("events")).first()[0] or 0
     return counts.where(F.col("events") > F.lit(support * total))
 
 

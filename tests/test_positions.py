@@ -122,3 +122,13 @@ def test_encoding_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert key == "2026-03-05T23:30:00.000Z"
+
+
+def test_duplicate_profile_repeats_rows(spark):
+    msgs = messages(spark, ["1,100,100", "2,100,100"])
+    profile = spark.createDataFrame(
+        [("1", "Male", "29", "28", "82"), ("1", "Female", "40", "28", "82"), ("2", "Male", "29", "28", "82")],
+        "customerId string, gender string, age string, income string, spendingScore string",
+    )
+    got = sorted((r.customerId, r.gender) for r in join_profiles(filter_geofence(parse_positions(msgs)), profile).collect())
+    assert got == [("1", "Female"), ("1", "Male"), ("2", "Male")]
