@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from mallflow.functions.messages import utf8
 from mallflow.functions.numbers import is_finite, read_decimal
-from mallflow.schemas import POSITION_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -89,6 +88,3 @@ def readable_finite(positions: DataFrame) -> DataFrame:
 def fence_events(messages: DataFrame, keep: Sequence[str] = (), fence: Geofence = MALL) -> DataFrame:
     """Parsed in-fence positions carrying the envelope columns in ``keep``."""
     return filter_geofence(parse_positions(messages, keep), fence)
-
-
-POSITIONS = POSITION_COLUMNS

@@ -288,3 +288,16 @@ SELECT productCategory, count(*) AS recommendations FROM recs GROUP BY productCa
 MESSAGE_LOG_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_info"""
 
 ENVELOPE_TEXT_SQL = """SELECT decode(key) AS key, decode(value) AS value FROM person_info"""
+
+RECOMMENDATION_FUNNEL_DAILY_SQL = f"""WITH {_POSITIONS},
+per_id AS (SELECT customerId, count(*) AS n, count(*) FILTER (WHERE {_CATEGORY} IS NULL) AS nulls
+           FROM customer_info WHERE customerId IS NOT NULL GROUP BY customerId),
+p AS (SELECT p.customerId, {_DAY.format('sent_ts')} AS day,
+        {_dec('xCoordinate')} IS NOT NULL AND {_dec('yCoordinate')} IS NOT NULL AS readable,
+        coalesce({_D2} < 10000, false) AS in_fence, per_id.n, per_id.nulls
+      FROM positions p LEFT JOIN per_id ON p.customerId = per_id.customerId)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE readable) AS readable, count(*) FILTER (WHERE in_fence) AS in_fence,
+  count(*) FILTER (WHERE in_fence AND n IS NOT NULL) AS matched,
+  CAST(coalesce(sum(n) FILTER (WHERE in_fence), 0) AS BIGINT) AS recommendations,
+  CAST(coalesce(sum(nulls) FILTER (WHERE in_fence), 0) AS BIGINT) AS null_category
+FROM p GROUP BY day"""

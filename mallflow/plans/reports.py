@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mallflow.functions.time import parse_client_time, seconds_between, utc_date, utc_hour, utc_minute
 from mallflow.operators.bands import age_band
 from mallflow.operators.latest import pick_per_key
-from mallflow.operators.positions import MALL, coordinates, fence_events, parse_positions, readable_finite, squared_distance, with_distance
-from mallflow.operators.profiles import broadcast_if_small, profile_ids, with_spend
+from mallflow.operators.positions import MALL, coordinates, fence_events, inside, parse_positions, readable_finite, squared_distance, with_distance
+from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids, with_spend
 from mallflow.plans.recommendations import ENVELOPE, recommend
 from mallflow.schemas import RECOMMENDATION_COLUMNS
 from mallflow.sources import tables
@@ -234,6 +234,39 @@ def first_visit_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommendation_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC send day, how messages become recommendations.
+
+    messages -> readable (both coordinates readable) -> in_fence ->
+    matched (in-fence messages whose id has a profile) -> recommendations
+    (rows published: one per matching profile row) -> null_category (rows
+    whose profile lacks a number the rule needs). Profile rows are first
+    reduced to per-id counts, so each message is joined to at most one row and
+    the messages are scanned once.
+    """
+    prof = classify(tables.profiles(spark, folder)).where(F.col("customerId").isNotNull())
+    per_id = prof.groupBy("customerId").agg(
+        F.count(F.lit(1)).alias("_profiles"), F.count(F.when(F.col("productCategory").isNull(), 1)).alias("_nulls")
+    )
+    pos = parse_positions(tables.messages(spark, folder), keep=("timestamp",))
+    x, y = coordinates(pos)
+    flagged = pos.select(
+        "customerId",
+        utc_date("timestamp").alias("day"),
+        (x.isNotNull() & y.isNotNull()).alias("_readable"),
+        inside(x, y, MALL).alias("_in"),
+    ).join(broadcast_if_small(per_id), "customerId", "left")
+    in_fence = F.col("_in")
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("_readable"), 1)).alias("readable"),
+        F.count(F.when(in_fence, 1)).alias("in_fence"),
+        F.count(F.when(in_fence & F.col("_profiles").isNotNull(), 1)).alias("matched"),
+        F.coalesce(F.sum(F.when(in_fence, F.col("_profiles"))), F.lit(0)).cast("bigint").alias("recommendations"),
+        F.coalesce(F.sum(F.when(in_fence, F.col("_nulls"))), F.lit(0)).cast("bigint").alias("null_category"),
+    )
+
+
 # ------------------------------------------------------------ message log ---
 
 

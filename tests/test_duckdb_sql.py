@@ -64,6 +64,7 @@ MORE = [
     (quality.quarantine_bad_messages, S.QUARANTINE_BAD_MESSAGES_SQL),
     (visits.visit_sessions, S.VISIT_SESSIONS_SQL),
     (visits.dwell_time_daily, S.DWELL_TIME_DAILY_SQL),
+    (reports.recommendation_funnel_daily, S.RECOMMENDATION_FUNNEL_DAILY_SQL),
 ]
 
 
