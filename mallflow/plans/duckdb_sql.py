@@ -129,9 +129,8 @@ upserted AS (
 
 UPSERT_PROFILES_SQL = f"WITH {_UPSERT.format(cond='TRUE')} SELECT * FROM upserted"
 
-PROFILES_AS_OF_SQL = (
-    f"WITH {_UPSERT.format(cond=chr(39).join(['changed_at < TIMESTAMPTZ ', '2026-03-16 00:00:00+00', '']))} SELECT * FROM upserted"
-)
+_AS_OF = "changed_at < TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+PROFILES_AS_OF_SQL = f"WITH {_UPSERT.format(cond=_AS_OF)} SELECT * FROM upserted"
 
 DEDUPE_MESSAGES_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_info
 QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1"""
