@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,10 @@ import pytest
 from mallflow.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
+# Collected timestamps arrive as naive local times; read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 TABLES = ["person_info", "customer_info", "profile_changes", "tracker_readings"]
 
 
@@ -73,3 +78,9 @@ def normalize(row: tuple) -> tuple:
             v = bytes(v)
         out.append(v)
     return tuple(out)
+
+
+@pytest.fixture(scope="module")
+def spark_once(spark):
+    """The session, at module scope, for property tests that draw many examples."""
+    return spark
