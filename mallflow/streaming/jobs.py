@@ -17,7 +17,6 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,7 +31,7 @@ from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
 from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
 from mallflow.sources.messages import FolderTopic, Topic
-from mallflow.streaming.tables import BatchLog, VersionedTable
+from mallflow.streaming.tables import BatchLog, new_run
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -127,6 +126,8 @@ def start_refresh_recommendations(
     (customerId, midnight).
     """
 
+    run = new_run()
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fence = fence_events(batch, keep=("timestamp",)).withColumn("_midnight", utc_midnight("timestamp")).drop("timestamp").persist()
         instants = fence.select(F.date_format(F.col("_midnight"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("d")).distinct().collect()
@@ -140,7 +141,7 @@ def start_refresh_recommendations(
             result = to_messages(classify(enriched).select(*RECOMMENDATION_COLUMNS))
         else:
             result = batch.sparkSession.createDataFrame([], "key string, value string")
-        out.write(result, batch_id)
+        out.write(result, batch_id, run)
         fence.unpersist()
 
     stream = source.read_stream(spark)
@@ -153,16 +154,19 @@ CATEGORY_COUNT_SCHEMA = T.StructType([T.StructField("productCategory", T.StringT
 
 
 def start_category_counts(
-    spark: SparkSession, source: Topic, profiles: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, source: Topic, profiles: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running recommendations per category; each batch writes the complete table as a new version.
+    """Running recommendations per category; each batch writes the complete table (at most seven rows).
+
+    Read the current counts with ``log.read_last_batch``.
 
     The counts live in the checkpointed state store of a streaming
     aggregation (at most seven groups), so a restart resumes them.
     """
     recs = recommend(source.read_stream(spark), broadcast_if_small(profiles))
     counts = recs.groupBy("productCategory").agg(F.count(F.lit(1)).alias("recommendations"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.write(df, bid))
+    run = new_run()
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: log.write(df, bid, run))
     return _start(writer, checkpoint, trigger)
 
 
@@ -191,13 +195,18 @@ def start_hourly_footfall(
     pairs = fence.groupBy(utc_hour("timestamp").alias("hour"), "customerId").agg(
         F.coalesce(F.max("has_profile"), F.lit(False)).alias("has_profile"), F.count(F.lit(1)).alias("events")
     )
-    writer = pairs.writeStream.outputMode("update").foreachBatch(lambda updates, bid: log.write(updates.select(*FOOTFALL_PAIR_SCHEMA.fieldNames()), bid))
+    run = new_run()
+    writer = pairs.writeStream.outputMode("update").foreachBatch(
+        lambda updates, bid: log.write(updates.select(*FOOTFALL_PAIR_SCHEMA.fieldNames()), bid, run)
+    )
     return _start(writer, checkpoint, trigger)
 
 
 def read_hourly_footfall(spark: SparkSession, log: BatchLog) -> DataFrame:
     """events, persons and customers per UTC hour: each (hour, person)'s newest running count."""
-    updates = spark.read.schema(T.StructType(list(FOOTFALL_PAIR_SCHEMA.fields) + [T.StructField("batch", T.LongType())])).parquet(log.root)
+    updates = log.read_all(spark, FOOTFALL_PAIR_SCHEMA)
+    if updates is None:
+        updates = spark.createDataFrame([], FOOTFALL_PAIR_SCHEMA).withColumn("batch", F.lit(0).cast("bigint"))
     current = pick_per_key(updates, ["hour", "customerId"], ["batch"], ["has_profile", "events"], largest=True)
     return current.groupBy("hour").agg(
         F.sum("events").alias("events"),
@@ -230,10 +239,12 @@ def start_latest_position(spark: SparkSession, source: Topic, log: BatchLog, che
     only its own folder.
     """
 
+    run = new_run()
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fence = fence_events(batch, keep=ENVELOPE).withColumnRenamed("timestamp", "sent_ts").where(F.col("customerId").isNotNull())
         latest = pick_per_key(fence, ["customerId"], _POSITION_ORDER, _POSITION_PAYLOAD, largest=True)
-        log.write(latest.select(*POSITION_STATE_SCHEMA.fieldNames()), batch_id)
+        log.write(latest.select(*POSITION_STATE_SCHEMA.fieldNames()), batch_id, run)
 
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -248,15 +259,28 @@ def read_latest_positions(spark: SparkSession, log: BatchLog) -> DataFrame:
 # --------------------------------------------------------------- quarantine ---
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
 def start_quarantine(
     spark: SparkSession, source: Topic, usable: BatchLog, quarantine: BatchLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Split each batch into usable rows and a quarantine; each row lands in exactly one."""
 
+    run = new_run()
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_messages(batch).persist()
-        usable.write(checked.where(F.col("reason") == "ok"), batch_id)
-        quarantine.write(checked.where(F.col("reason") != "ok"), batch_id)
+        usable.write(checked.where(F.col("reason") == "ok"), batch_id, run)
+        quarantine.write(checked.where(F.col("reason") != "ok"), batch_id, run)
         checked.unpersist()
 
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
@@ -275,8 +299,10 @@ def start_upsert_profiles(spark: SparkSession, changes: FolderTopic, log: BatchL
     applied before, and a repeated change row is a no-op.
     """
 
+    run = new_run()
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(latest_changes(batch).select(*CHANGE_COLUMNS), batch_id)
+        log.write(latest_changes(batch).select(*CHANGE_COLUMNS), batch_id, run)
 
     return _start(changes.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -339,8 +365,8 @@ class SeenKeys:
     """Keys already emitted by a first-per-key stream, logged per micro-batch.
 
     This is the job's dedupe state. It lives in the shared checkpoint area as
-    a table, so a restart (or a replayed batch, which only ever sees the keys
-    of earlier batches) continues exactly where the job stopped.
+    a write-once table, so a restart (or a replayed batch, which only ever
+    sees the keys of earlier batches) continues exactly where the job stopped.
     """
 
     def __init__(self, root: str, schema: T.StructType):
@@ -348,15 +374,13 @@ class SeenKeys:
         self.schema = schema
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            keys = spark.read.schema(T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])).parquet(self.log.root)
-            keys.schema  # resolves the path now
-        except AnalysisException:
+        keys = self.log.read_all(spark, self.schema)
+        if keys is None:
             return spark.createDataFrame([], self.schema)
         return keys.where(F.col("batch") < batch_id).drop("batch")
 
-    def add(self, keys: DataFrame, batch_id: int) -> None:
-        self.log.write(keys.select(*self.schema.fieldNames()), batch_id)
+    def add(self, keys: DataFrame, batch_id: int, run: str) -> None:
+        self.log.write(keys.select(*self.schema.fieldNames()), batch_id, run)
 
 
 def first_per_key_batch(
@@ -367,6 +391,7 @@ def first_per_key_batch(
     seen: SeenKeys,
     out: BatchLog,
     batch_id: int,
+    run: str,
     seen_filter: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     """Emit, for keys never emitted before, the batch row with the smallest ``order``.
@@ -386,8 +411,8 @@ def first_per_key_batch(
     batch_keys = broadcast_if_small(firsts.select(*keys))
     hits = earlier.join(batch_keys, [earlier[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
     new = firsts.join(hits, [firsts[k].eqNullSafe(hits[k]) for k in keys], "left_anti").persist()
-    out.write(new, batch_id)
-    seen.add(new, batch_id)
+    out.write(new, batch_id, run)
+    seen.add(new, batch_id, run)
     new.unpersist()
     firsts.unpersist()
 
@@ -412,6 +437,7 @@ def start_first_visit(
     partition, offset) wins.
     """
     seen = SeenKeys(seen_root, T.StructType([T.StructField("customerId", T.StringType())]))
+    run = new_run()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fence = fence_events(batch, keep=ENVELOPE).where(F.col("customerId").isNotNull()).select(
@@ -420,7 +446,7 @@ def start_first_visit(
             F.col("partition").alias("first_partition"),
             F.col("offset").alias("first_offset"),
         )
-        first_per_key_batch(fence, ["customerId"], ["first_sent", "first_partition", "first_offset"], [], seen, out, batch_id)
+        first_per_key_batch(fence, ["customerId"], ["first_sent", "first_partition", "first_offset"], [], seen, out, batch_id, run)
 
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -447,6 +473,7 @@ def start_daily_suppression(
     bounded by the active days.
     """
     seen = SeenKeys(seen_root, T.StructType([T.StructField("customerId", T.StringType()), T.StructField("day", T.DateType())]))
+    run = new_run()
     side = broadcast_if_small(profiles)
 
     def same_days(earlier: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -455,14 +482,14 @@ def start_daily_suppression(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         recs = recommend(batch, side, keep=ENVELOPE).withColumnRenamed("timestamp", "sent_ts").withColumn("day", utc_date("sent_ts"))
         first_per_key_batch(
-            recs, ["customerId", "day"], _DAILY_ORDER, ["xCoordinate", "yCoordinate", "clientTimestamp"], seen, out, batch_id, same_days
+            recs, ["customerId", "day"], _DAILY_ORDER, ["xCoordinate", "yCoordinate", "clientTimestamp"], seen, out, batch_id, run, same_days
         )
 
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def read_daily(spark: SparkSession, out: BatchLog) -> DataFrame:
-    return out.read(spark).select(*DAILY_SCHEMA.fieldNames())
+    return out.read(spark, DAILY_SCHEMA).select(*DAILY_SCHEMA.fieldNames())
 
 
 # None compares each batch with every earlier key (exact); a number of seconds
@@ -490,6 +517,7 @@ def start_dedupe(
         seen_root,
         T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]),
     )
+    run = new_run()
 
     def recent(earlier: DataFrame, firsts: DataFrame) -> DataFrame:
         if retention_seconds is None:
@@ -508,6 +536,7 @@ def start_dedupe(
             seen,
             out,
             batch_id,
+            run,
             recent,
         )
 

@@ -1,68 +1,59 @@
-"""Idempotent table sinks for ``foreachBatch``.
+"""Idempotent, write-once table sinks for ``foreachBatch``.
 
-A micro-batch may run again after a failure. Every batch therefore writes only
-its own folder (``batch=N`` for logs, ``v=N`` for versions of a whole table)
-with overwrite, so a replay replaces its own earlier attempt and nothing else.
+A micro-batch may run again after a restart. Every attempt writes a new
+folder ``<root>/batch=<id>/run=<run id>`` (the run id is fresh for every start
+of a query) and nothing is ever overwritten or deleted. Readers keep, for each
+batch, only the first run that wrote it, so a replayed batch counts once.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _with_field(schema: T.StructType, name: str) -> T.StructType:
-    """A copy of ``schema`` plus the partition column ``name`` (bigint)."""
-    return T.StructType([f for f in schema.fields if f.name != name] + [T.StructField(name, T.LongType())])
-
-
-class BatchLog:
-    """Rows appended per micro-batch under ``<root>/batch=<id>``."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+def new_run() -> str:
+    """Id of one start of a streaming query; sorts after earlier ids of the same job."""
+    return f"{uuid.uuid1().time:020d}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(_with_field(schema, "batch"))
-        return reader.parquet(self.root).drop("batch")
 
+def _with_fields(schema: T.StructType) -> T.StructType:
+    extra = [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())]
+    return T.StructType([f for f in schema.fields if f.name not in ("batch", "run")] + extra)
 
-class VersionedTable:
-    """A whole table rewritten per micro-batch as version ``<root>/v=<batch id>``.
 
-    Batch N reads version N-1 (or the initial table for the first batch) and
-    writes version N; the current table is the highest version. Old versions
-    stay until a retention job removes them.
-    """
+class BatchLog:
+    """Rows written per micro-batch under ``<root>/batch=<id>/run=<run>``."""
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.schema = schema
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
-
-    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(version))
-
-    def previous(self, spark: SparkSession, version: int, initial: DataFrame) -> DataFrame:
-        return initial.select(*self.schema.fieldNames()) if version == 0 else self.read_version(spark, version - 1)
-
-    def latest_version(self, spark: SparkSession) -> int | None:
-        versions = spark.read.schema(_with_field(self.schema, "v")).parquet(self.root).agg(F.max("v")).first()
-        return versions[0] if versions else None
 
-    def read_current(self, spark: SparkSession) -> DataFrame:
-        v = self.latest_version(spark)
-        if v is None:
-            return spark.createDataFrame([], self.schema)
-        return self.read_version(spark, v)
+    def write(self, df: DataFrame, batch_id: int, run: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/run={run}")
+
+    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
+        """Every kept row with its ``batch`` column, or None before the first write."""
+        try:
+            rows = spark.read.schema(_with_fields(schema)).parquet(self.root)
+        except AnalysisException:
+            return None
+        first_run = rows.groupBy("batch").agg(F.min("run").alias("run"))
+        return rows.join(first_run, ["batch", "run"], "left_semi").drop("run")
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        rows = self.read_all(spark, schema)
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        return rows.drop("batch")
+
+    def read_last_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Rows of the highest batch (for sinks that write a whole result per batch)."""
+        rows = self.read_all(spark, schema)
+        if rows is None:
+            return spark.createDataFrame([], schema)
+        last = rows.agg(F.max("batch")).first()[0]
+        return rows.where(F.col("batch") == F.lit(last)).drop("batch")

@@ -12,7 +12,7 @@ from mallflow.schemas import CHANGE_SCHEMA, KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA
 from mallflow.sources import tables
 from mallflow.sources.messages import FolderTopic
 from mallflow.streaming import jobs
-from mallflow.streaming.tables import BatchLog, VersionedTable
+from mallflow.streaming.tables import BatchLog, new_run
 from tests.conftest import rows_of
 
 
@@ -165,7 +165,18 @@ def test_category_counts_stream(spark, sf0001, scratch):
     landing = f"{scratch}/landing"
     for i, part in enumerate(time_slices(messages, 3)):
         land(part, landing, f"s{i}")
-    table = VersionedTable(f"{scratch}/table", jobs.CATEGORY_COUNT_SCHEMA)
-    jobs.run_to_end(jobs.start_category_counts(spark, FolderTopic(f"{landing}/*", max_files_per_trigger=1), profiles, table, f"{scratch}/ck"))
+    log = BatchLog(f"{scratch}/table")
+    jobs.run_to_end(jobs.start_category_counts(spark, FolderTopic(f"{landing}/*", max_files_per_trigger=1), profiles, log, f"{scratch}/ck"))
     want = recommend(messages, profiles).groupBy("productCategory").count()
-    assert rows_of(table.read_current(spark)) == rows_of(want)
+    assert rows_of(log.read_last_batch(spark, jobs.CATEGORY_COUNT_SCHEMA)) == rows_of(want)
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    """A batch written again by a later run (a replay after a restart) is read once."""
+    log = BatchLog(f"{scratch}/log")
+    rows = spark.createDataFrame([("a",), ("b",)], "k string")
+    log.write(rows, 0, new_run())
+    log.write(rows, 0, new_run())
+    log.write(rows.limit(1), 1, new_run())
+    assert sorted(r.k for r in log.read(spark, rows.schema).collect()) == ["a", "a", "b"]
+    assert sorted(r.k for r in log.read_last_batch(spark, rows.schema).collect()) == ["a"]
