@@ -567,16 +567,17 @@ def start_windowed_footfall(
 def start_sessions(
     spark: SparkSession, source: Topic, sink: FolderTopic, checkpoint: str, watermark: str = "1 hour", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Visits per person by client time, closed by a thirty-minute gap, emitted once closed.
+    """Visits per person by client time, closed by a gap of more than thirty minutes, emitted once closed.
 
-    Uses Spark's session windows: a session ends thirty minutes after its last
-    event, so two events exactly thirty minutes apart fall in two sessions
-    (the batch ``visit_sessions`` joins them). Readings behind the watermark
-    are dropped.
+    Spark's session window ends ``gap`` after a session's last event, end
+    exclusive; a gap of thirty minutes and one microsecond therefore joins
+    events exactly thirty minutes apart, as the batch visits do. Readings
+    behind the watermark are dropped.
     """
     fence = fence_events(source.read_stream(spark)).withColumn("client_ts", parse_client_time("clientTimestamp"))
     fence = fence.where(F.col("client_ts").isNotNull() & F.col("customerId").isNotNull()).withWatermark("client_ts", watermark)
-    sessions = fence.groupBy("customerId", F.session_window("client_ts", "30 minutes").alias("s")).agg(
+    sessions = fence.groupBy("customerId", F.session_window("client_ts", "30 minutes 1 microsecond").alias("s")).agg(
         F.min("client_ts").alias("visit_start"), F.max("client_ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
     )
-    return _start(sink.sink(sessions.select("customerId", "visit_start", "visit_end", "events").writeStream.outputMode("append")), checkpoint, trigger)
+    out = sessions.select("customerId", "visit_start", "visit_end", "events")
+    return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)

@@ -180,3 +180,17 @@ def test_replayed_batch_counts_once(spark, scratch):
     log.write(rows.limit(1), 1, new_run())
     assert sorted(r.k for r in log.read(spark, rows.schema).collect()) == ["a", "a", "b"]
     assert sorted(r.k for r in log.read_last_batch(spark, rows.schema).collect()) == ["a"]
+
+
+def test_stream_sessions_join_events_thirty_minutes_apart(spark, scratch):
+    t0 = dt.datetime(2026, 3, 2, 10)
+    keys = [t0, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(minutes=60, milliseconds=1)]
+    rows = [(k.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z", "1,100,100", 0, i, k) for i, k in enumerate(keys)]
+    later = [("2026-03-03T10:00:00.000Z", "2,100,100", 0, 9, t0 + dt.timedelta(days=1))]  # moves the watermark on
+    landing, sink = f"{scratch}/landing", FolderTopic(f"{scratch}/sink", schema="customerId string, visit_start timestamp, visit_end timestamp, events bigint")
+    source = FolderTopic(f"{landing}/*", max_files_per_trigger=1)
+    land(msg(spark, rows), landing, "a")
+    land(msg(spark, later), landing, "b")
+    jobs.run_to_end(jobs.start_sessions(spark, source, sink, f"{scratch}/ck"))
+    got = sorted(r.events for r in sink.read(spark).where("customerId = '1'").collect())
+    assert got == [1, 2]
