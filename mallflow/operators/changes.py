@@ -69,7 +69,7 @@ def profile_versions(profiles: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def versions_in_force(versions: DataFrame, instant_col: str) -> DataFrame:
-    """Condition that a version was in force at an instant (changes before it applied)."""
+    """Versions in force at the instant in ``instant_col`` (changes strictly before it applied)."""
     at = F.col(instant_col)
     return versions.where(
         (F.col("valid_from").isNull() | (F.col("valid_from") < at)) & (F.col("valid_to").isNull() | (F.col("valid_to") >= at))

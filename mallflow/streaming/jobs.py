@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mallflow.functions.messages import utf8
 from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_midnight
-from mallflow.operators.changes import apply_changes, latest_changes
+from mallflow.operators.changes import apply_changes, latest_changes, profile_versions, versions_in_force
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
 from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids
@@ -92,8 +92,8 @@ class ProfileSnapshots:
 
     ``load(midnight_iso)`` returns the profile table as it stood at that
     instant. A stream asks for the midnight at or before each message's send
-    time, so a new day's messages trigger the daily reload. At most ``keep``
-    snapshots stay cached; older ones are unpersisted.
+    time, so a new day's messages trigger the daily reload. After each batch
+    only the ``keep`` latest snapshots stay cached; older ones are unpersisted.
     """
 
     def __init__(self, load: Callable[[str], DataFrame], keep: int = 2):
@@ -104,10 +104,27 @@ class ProfileSnapshots:
     def get(self, midnight: str) -> DataFrame:
         if midnight not in self.cache:
             self.cache[midnight] = self.load(midnight).select(*PROFILE_COLUMNS).persist()
-            for old in sorted(self.cache)[: -self.keep]:
-                self.cache.pop(old).unpersist()
         return self.cache[midnight]
 
+    def release_old(self) -> None:
+        for old in sorted(self.cache)[: -self.keep]:
+            self.cache.pop(old).unpersist()
+
+
+def snapshots_from_history(profiles: DataFrame, changes: DataFrame, keep: int = 2) -> ProfileSnapshots:
+    """Daily snapshots taken from the profile history instead of replaying the feed per day.
+
+    The history (every version with its validity span) is built once and
+    cached; the snapshot at a midnight is the versions in force then -- the
+    same rows as replaying the changes made before it.
+    """
+    history = profile_versions(profiles, changes).persist()
+
+    def load(midnight: str) -> DataFrame:
+        return versions_in_force(history.withColumn("_at", F.lit(midnight).cast("timestamp")), "_at")
+
+    return ProfileSnapshots(load, keep)
+
 
 def start_refresh_recommendations(
     spark: SparkSession,
@@ -143,6 +160,7 @@ def start_refresh_recommendations(
             result = batch.sparkSession.createDataFrame([], "key string, value string")
         out.write(result, batch_id, run)
         fence.unpersist()
+        snapshots.release_old()
 
     stream = source.read_stream(spark)
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
@@ -158,10 +176,9 @@ def start_category_counts(
 ) -> StreamingQuery:
     """Running recommendations per category; each batch writes the complete table (at most seven rows).
 
-    Read the current counts with ``log.read_last_batch``.
-
     The counts live in the checkpointed state store of a streaming
-    aggregation (at most seven groups), so a restart resumes them.
+    aggregation, so a restart resumes them. Read the current counts with
+    ``log.read_last_batch``.
     """
     recs = recommend(source.read_stream(spark), broadcast_if_small(profiles))
     counts = recs.groupBy("productCategory").agg(F.count(F.lit(1)).alias("recommendations"))
