@@ -17,7 +17,7 @@ from mallflow.functions.rules import register_product_category
 from mallflow.functions.time import utc_date, utc_midnight
 from mallflow.operators.changes import profile_versions
 from mallflow.operators.positions import fence_events, filter_geofence, parse_positions, project_envelope
-from mallflow.operators.profiles import broadcast_if_small, classify, join_profiles, profile_ids, with_spend
+from mallflow.operators.profiles import MAX_BROADCAST_ROWS, broadcast_if_small, classify, join_profiles, profile_ids, size_checked_join, with_spend
 from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, PROFILE_VALUES, RECOMMENDATION_COLUMNS
 from mallflow.session import work_dir
 from mallflow.sources import tables
@@ -27,9 +27,11 @@ from mallflow.sources.tables import write_parquet
 ENVELOPE = ("timestamp", "partition", "offset")
 
 
-def recommend(messages: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def recommend(
+    messages: DataFrame, profiles: DataFrame, keep: Sequence[str] = (), max_broadcast_rows: int | None = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Recommendation rows (nine text columns, then ``keep``) of position messages."""
-    enriched = join_profiles(fence_events(messages, keep), profiles)
+    enriched = join_profiles(fence_events(messages, keep), profiles, max_broadcast_rows)
     return classify(enriched).select(*RECOMMENDATION_COLUMNS, *keep)
 
 
@@ -124,8 +126,8 @@ def batch_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_positions(spark: SparkSession, folder: str) -> DataFrame:
     """In-fence positions of people with no profile row (null ids included)."""
     fence = fence_events(tables.messages(spark, folder))
-    ids = broadcast_if_small(profile_ids(tables.profiles(spark, folder)))
-    return fence.join(ids, on="customerId", how="left_anti").select(*POSITION_COLUMNS)
+    ids = profile_ids(tables.profiles(spark, folder))
+    return size_checked_join(fence, ids, "left_anti").select(*POSITION_COLUMNS)
 
 
 def clean_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from mallflow.functions.time import parse_client_time, seconds_between, utc_date
 from mallflow.operators.bands import age_band
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import MALL, coordinates, fence_events, inside, parse_positions, readable_finite, squared_distance, with_distance
-from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids, with_spend
+from mallflow.operators.profiles import classify, profile_ids, size_checked_join, with_spend
 from mallflow.plans.recommendations import ENVELOPE, recommend
 from mallflow.schemas import RECOMMENDATION_COLUMNS
 from mallflow.sources import tables
@@ -132,9 +132,9 @@ def footfall_hourly(spark: SparkSession, folder: str) -> DataFrame:
     from those rows, so no row is expanded for the two distinct counts.
     """
     fence = _fence(spark, folder)
-    ids = broadcast_if_small(profile_ids(tables.profiles(spark, folder)).withColumn("_has_profile", F.lit(True)))
+    ids = profile_ids(tables.profiles(spark, folder)).withColumn("_has_profile", F.lit(True))
     per_person = (
-        fence.join(ids, on="customerId", how="left")
+        size_checked_join(fence, ids, "left")
         .groupBy(utc_hour("sent_ts").alias("hour"), "customerId")
         .agg(F.count(F.lit(1)).alias("n"), F.max("_has_profile").alias("_has_profile"))
     )
@@ -255,7 +255,8 @@ def recommendation_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
         utc_date("timestamp").alias("day"),
         (x.isNotNull() & y.isNotNull()).alias("_readable"),
         inside(x, y, MALL).alias("_in"),
-    ).join(broadcast_if_small(per_id), "customerId", "left")
+    )
+    flagged = size_checked_join(flagged, per_id, "left")
     in_fence = F.col("_in")
     return flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),

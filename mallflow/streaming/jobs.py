@@ -26,7 +26,7 @@ from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_m
 from mallflow.operators.changes import apply_changes, latest_changes, profile_versions, versions_in_force
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
-from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids
+from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids, size_checked_join
 from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
 from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
@@ -81,9 +81,11 @@ def start_recommendations(
 
     ``profiles`` is static and loaded once; when it is small it is broadcast,
     so each micro-batch is a scan, a filter and a hash lookup with no shuffle.
+    A larger profile table is joined salted, since adaptive skew splitting
+    does not run inside micro-batches.
     """
     stream = source.read_stream(spark, starting="earliest", fail_on_data_loss=False)
-    out = to_messages(recommend(stream, broadcast_if_small(profiles)))
+    out = to_messages(recommend(stream, profiles))
     return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)
 
 
@@ -180,7 +182,7 @@ def start_category_counts(
     aggregation, so a restart resumes them. Read the current counts with
     ``log.read_last_batch``.
     """
-    recs = recommend(source.read_stream(spark), broadcast_if_small(profiles))
+    recs = recommend(source.read_stream(spark), profiles)
     counts = recs.groupBy("productCategory").agg(F.count(F.lit(1)).alias("recommendations"))
     run = new_run()
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: log.write(df, bid, run))
@@ -207,8 +209,8 @@ def start_hourly_footfall(
     folder). The table is merge-on-read: :func:`read_hourly_footfall` takes
     each pair's newest count, so a batch costs its own size, not the table's.
     """
-    ids = broadcast_if_small(profile_ids(profiles).withColumn("has_profile", F.lit(True)))
-    fence = fence_events(source.read_stream(spark), keep=("timestamp",)).join(ids, "customerId", "left")
+    ids = profile_ids(profiles).withColumn("has_profile", F.lit(True))
+    fence = size_checked_join(fence_events(source.read_stream(spark), keep=("timestamp",)), ids, "left")
     pairs = fence.groupBy(utc_hour("timestamp").alias("hour"), "customerId").agg(
         F.coalesce(F.max("has_profile"), F.lit(False)).alias("has_profile"), F.count(F.lit(1)).alias("events")
     )
@@ -497,7 +499,7 @@ def start_daily_suppression(
         return earlier.join(firsts.select("day").distinct(), "day", "left_semi")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend(batch, side, keep=ENVELOPE).withColumnRenamed("timestamp", "sent_ts").withColumn("day", utc_date("sent_ts"))
+        recs = recommend(batch, side, keep=ENVELOPE, max_broadcast_rows=None).withColumnRenamed("timestamp", "sent_ts").withColumn("day", utc_date("sent_ts"))
         first_per_key_batch(
             recs, ["customerId", "day"], _DAILY_ORDER, ["xCoordinate", "yCoordinate", "clientTimestamp"], seen, out, batch_id, run, same_days
         )

@@ -39,3 +39,22 @@ def test_per_person_picks_combine_before_the_shuffle(spark, sf001):
     plan = plan_text(reports.first_visit_per_customer(spark, sf001), mode="simple")
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    from mallflow.operators import profiles as P
+    from mallflow.operators.positions import fence_events
+    from mallflow.sources import tables
+    from tests.conftest import rows_of
+
+    fence = fence_events(tables.messages(spark, sf001))
+    prof = tables.profiles(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        salted = P.join_profiles(fence, prof, max_broadcast_rows=0)
+        plan = plan_text(salted, mode="simple")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+    assert "xxhash64" in plan
+    plain = fence.join(prof, "customerId")
+    assert rows_of(salted.select(*plain.columns)) == rows_of(plain)
