@@ -26,7 +26,7 @@ from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_m
 from mallflow.operators.changes import apply_changes, latest_changes, profile_versions, versions_in_force
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
-from mallflow.operators.profiles import broadcast_if_small, classify, profile_ids, size_checked_join
+from mallflow.operators.profiles import MAX_BROADCAST_ROWS, broadcast_if_small, classify, profile_ids, size_checked_join
 from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
 from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
@@ -76,6 +76,7 @@ def start_recommendations(
     sink: Topic,
     checkpoint: str,
     trigger: dict | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """The whole job: positions in, keyed JSON recommendations out.
 
@@ -85,7 +86,7 @@ def start_recommendations(
     does not run inside micro-batches.
     """
     stream = source.read_stream(spark, starting="earliest", fail_on_data_loss=False)
-    out = to_messages(recommend(stream, profiles))
+    out = to_messages(recommend(stream, profiles, max_broadcast_rows=max_broadcast_rows))
     return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)
 
 

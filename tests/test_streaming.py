@@ -194,3 +194,16 @@ def test_stream_sessions_join_events_thirty_minutes_apart(spark, scratch):
     jobs.run_to_end(jobs.start_sessions(spark, source, sink, f"{scratch}/ck"))
     got = sorted(r.events for r in sink.read(spark).where("customerId = '1'").collect())
     assert got == [1, 2]
+
+
+def test_stream_with_large_profiles_is_salted(spark, sf0001, scratch):
+    """Profiles over the broadcast limit: the stream joins them salted, with the same rows."""
+    messages, profiles = tables.messages(spark, sf0001), tables.profiles(spark, sf0001)
+    landing, sink = f"{scratch}/landing", FolderTopic(f"{scratch}/sink", schema=KEYED_MESSAGE_SCHEMA)
+    for i, part in enumerate(time_slices(messages, 2)):
+        land(part, landing, f"s{i}")
+    query = jobs.start_recommendations(
+        spark, FolderTopic(f"{landing}/*", max_files_per_trigger=1), profiles, sink, f"{scratch}/ck", max_broadcast_rows=10
+    )
+    jobs.run_to_end(query)
+    assert rows_of(sink.read(spark)) == rows_of(to_messages(recommend(messages, profiles)))
