@@ -300,3 +300,18 @@ SELECT day, count(*) AS messages, count(*) FILTER (WHERE readable) AS readable,
   CAST(coalesce(sum(n) FILTER (WHERE in_fence), 0) AS BIGINT) AS recommendations,
   CAST(coalesce(sum(nulls) FILTER (WHERE in_fence), 0) AS BIGINT) AS null_category
 FROM p GROUP BY day"""
+
+DECODED_MESSAGES_SQL = f"WITH {_POSITIONS}, {_FENCE}, {_RECS} SELECT customerId AS key, {RECOMMENDATION_COLS} FROM recs"
+
+CHANGE_AUDIT_SQL = """WITH c AS (SELECT DISTINCT ON (change_id) * FROM profile_changes)
+SELECT change_id, customerId, op, changed_at,
+  coalesce(max(changed_at) OVER (PARTITION BY customerId ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > changed_at, false) AS late
+FROM c"""
+
+PROFILE_HISTORY_VERSIONS_SQL = """WITH c AS (SELECT DISTINCT ON (change_id) * FROM profile_changes),
+o AS (SELECT *, lead(changed_at) OVER (PARTITION BY customerId ORDER BY changed_at, change_id) AS valid_to FROM c),
+f AS (SELECT customerId, min(changed_at) AS first_change FROM c GROUP BY customerId)
+SELECT p.customerId, p.gender, p.age, p.income, p.spendingScore, CAST(NULL AS TIMESTAMPTZ) AS valid_from, f.first_change AS valid_to
+FROM customer_info p LEFT JOIN f ON p.customerId = f.customerId
+UNION ALL
+SELECT customerId, gender, age, income, spendingScore, changed_at AS valid_from, valid_to FROM o WHERE op <> 'delete'"""

@@ -65,6 +65,7 @@ MORE = [
     (visits.visit_sessions, S.VISIT_SESSIONS_SQL),
     (visits.dwell_time_daily, S.DWELL_TIME_DAILY_SQL),
     (reports.recommendation_funnel_daily, S.RECOMMENDATION_FUNNEL_DAILY_SQL),
+    (profiles.profile_history_versions, S.PROFILE_HISTORY_VERSIONS_SQL),
 ]
 
 
