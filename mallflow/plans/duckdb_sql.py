@@ -315,3 +315,18 @@ SELECT p.customerId, p.gender, p.age, p.income, p.spendingScore, CAST(NULL AS TI
 FROM customer_info p LEFT JOIN f ON p.customerId = f.customerId
 UNION ALL
 SELECT customerId, gender, age, income, spendingScore, changed_at AS valid_from, valid_to FROM o WHERE op <> 'delete'"""
+
+_CATEGORY_SETS = """(SELECT customerId,
+    list_concat(coalesce(list_sort(list_distinct(list(cat) FILTER (WHERE cat IS NOT NULL))), []::VARCHAR[]),
+                CASE WHEN bool_or(cat IS NULL) THEN [NULL]::VARCHAR[] ELSE []::VARCHAR[] END) AS cats
+  FROM {0} GROUP BY customerId)"""
+
+CATEGORY_CHANGES_AFTER_UPDATES_SQL = f"""WITH {_UPSERT.format(cond='TRUE')},
+b0 AS (SELECT customerId, {_CATEGORY} AS cat FROM customer_info),
+a0 AS (SELECT customerId, {_CATEGORY} AS cat FROM upserted),
+b AS {_CATEGORY_SETS.format('b0')},
+a AS {_CATEGORY_SETS.format('a0')}
+SELECT coalesce(b.customerId, a.customerId) AS customerId,
+  coalesce(b.cats, []::VARCHAR[]) AS "before", coalesce(a.cats, []::VARCHAR[]) AS "after"
+FROM b FULL OUTER JOIN a ON b.customerId IS NOT DISTINCT FROM a.customerId
+WHERE coalesce(b.cats, []::VARCHAR[]) IS DISTINCT FROM coalesce(a.cats, []::VARCHAR[])"""

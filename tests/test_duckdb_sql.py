@@ -66,6 +66,7 @@ MORE = [
     (visits.dwell_time_daily, S.DWELL_TIME_DAILY_SQL),
     (reports.recommendation_funnel_daily, S.RECOMMENDATION_FUNNEL_DAILY_SQL),
     (profiles.profile_history_versions, S.PROFILE_HISTORY_VERSIONS_SQL),
+    (profiles.category_changes_after_updates, S.CATEGORY_CHANGES_AFTER_UPDATES_SQL),
 ]
 
 
