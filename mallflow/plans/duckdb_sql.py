@@ -330,3 +330,10 @@ SELECT coalesce(b.customerId, a.customerId) AS customerId,
   coalesce(b.cats, []::VARCHAR[]) AS "before", coalesce(a.cats, []::VARCHAR[]) AS "after"
 FROM b FULL OUTER JOIN a ON b.customerId IS NOT DISTINCT FROM a.customerId
 WHERE coalesce(b.cats, []::VARCHAR[]) IS DISTINCT FROM coalesce(a.cats, []::VARCHAR[])"""
+
+BATCH_REFRESH_RECOMMENDATIONS_SQL = f"""WITH {_POSITIONS}, {_FENCE},
+v AS ({PROFILE_HISTORY_VERSIONS_SQL}),
+m AS (SELECT *, timezone('UTC', date_trunc('day', timezone('UTC', sent_ts))) AS midnight FROM fence)
+SELECT m.customerId, m.xCoordinate, m.yCoordinate, m.clientTimestamp, gender, age, income, spendingScore, {_CATEGORY} AS productCategory
+FROM m JOIN v ON m.customerId = v.customerId
+  AND (v.valid_from IS NULL OR v.valid_from < m.midnight) AND (v.valid_to IS NULL OR v.valid_to >= m.midnight)"""

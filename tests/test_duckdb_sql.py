@@ -67,6 +67,7 @@ MORE = [
     (reports.recommendation_funnel_daily, S.RECOMMENDATION_FUNNEL_DAILY_SQL),
     (profiles.profile_history_versions, S.PROFILE_HISTORY_VERSIONS_SQL),
     (profiles.category_changes_after_updates, S.CATEGORY_CHANGES_AFTER_UPDATES_SQL),
+    (recommendations.batch_refresh_recommendations, S.BATCH_REFRESH_RECOMMENDATIONS_SQL),
 ]
 
 
