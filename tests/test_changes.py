@@ -10,6 +10,7 @@ def t(day, hour=0):
     return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
 
 
+# Profiles and changes below are made up for the test.
 PROFILES = [
     ("1", "Male", "30", "50", "50"),
     ("1", "Male", "30", "50", "50"),  # repeated row

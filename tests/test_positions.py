@@ -23,7 +23,7 @@ def messages(spark, values, key=KEY):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
-# (payload, kept in the fence with a profile of id '1')
+# Made-up payloads for the test: (payload, kept in the fence with a profile of id '1')
 PAYLOADS = [
     ("1,100,100", True),  # centre
     ("1,1,100", True),

@@ -7,7 +7,7 @@ from mallflow.functions.numbers import read_decimal, read_integer
 from tests.plan_text import plan_text
 from mallflow.functions.rules import CATEGORIES, estimated_spend, product_category, register_product_category
 
-# (gender, age, income, spendingScore, expected category)
+# Made-up profiles for the test: (gender, age, income, spendingScore, expected category)
 CASES = [
     ("Male", "29", "51", "100", "Men's Watches and Fashion Accessories"),  # 5100 is the lowest product above 50
     ("Male", "29", "50", "100", "Men's Sports and Active wear"),

@@ -37,7 +37,7 @@ def time_slices(df, n, col="timestamp"):
 
 
 def msg(spark, rows):
-    """rows: (key text, value text, partition, offset, sent datetime)."""
+    """Made-up messages for the tests; rows: (key text, value text, partition, offset, sent datetime)."""
     data = [(k.encode() if k is not None else None, v.encode() if v is not None else None, "person_info", p, o, ts, 0) for k, v, p, o, ts in rows]
     return spark.createDataFrame(data, MESSAGE_SCHEMA)
 

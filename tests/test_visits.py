@@ -28,6 +28,7 @@ def brute_visits(events, gap_s=1800):
 
 
 def test_visits_match_brute_force(spark):
+    # Event times are made up for the test.
     rng = random.Random(7)
     base = dt.datetime(2026, 3, 2)
     events = []
