@@ -74,3 +74,22 @@ MORE = [
 @pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_reports_match_duckdb_sql(spark, duck, sf001, query, sql):
     test_matches_duckdb_sql(spark, duck, sf001, query, sql)
+
+
+TIME_ZONE_CASES = [
+    (reports.hourly_category_counts, S.HOURLY_CATEGORY_COUNTS_SQL),
+    (reports.distinct_visitors_daily, S.DISTINCT_VISITORS_DAILY_SQL),
+    (visits.dwell_time_daily, S.DWELL_TIME_DAILY_SQL),
+    (tracker.encode_positions, S.ENCODE_POSITIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", TIME_ZONE_CASES, ids=[c[0].__name__ for c in TIME_ZONE_CASES])
+def test_results_do_not_depend_on_session_time_zone(spark, duck, sf001, query, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(query(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == Counter(normalize(tuple(r)) for r in duck.sql(sql).fetchall())
