@@ -73,3 +73,12 @@ def test_lag_quantiles_rank_bound(spark, sf001):
         n = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if abs(v - r.lag_seconds) < 1e-9]
         assert ranks and min(abs(k - r.p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_valid_profiles_always_get_a_label(spark, sf001, odd):
+    from mallflow.functions.rules import CATEGORIES
+
+    for folder in (sf001, odd):
+        checked = classify(profiles.validate_profiles(spark, folder))
+        labels = {r.productCategory for r in checked.where(F.col("reason") == "ok").select("productCategory").distinct().collect()}
+        assert labels and labels <= set(CATEGORIES)
