@@ -196,7 +196,12 @@ def backfill_recommendations_range(spark: SparkSession, folder: str) -> DataFram
 
 
 def batch_refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """In one batch, the recommendations the daily-refreshed stream publishes, as a result table."""
-    versions = profile_versions(tables.profiles(spark, folder), tables.changes(spark, folder))
+    """In one batch, the recommendations the daily-refreshed stream publishes, as a result table.
+
+    The profile history is written first, so it is computed once and the
+    join's size check counts a stored table.
+    """
+    root = work_dir(spark, "batch_refresh_recommendations")
+    versions = write_parquet(profile_versions(tables.profiles(spark, folder), tables.changes(spark, folder)), f"{root}/history")
     out = recommend_as_of_midnight(tables.messages(spark, folder), versions)
-    return write_parquet(out, work_dir(spark, "batch_refresh_recommendations"))
+    return write_parquet(out, f"{root}/recommendations")
