@@ -9,16 +9,17 @@ from mallflow.functions.rules import DEFAULT_RULE, CategoryRule, estimated_spend
 from mallflow.schemas import PROFILE_COLUMNS
 
 # Largest profile side that is shipped whole to every executor. Beyond it the
-# join is a shuffle join, where adaptive execution splits a hot customer's
-# partition (spark.sql.adaptive.skewJoin.enabled).
+# join is a shuffle join: adaptive execution splits a hot customer's partition
+# in batch, and a salt spreads it where adaptive execution does not run.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The count is one cheap pass over the small side (a footer-only read for a
-    plain Parquet table); the large side is never counted.
+    The count reads at most ``max_rows + 1`` rows of each partition of the
+    small side (every partition stops at its local limit); the large side is
+    never counted.
     """
     if max_rows <= 0:
         return df
