@@ -222,6 +222,15 @@ def start_hourly_footfall(
     return _start(writer, checkpoint, trigger)
 
 
+def compact_hourly_footfall(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
+    """Fold the footfall log up to ``through_batch`` into its newest count per (hour, person)."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return pick_per_key(rows, ["hour", "customerId"], ["batch"], ["has_profile", "events"], largest=True)
+
+    log.compact(spark, FOOTFALL_PAIR_SCHEMA, through_batch, newest, new_run())
+
+
 def read_hourly_footfall(spark: SparkSession, log: BatchLog) -> DataFrame:
     """events, persons and customers per UTC hour: each (hour, person)'s newest running count."""
     updates = log.read_all(spark, FOOTFALL_PAIR_SCHEMA)
@@ -269,6 +278,15 @@ def start_latest_position(spark: SparkSession, source: Topic, log: BatchLog, che
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def compact_latest_positions(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
+    """Fold the position log up to ``through_batch`` into one latest row per person."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return pick_per_key(rows, ["customerId"], _POSITION_ORDER, _POSITION_PAYLOAD, largest=True)
+
+    log.compact(spark, POSITION_STATE_SCHEMA, through_batch, latest, new_run())
+
+
 def read_latest_positions(spark: SparkSession, log: BatchLog) -> DataFrame:
     """customerId, sent_ts and the position text of each person's latest in-fence message."""
     rows = log.read(spark, POSITION_STATE_SCHEMA)
@@ -327,6 +345,11 @@ def start_upsert_profiles(spark: SparkSession, changes: FolderTopic, log: BatchL
     return _start(changes.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def compact_profile_changes(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
+    """Fold the change log up to ``through_batch`` into each id's winning change."""
+    log.compact(spark, CHANGE_SCHEMA, through_batch, latest_changes, new_run())
+
+
 def read_profiles(spark: SparkSession, initial: DataFrame, log: BatchLog) -> DataFrame:
     """Current profile rows: ``initial`` with every logged change applied."""
     return apply_changes(initial, log.read(spark, CHANGE_SCHEMA))

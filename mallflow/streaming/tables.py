@@ -21,11 +21,6 @@ def new_run() -> str:
     return f"{uuid.uuid1().time:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _with_fields(schema: T.StructType) -> T.StructType:
-    extra = [T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())]
-    return T.StructType([f for f in schema.fields if f.name not in ("batch", "run")] + extra)
-
-
 class BatchLog:
     """Rows written per micro-batch under ``<root>/batch=<id>/run=<run>``."""
 
@@ -35,14 +30,48 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int, run: str) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/run={run}")
 
-    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
-        """Every kept row with its ``batch`` column, or None before the first write."""
+    @property
+    def base_root(self) -> str:
+        return f"{self.root}_compacted"
+
+    def _first_runs(self, spark: SparkSession, root: str, schema: T.StructType, part: str) -> DataFrame | None:
+        fields = [f for f in schema.fields if f.name not in (part, "run")]
         try:
-            rows = spark.read.schema(_with_fields(schema)).parquet(self.root)
+            rows = spark.read.schema(T.StructType(fields + [T.StructField(part, T.LongType()), T.StructField("run", T.StringType())])).parquet(root)
         except AnalysisException:
             return None
-        first_run = rows.groupBy("batch").agg(F.min("run").alias("run"))
-        return rows.join(first_run, ["batch", "run"], "left_semi").drop("run")
+        first_run = rows.groupBy(part).agg(F.min("run").alias("run"))
+        return rows.join(first_run, [part, "run"], "left_semi").drop("run")
+
+    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
+        """Every kept row with its ``batch`` column, or None before the first write.
+
+        After a compaction the rows are the newest base (as batch ``through``)
+        and the batches after it.
+        """
+        rows = self._first_runs(spark, self.root, schema, "batch")
+        base = self._first_runs(spark, self.base_root, schema, "through")
+        if base is None:
+            return rows
+        through = base.agg(F.max("through")).first()[0]
+        base = base.where(F.col("through") == F.lit(through)).withColumnRenamed("through", "batch")
+        if rows is None:
+            return base
+        return base.unionByName(rows.where(F.col("batch") > F.lit(through)))
+
+    def compact(self, spark: SparkSession, schema: T.StructType, through_batch: int, reduce, run: str) -> None:
+        """Fold every row up to ``through_batch`` into a new base with ``reduce``.
+
+        ``reduce`` maps the kept rows (with ``batch``) to the rows that stand
+        for them, in ``schema``'s columns; it must give the same reads as the
+        rows it replaces (e.g. the newest row per key). Nothing is deleted:
+        older batches stay, and readers skip them.
+        """
+        rows = self.read_all(spark, schema)
+        if rows is None:
+            return
+        merged = reduce(rows.where(F.col("batch") <= F.lit(through_batch)))
+        merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.base_root}/through={through_batch}/run={run}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         rows = self.read_all(spark, schema)

@@ -116,6 +116,9 @@ def test_upsert_stream_is_order_independent(spark, sf0001, scratch):
     for i, part in enumerate(reversed(parts + [changes.limit(5)])):  # newest first, plus repeated rows
         land(part, landing, f"c{i}")
         jobs.run_to_end(jobs.start_upsert_profiles(spark, topic, log, f"{scratch}/ck"))
+        if i == 1:
+            through = log.read_all(spark, CHANGE_SCHEMA).agg(F.max("batch")).first()[0]
+            jobs.compact_profile_changes(spark, log, through)
     assert rows_of(jobs.read_profiles(spark, profiles, log)) == rows_of(apply_changes(profiles, changes))
 
 
@@ -207,3 +210,24 @@ def test_stream_with_large_profiles_is_salted(spark, sf0001, scratch):
     )
     jobs.run_to_end(query)
     assert rows_of(sink.read(spark)) == rows_of(to_messages(recommend(messages, profiles)))
+
+
+def test_compaction_keeps_reads(spark, scratch):
+    """Folding a log into a base gives the same table; later batches still apply."""
+    hour = dt.datetime(2026, 3, 2, 10)
+    batches = [
+        [(hour, "1", True, 1), (hour, "2", False, 1)],
+        [(hour, "1", True, 3)],
+        [(hour + dt.timedelta(hours=1), "2", False, 2)],
+        [(hour, "2", False, 4)],
+    ]
+    plain, compacted = BatchLog(f"{scratch}/plain"), BatchLog(f"{scratch}/compacted")
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, jobs.FOOTFALL_PAIR_SCHEMA)
+        plain.write(df, i, new_run())
+        compacted.write(df, i, new_run())
+        if i == 2:
+            jobs.compact_hourly_footfall(spark, compacted, 2)
+    got = rows_of(jobs.read_hourly_footfall(spark, compacted))
+    assert got == rows_of(jobs.read_hourly_footfall(spark, plain))
+    assert sorted(tuple(r)[1:] for r in jobs.read_hourly_footfall(spark, plain).collect()) == [(2, 1, 0), (7, 2, 1)]
