@@ -425,6 +425,14 @@ class SeenKeys:
     def add(self, keys: DataFrame, batch_id: int, run: str) -> None:
         self.log.write(keys.select(*self.schema.fieldNames()), batch_id, run)
 
+    def compact(self, spark: SparkSession, through_batch: int) -> None:
+        """Fold the keys of committed batches up to ``through_batch`` into one base."""
+
+        def distinct(rows: DataFrame) -> DataFrame:
+            return rows.select(*self.schema.fieldNames()).dropDuplicates()
+
+        self.log.compact(spark, self.schema, through_batch, distinct, new_run())
+
 
 def first_per_key_batch(
     rows: DataFrame,
@@ -535,6 +543,11 @@ def read_daily(spark: SparkSession, out: BatchLog) -> DataFrame:
     return out.read(spark, DAILY_SCHEMA).select(*DAILY_SCHEMA.fieldNames())
 
 
+# Dedupe state: the (key, value) pairs emitted, with the send time of the copy kept.
+DEDUPE_KEY_SCHEMA = T.StructType(
+    [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]
+)
+
 # None compares each batch with every earlier key (exact); a number of seconds
 # bounds the comparison to keys sent that long before the batch's oldest row.
 DEDUPE_RETENTION_SECONDS: int | None = None
@@ -556,10 +569,7 @@ def start_dedupe(
     bounds that comparison to recent keys, trading exactness for a bounded
     read per batch.
     """
-    seen = SeenKeys(
-        seen_root,
-        T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]),
-    )
+    seen = SeenKeys(seen_root, DEDUPE_KEY_SCHEMA)
     run = new_run()
 
     def recent(earlier: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -85,6 +85,8 @@ def test_first_per_key_streams(spark, scratch):
         jobs.run_to_end(jobs.start_first_visit(spark, source, visits_out, f"{scratch}/seen_v", f"{scratch}/ck_v"))
         if run == 0:
             land(msg(spark, batch2), landing, "b")
+            # Fold the dedupe state of the committed first batch.
+            jobs.SeenKeys(f"{scratch}/seen_d", jobs.DEDUPE_KEY_SCHEMA).compact(spark, 0)
     everything = msg(spark, batch1 + batch2)
     assert rows_of(dedupe_out.read(spark, MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())) == rows_of(dedupe_log(everything))
     firsts = {r.customerId: (r.first_partition, r.first_offset) for r in visits_out.read(spark, jobs.FIRST_VISIT_SCHEMA).collect()}
