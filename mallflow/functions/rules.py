@@ -49,8 +49,10 @@ DEFAULT_RULE = CategoryRule()
 
 # Integer text inside SQL: raw literal, so backslashes reach the regex engine.
 _INT_RE = r"'^\s*([+-]?[0-9]+)\s*$'"
-# Products beyond this cannot be divided into a 64-bit spend.
-_SPEND_LIMIT = "922337203685477580700"
+# Products whose truncated hundredth fits a 64-bit spend lie strictly between
+# these bounds: (2^63) * 100 above, and -(2^63 + 1) * 100 below.
+_SPEND_ABOVE = "922337203685477580800"
+_SPEND_BELOW = "-922337203685477580900"
 
 
 def _sql_quote(text: str) -> str:
@@ -71,7 +73,7 @@ def _product_sql(income: str, score: str) -> str:
 def spend_sql(income: str, score: str) -> str:
     """SQL for spend = income * score / 100, truncated toward zero, as BIGINT."""
     p = _product_sql(income, score)
-    return f"(CASE WHEN abs({p}) < {_SPEND_LIMIT} THEN {p} div 100 END)"
+    return f"(CASE WHEN {p} < {_SPEND_ABOVE} AND {p} > {_SPEND_BELOW} THEN {p} div 100 END)"
 
 
 def category_sql(gender: str, age: str, income: str, score: str, rule: CategoryRule = DEFAULT_RULE) -> str:

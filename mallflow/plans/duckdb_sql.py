@@ -39,7 +39,7 @@ _CATEGORY = f"""(CASE
   WHEN {_int('age')} IS NULL THEN NULL
   WHEN {_int('age')} < 30 THEN CASE WHEN {_MALE} THEN 'Men''s Sports and Active wear' ELSE 'Women''s Western wear' END
   ELSE CASE WHEN {_MALE} THEN 'Men''s Festive wear' ELSE 'Women''s Ethnic wear' END END)"""
-_SPEND = f"CAST(CASE WHEN {_PRODUCT} IS NOT NULL THEN trunc({_PRODUCT} / 100) END AS BIGINT)"
+_SPEND = f"TRY_CAST({_PRODUCT} // 100 AS BIGINT)"
 
 # Parsed positions with envelope columns.
 _POSITIONS = """positions AS (
@@ -210,7 +210,7 @@ d AS (SELECT customerId, count(DISTINCT {_DAY.format('sent_ts')}) AS days FROM r
 SELECT days, count(*) AS customers FROM d GROUP BY days"""
 
 SPEND_BAND_COUNTS_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS}
-SELECT CAST(trunc({_SPEND} / 10) * 10 AS BIGINT) AS band, count(*) AS rows, count(DISTINCT customerId) AS customers
+SELECT ({_SPEND} // 10) * 10 AS band, count(*) AS rows, count(DISTINCT customerId) AS customers
 FROM recs GROUP BY ALL"""
 
 CATEGORY_MIX_BY_AGE_BAND_SQL = f"""WITH {_POSITIONS}, {_FENCE}, {_RECS},

@@ -32,7 +32,8 @@ def py_spend(income, score):
         return None
     p = a * b
     q = abs(p) // 100
-    return q if p >= 0 else -q
+    spend = q if p >= 0 else -q
+    return spend if -(2**63) <= spend < 2**63 else None
 
 
 def py_category(gender, age, income, score):

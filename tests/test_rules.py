@@ -55,7 +55,18 @@ def test_labels_are_six_distinct():
 
 @pytest.mark.parametrize(
     "income,score,spend",
-    [("51", "100", 51), ("50", "102", 51), ("5099", "1", 50), ("5100", "1", 51), ("-5099", "1", -50), (" 7 ", "100", 7), ("7", None, None), ("1e2", "1", None)],
+    [
+        ("51", "100", 51),
+        ("50", "102", 51),
+        ("5099", "1", 50),
+        ("5100", "1", 51),
+        ("-5099", "1", -50),
+        (" 7 ", "100", 7),
+        ("7", None, None),
+        ("1e2", "1", None),
+        ("244", "3780070506907695003", 9223372036854775807),  # spend is exactly the 64-bit maximum
+        ("9223372036854775807", "9223372036854775807", None),  # no 64-bit spend exists
+    ],
 )
 def test_spend_truncates_toward_zero(spark, income, score, spend):
     df = spark.createDataFrame([(income, score)], "income string, spendingScore string")
