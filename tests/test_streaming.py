@@ -233,3 +233,29 @@ def test_compaction_keeps_reads(spark, scratch):
     got = rows_of(jobs.read_hourly_footfall(spark, compacted))
     assert got == rows_of(jobs.read_hourly_footfall(spark, plain))
     assert sorted(tuple(r)[1:] for r in jobs.read_hourly_footfall(spark, plain).collect()) == [(2, 1, 0), (7, 2, 1)]
+
+
+def test_windowed_footfall_drops_readings_behind_the_watermark(spark, scratch):
+    t0 = dt.datetime(2026, 3, 2, 10, 0)
+
+    def key(t):
+        return t.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+
+    first = [(key(t0 + dt.timedelta(minutes=m)), f"{i},100,100", 0, i, t0 + dt.timedelta(minutes=m)) for i, m in enumerate([0, 1, 6])]
+    # The watermark moves between micro-batches: this batch moves it past 10:05 ...
+    later = [(key(t0 + dt.timedelta(hours=2)), "7,100,100", 0, 10, t0 + dt.timedelta(hours=2))]
+    # ... so in the next batch a reading for 10:02 (sent two hours late) is dropped.
+    late = [
+        (key(t0 + dt.timedelta(minutes=2)), "8,100,100", 0, 11, t0 + dt.timedelta(hours=2, minutes=1)),
+        (key(t0 + dt.timedelta(hours=4)), "9,100,100", 0, 12, t0 + dt.timedelta(hours=4)),
+    ]
+    schema = "window_start timestamp, window_end timestamp, events bigint, persons bigint"
+    landing, sink = f"{scratch}/landing", FolderTopic(f"{scratch}/sink", schema=schema)
+    source = FolderTopic(f"{landing}/*", max_files_per_trigger=1)
+    # One arrival per run, so the order is certain; the watermark survives restarts.
+    for name, rows in [("a", first), ("b", later), ("c", late)]:
+        land(msg(spark, rows), landing, name)
+        jobs.run_to_end(jobs.start_windowed_footfall(spark, source, sink, f"{scratch}/ck"))
+    got = {r.window_start: (r.events, r.persons) for r in sink.read(spark).collect()}
+    assert got[t0] == (2, 2)  # the late reading for 10:02 was dropped
+    assert got[t0 + dt.timedelta(minutes=5)] == (1, 1)
