@@ -21,8 +21,7 @@ WINDOW = 5
 RULES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", "high", 0.05),
     "word_length": ("word_chars / greatest(n_words, 1)", "both", 3.0),
-    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "high", 0.3),
-    "repeated_word_share": ("n_repeat_words / greatest(n_words, 1)", "high", 0.15),
+    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "high", 0.5),
 }
 
 
@@ -94,7 +93,7 @@ def apply_quality_rules(docs: DataFrame, fewest_peers: int = 200, reach: float =
     groups = sketches.select("lang", "source")
     groups = groups.join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
     groups = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("by_lang_lang")), "left")
-    whole = whole.first()  # one row of eight numbers
+    whole = whole.first()  # one row of six numbers
     fallback = F.struct(*[F.struct(F.lit(whole["whole"][name]["low"]).alias("low"), F.lit(whole["whole"][name]["high"]).alias("high")).alias(name) for name in RULES]) if whole else F.lit(None)
     groups = groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.coalesce("own", "by_lang", fallback).alias("usual"))
 
