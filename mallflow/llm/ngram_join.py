@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mallflow.llm.components import connected_components
 from mallflow.llm.sketches import count_table
-from mallflow.llm.words import mix, shingle_set, word_hashes
+from mallflow.llm.words import gram_hashes, mix, shingle_set, word_hashes
 from mallflow.session import work_dir
 from mallflow.sources.tables import write_parquet
 
@@ -27,6 +27,8 @@ from mallflow.sources.tables import write_parquet
 LARGEST_SMALL = 32
 # Cells of the frequency table, as a power of two (4 bytes a cell).
 FREQUENCY_BITS = 22
+# Cells of the filter for documents that have a candidate, as a power of two.
+FILTER_BITS = 22
 # What comparing two sets costs, in emitted keys.
 COMPARISON = 40
 
@@ -160,17 +162,24 @@ def _key_batch(keys: list, sigs: list, rows: list, sizes: list, places: list) ->
     return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["key", "sig", "doc", "size", "place"])
 
 
-def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
-    """``(doc, shingles)``: the set of each document."""
+def shingle_sets(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
+    """``(doc, shingles)`` of the documents whose ids have a cell in the filter ``wanted``."""
 
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles.view(np.int64) for _, shingles in _sets(batch.column(1), n)]
-            offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            values = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc", "shingles"])
+            batch = batch.filter(pa.array(wanted[_id_cells(batch.column(0), len(wanted))]))
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                sets = [shingles.view(np.int64) for _, shingles in _sets(part.column(1), n)]
+                offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))], ["doc", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(list_sets, "doc long, shingles array<long>")
+    source = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    return source.mapInArrow(list_sets, "doc long, shingles array<long>")
+
+
+def _id_cells(ids: pa.Array, cells: int) -> np.ndarray:
+    return (mix(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) & np.uint64(cells - 1)).astype(np.int64)
 
 
 def _could_match(percent: int) -> str:
@@ -181,13 +190,20 @@ def _could_match(percent: int) -> str:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose sets are similar, with their overlap, checked shingle by shingle."""
+def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
+    """Those of the pairs ``(a, b)`` of documents that are similar, checked shingle by shingle.
+
+    A filter of fixed size keeps the sets of documents without a partner from being moved.
+    """
+    pairs = write_parquet(pairs.distinct(), f"{folder}-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = count_table(ends, lambda ids: [_id_cells(ids, 1 << FILTER_BITS).astype(np.uint64)], FILTER_BITS) > 0
+    sets = write_parquet(shingle_sets(docs, n, wanted), f"{folder}-sets")
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(left, "a").join(right, "b")
     both = both.select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("shared"), (F.size("_a") + F.size("_b")).alias("sizes"))
-    return both.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
+    return write_parquet(both.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b").distinct(), f"{folder}-links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -209,8 +225,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("doc_id", "text")
     signed = write_parquet(signatures(docs, n), f"{folder}/signatures")
     sizes = {r["n_shingles"]: r["count"] for r in signed.where(F.col("n_shingles").between(1, LARGEST_SMALL)).groupBy("n_shingles").count().collect()}
-    frequency = count_table(docs.select("text"), lambda column: (s for _, s in _sets(column, n)), FREQUENCY_BITS)
-    shared = spark.sparkContext.broadcast(frequency)
+    frequency = count_table(docs.select("text"), lambda column: (gram_hashes(words, n) for _, words, _ in word_hashes(column, fold=True)), FREQUENCY_BITS)
     boundary = size_boundary(docs, sizes, frequency, n, percent)
 
     keys = candidate_keys(docs, frequency, boundary, n, percent)
@@ -218,12 +233,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     keys = write_parquet(keys.drop("sig"), f"{folder}/keys")
     heads = keys.groupBy("key").agg(F.min(F.struct("doc", "size", "place")).alias("head"), F.max("doc").alias("last")).where("head.doc != last")
     lists = write_parquet(keys.join(heads.drop("last"), "key"), f"{folder}/lists")
-    shared.unpersist()
 
-    members = lists.select(F.col("doc").alias("doc_id")).distinct()
-    sets = write_parquet(shingle_sets(docs.join(members, "doc_id", "left_semi"), n).dropDuplicates(["doc"]), f"{folder}/sets")
     first = lists.select(F.struct("doc", "size", "place").alias("l"), F.col("head").alias("r")).where("l.doc != r.doc").where(_could_match(percent))
-    links = write_parquet(_similar(first.select(F.col("r.doc").alias("a"), F.col("l.doc").alias("b")).distinct(), sets, percent), f"{folder}/links")
+    links = _links(first.select(F.col("r.doc").alias("a"), F.col("l.doc").alias("b")), docs, n, percent, f"{folder}/first")
 
     reached = write_parquet(connected_components(links), f"{folder}/reached")
     named = lists.join(reached.select(F.col("node").alias("doc"), "component"), "doc", "left")
@@ -233,8 +245,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     named = write_parquet(named, f"{folder}/named")
     stray = named.where("part != main").alias("l")
     rest = stray.join(named.alias("r"), F.expr(f"l.key = r.key AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {_could_match(percent)}"))
-    rest = rest.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).distinct()
-    links = links.union(write_parquet(_similar(rest, sets, percent), f"{folder}/more-links"))
+    rest = rest.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
+    links = links.union(_links(rest, docs, n, percent, f"{folder}/rest"))
 
     groups = signed.where("n_shingles > 0").groupBy("n_shingles", "sig1", "sig2").agg(F.min("doc_id").alias("node"))
     repeated = signed.where("n_shingles > 0").groupBy("doc_id").agg(F.min(F.struct("sig1", "sig2")).alias("x"), F.max(F.struct("sig1", "sig2")).alias("y")).where("x != y").select("doc_id")
