@@ -30,10 +30,10 @@ def count_table(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
                     np.add.at(cells, places, 1)
         for block in np.flatnonzero(cells.reshape(-1, min(BLOCK, len(cells))).any(axis=1)):
             part = cells[block * BLOCK : (block + 1) * BLOCK]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "cells": pa.array([part.astype("<i8").tobytes()])})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "cells": pa.array([np.minimum(part, 2**31 - 1).astype("<i4").tobytes()])})
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<i8") for x in group.column("cells"))
+        total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for x in group.column("cells"))
         return pa.table({"block": group.column("block")[:1], "cells": pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()])})
 
     parts = texts.mapInArrow(count, "block long, cells binary")
