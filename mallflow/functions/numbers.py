@@ -15,7 +15,7 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # fraction), an optional exponent; white space around it is allowed.
 DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # A customer id as the category rule expects it: ASCII digits only.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,6 +31,11 @@ def read_integer(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("bigint")
 
 
+def is_integer(c: Column | str) -> Column:
+    """Whether the text is an integer, however long."""
+    return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
+
+
 def read_decimal(c: Column | str) -> Column:
     """Double of the text, or null when it is not an ASCII decimal number.
 

@@ -8,7 +8,7 @@ both give exactly the same answers.
 
 Rule. Integers are read after trimming white space: an optional sign and ASCII
 digits, anything else unreadable. spend = income * spendingScore / 100 in
-integer arithmetic, truncated toward zero, computed without overflow. Gender
+integer arithmetic, truncated toward zero, exact up to products of 38 digits. Gender
 exactly 'Male' (case and spaces matter) takes the men's branch; anything else,
 null included, takes the women's branch. spend > 50 picks the accessories
 label without reading age; otherwise age < 30 picks the first label of the
@@ -60,14 +60,12 @@ def _sql_quote(text: str) -> str:
 
 
 def integer_sql(arg: str) -> str:
-    """SQL for the integer reader of :mod:`mallflow.functions.numbers`."""
-    return f"try_cast(regexp_extract({arg}, r{_INT_RE}, 1) AS BIGINT)"
+    """SQL for an integer of up to 38 digits; null when the text is none."""
+    return f"try_cast(regexp_extract({arg}, r{_INT_RE}, 1) AS DECIMAL(38,0))"
 
 
 def _product_sql(income: str, score: str) -> str:
-    return (
-        f"(CAST({integer_sql(income)} AS DECIMAL(19,0)) * CAST({integer_sql(score)} AS DECIMAL(19,0)))"
-    )
+    return f"try_multiply({integer_sql(income)}, {integer_sql(score)})"
 
 
 def spend_sql(income: str, score: str) -> str:

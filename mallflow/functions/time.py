@@ -16,7 +16,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A client reading time: ISO-8601 with 'T', seconds, an optional fraction of one
 # to three digits, and 'Z' or an explicit +HH:MM / -HH:MM offset.
-CLIENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+CLIENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -48,11 +48,11 @@ def _seed_centres(distinct: DataFrame, k: int, x: str, y: str) -> list[tuple[flo
     return centres
 
 
-def fit_centres(points: DataFrame, k: int, x: str, y: str, max_iter: int = 300) -> list[tuple[float, float]]:
+def fit_centres(points: DataFrame, k: int, x: str, y: str) -> list[tuple[float, float]]:
     """Centres of k-means over the (x, y) points (repeats weigh as separate points)."""
     distinct = points.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w")).persist()
     centres = _seed_centres(distinct, k, x, y)
-    for _ in range(max_iter):
+    while centres:
         rows = (
             distinct.withColumn("_s", nearest_centre(centres, x, y))
             .groupBy("_s")
@@ -60,7 +60,12 @@ def fit_centres(points: DataFrame, k: int, x: str, y: str, max_iter: int = 300)
             .collect()
         )
         means = {r["_s"]: (float(r["cx"]), float(r["cy"])) for r in rows}
-        new = [means.get(i, centres[i]) for i in range(len(centres))]
+        new = [means.get(i) for i in range(len(centres))]
+        for i in [i for i, centre in enumerate(new) if centre is None]:
+            # A segment that lost all its points starts again at the point farthest from the other centres.
+            others = [_squared(x, y, c) for c in new if c is not None]
+            far = distinct.orderBy((F.least(*others) if len(others) > 1 else others[0]).desc(), x, y).first()
+            new[i] = (float(far[x]), float(far[y]))
         moved = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
         centres = new
         if moved < 1e-9:
@@ -69,9 +74,9 @@ def fit_centres(points: DataFrame, k: int, x: str, y: str, max_iter: int = 300)
     return centres
 
 
-def kmeans(points: DataFrame, k: int, x: str, y: str, max_iter: int = 300) -> tuple[DataFrame, list[tuple[float, float]]]:
+def kmeans(points: DataFrame, k: int, x: str, y: str) -> tuple[DataFrame, list[tuple[float, float]]]:
     """Assign each point a segment 0..k-1; returns (points with segment, centres)."""
-    centres = fit_centres(points, k, x, y, max_iter)
+    centres = fit_centres(points, k, x, y)
     return points.withColumn("segment", nearest_centre(centres, x, y).cast("int")), centres
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallflow.functions.messages import utf8
-from mallflow.functions.numbers import DIGITS_ONLY, read_decimal, read_integer
+from mallflow.functions.numbers import DIGITS_ONLY, is_integer, read_decimal
 from mallflow.functions.time import parse_client_time
 
 # Reasons, in the order they are tested.
@@ -43,9 +43,9 @@ def profile_reason() -> Column:
     cid = F.col("customerId")
     return (
         F.when(cid.isNull() | ~cid.rlike(DIGITS_ONLY), "bad_id")
-        .when(read_integer("income").isNull(), "bad_income")
-        .when(read_integer("spendingScore").isNull(), "bad_score")
-        .when(read_integer("age").isNull(), "bad_age")
+        .when(~is_integer("income"), "bad_income")
+        .when(~is_integer("spendingScore"), "bad_score")
+        .when(~is_integer("age"), "bad_age")
         .when(~F.coalesce(F.col("gender").isin("Male", "Female"), F.lit(False)), "bad_gender")
         .otherwise("ok")
     )

@@ -7,6 +7,10 @@ a shuffle join with adaptive skew splitting), and the rule as a projection.
 
 from __future__ import annotations
 
+import time
+import uuid
+from datetime import datetime, timedelta, timezone
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,23 +164,26 @@ def backfill(
 ) -> None:
     """Recompute recommendations of messages sent in [start, end) into ``target``.
 
-    ``target`` is partitioned by send date; only the dates of the range are
-    overwritten (dynamic partition overwrite), so a rerun leaves one copy and
-    other dates are untouched. Range bounds are ISO instants with an offset and
-    must fall on UTC midnights for whole-partition replacement.
+    ``start`` and ``end`` are UTC midnights, as ISO instants with an offset. Every run writes its rows, then the
+    list of days that it has covered; ``read_backfilled`` takes each day from the last run that covered it. So a
+    rerun leaves one copy, a day without rows becomes empty, other days keep their rows, and a run that breaks
+    off changes nothing.
     """
-    lo = F.lit(start).cast("timestamp")
-    hi = F.lit(end).cast("timestamp")
-    in_range = messages.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    first, last = (datetime.fromisoformat(x).astimezone(timezone.utc) for x in (start, end))
+    if any((x.hour, x.minute, x.second, x.microsecond) != (0, 0, 0, 0) for x in (first, last)):
+        raise ValueError(f"a backfill covers whole UTC days, not {start} to {end}")
+    in_range = messages.where((F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp")))
     recs = recommend(in_range, profiles, keep=("timestamp",))
-    (
-        recs.withColumn("send_date", utc_date("timestamp"))
-        .drop("timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("send_date")
-        .parquet(target)
-    )
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    recs.withColumn("send_date", utc_date("timestamp")).drop("timestamp").write.parquet(f"{target}/rows/run={run}")
+    days = [((first + timedelta(days=i)).date(), run) for i in range((last - first).days)]
+    messages.sparkSession.createDataFrame(days, "send_date date, run string").coalesce(1).write.mode("append").parquet(f"{target}/days")
+
+
+def read_backfilled(spark: SparkSession, target: str) -> DataFrame:
+    """The recommendations in ``target`` with their ``send_date``, each day from the last backfill that covered it."""
+    newest = spark.read.parquet(f"{target}/days").groupBy("send_date").agg(F.max("run").alias("run"))
+    return spark.read.parquet(f"{target}/rows").join(F.broadcast(newest), ["send_date", "run"], "left_semi").select(*RECOMMENDATION_COLUMNS, "send_date")
 
 
 BACKFILL_START = "2026-03-09T00:00:00Z"
@@ -184,15 +191,10 @@ BACKFILL_END = "2026-03-16T00:00:00Z"
 
 
 def backfill_recommendations_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommendations of the messages sent in one week, written by an idempotent backfill.
-
-    The backfill runs twice into the same target to show that a rerun replaces
-    the range instead of adding a second copy.
-    """
+    """Recommendations of the messages sent in one week, written by an idempotent backfill."""
     target = work_dir(spark, "backfill")
-    for _ in range(2):
-        backfill(tables.messages(spark, folder), tables.profiles(spark, folder), target, BACKFILL_START, BACKFILL_END)
-    return spark.read.parquet(target).select(*RECOMMENDATION_COLUMNS)
+    backfill(tables.messages(spark, folder), tables.profiles(spark, folder), target, BACKFILL_START, BACKFILL_END)
+    return read_backfilled(spark, target).select(*RECOMMENDATION_COLUMNS)
 
 
 def batch_refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,11 +184,11 @@ def approx_top_visitors(spark: SparkSession, folder: str, support: float = 0.007
 
 
 def heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable, finite positions per 10x10 grid cell, in the fence or not."""
+    """Readable, finite positions per 10x10 grid cell, in the fence or not; cells beyond 64 bits are null."""
     pos = readable_finite(parse_positions(tables.messages(spark, folder)))
     return pos.groupBy(
-        (F.floor(F.col("x") / 10) * 10).cast("bigint").alias("cell_x"),
-        (F.floor(F.col("y") / 10) * 10).cast("bigint").alias("cell_y"),
+        F.try_multiply(F.floor(F.col("x") / 10), F.lit(10)).alias("cell_x"),
+        F.try_multiply(F.floor(F.col("y") / 10), F.lit(10)).alias("cell_y"),
     ).agg(F.count(F.lit(1)).alias("positions"), F.countDistinct("customerId").alias("persons"))
 
 
@@ -215,11 +215,19 @@ def geofence_radius_sweep(spark: SparkSession, folder: str, radii: tuple[int, ..
     """Positions and people strictly inside circles of several radii around the mall."""
     pos = parse_positions(tables.messages(spark, folder))
     x, y = coordinates(pos)
-    pos = pos.select("customerId", squared_distance(x, y, MALL).alias("d2")).where(F.col("d2").isNotNull())
-    radius = F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius")
-    # Each position is counted once per radius it falls inside (at most five).
-    hits = pos.select("customerId", "d2", radius).where(F.col("d2") < F.col("radius") * F.col("radius"))
-    return hits.groupBy("radius").agg(F.count(F.lit(1)).alias("inside"), F.countDistinct("customerId").alias("persons"))
+    d2 = squared_distance(x, y, MALL)
+    # One row per person with a count for each radius, then one row in all, which becomes a row per radius.
+    inside = [F.count_if(d2 < r * r).alias(f"in_{r}") for r in radii]
+    people = pos.groupBy("customerId").agg(*inside)
+    rows = [
+        F.struct(
+            F.lit(r).alias("radius"),
+            F.coalesce(F.sum(f"in_{r}"), F.lit(0)).alias("inside"),
+            F.count_if((F.col(f"in_{r}") > 0) & F.col("customerId").isNotNull()).alias("persons"),
+        )
+        for r in radii
+    ]
+    return people.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def first_visit_per_customer(spark: SparkSession, folder: str) -> DataFrame:

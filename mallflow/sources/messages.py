@@ -19,44 +19,39 @@ from mallflow.schemas import MESSAGE_SCHEMA
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` pass through to the connector (e.g. minPartitions)."""
+    """A Kafka topic. ``options`` pass through to the connector (e.g. minPartitions).
+
+    Client settings (``kafka.*``, such as those for a login) go to reads, writes and
+    sinks alike; all others concern streams that read the topic.
+    """
 
     servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
 
+    def client_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers} | {k: v for k, v in self.options.items() if k.startswith("kafka.")}
+
+    def read_options(self) -> dict[str, str]:
+        return self.client_options() | {"subscribe": self.topic, "startingOffsets": "earliest"}
+
+    def stream_options(self, starting: str, fail_on_data_loss: bool) -> dict[str, str]:
+        return self.read_options() | {"startingOffsets": starting, "failOnDataLoss": str(fail_on_data_loss).lower()} | self.options
+
+    def write_options(self, acks: str | None = None) -> dict[str, str]:
+        return ({"kafka.acks": acks} if acks else {}) | self.client_options() | {"topic": self.topic}
+
     def read_stream(self, spark: SparkSession, starting: str = "earliest", fail_on_data_loss: bool = False) -> DataFrame:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", starting)
-            .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        )
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return reader.load()
+        return spark.readStream.format("kafka").options(**self.stream_options(starting, fail_on_data_loss)).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
+        return spark.read.format("kafka").options(**self.read_options()).load()
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic)
+        return writer.format("kafka").options(**self.write_options())
 
     def write(self, df: DataFrame, acks: str = "1") -> None:
-        (
-            df.write.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("topic", self.topic)
-            .option("kafka.acks", acks)
-            .save()
-        )
+        df.write.format("kafka").options(**self.write_options(acks)).save()
 
 
 @dataclass(frozen=True)

@@ -114,17 +114,21 @@ class ProfileSnapshots:
             self.cache.pop(old).unpersist()
 
 
-def snapshots_from_history(profiles: DataFrame, changes: DataFrame, keep: int = 2) -> ProfileSnapshots:
-    """Daily snapshots taken from the profile history instead of replaying the feed per day.
+def snapshots_from_history(read: Callable[[], tuple[DataFrame, DataFrame]], keep: int = 2) -> ProfileSnapshots:
+    """Daily snapshots taken from the profile history, which is read again for each new day.
 
-    The history (every version with its validity span) is built once and
-    cached; the snapshot at a midnight is the versions in force then -- the
-    same rows as replaying the changes made before it.
+    ``read`` returns the profile table and its change feed as they are now. It is called when a midnight is
+    asked for that is later than all before, so changes that arrived meanwhile count from then on. Earlier
+    midnights are taken from the history at hand.
     """
-    history = profile_versions(profiles, changes).persist()
+    latest: dict = {"midnight": "", "history": None}
 
     def load(midnight: str) -> DataFrame:
-        return versions_in_force(history.withColumn("_at", F.lit(midnight).cast("timestamp")), "_at")
+        if midnight > latest["midnight"]:
+            if latest["history"] is not None:
+                latest["history"].unpersist()
+            latest.update(midnight=midnight, history=profile_versions(*read()).persist())
+        return versions_in_force(latest["history"].withColumn("_at", F.lit(midnight).cast("timestamp")), "_at")
 
     return ProfileSnapshots(load, keep)
 
@@ -151,7 +155,7 @@ def start_refresh_recommendations(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fence = fence_events(batch, keep=("timestamp",)).withColumn("_midnight", utc_midnight("timestamp")).drop("timestamp").persist()
         instants = fence.select(F.date_format(F.col("_midnight"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("d")).distinct().collect()
-        days = sorted(r["d"] for r in instants)
+        days = sorted((r["d"] for r in instants), reverse=True)  # the latest first: one reload serves the batch
         if days:
             tagged = [snapshots.get(d).withColumn("_midnight", F.lit(d).cast("timestamp")) for d in days]
             profiles = tagged[0]
@@ -604,12 +608,14 @@ def start_windowed_footfall(
 ) -> StreamingQuery:
     """Five-minute footfall windows by client reading time; readings later than the watermark are dropped.
 
+    A clock that is ahead counts as the send time, so it can't move the watermark past other readings.
+
     Each window is written once, when the watermark passes its end: events and
     an approximate distinct count of people (exact distinct counts are not
     available in streaming aggregation).
     """
-    fence = fence_events(source.read_stream(spark)).withColumn("client_ts", parse_client_time("clientTimestamp"))
-    fence = fence.where(F.col("client_ts").isNotNull()).withWatermark("client_ts", watermark)
+    fence = fence_events(source.read_stream(spark), keep=("timestamp",)).withColumn("client_ts", parse_client_time("clientTimestamp"))
+    fence = fence.where(F.col("client_ts").isNotNull()).withColumn("client_ts", F.least("client_ts", "timestamp")).withWatermark("client_ts", watermark)
     windows = fence.groupBy(F.window("client_ts", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("customerId").alias("persons")
     )
@@ -625,10 +631,10 @@ def start_sessions(
     Spark's session window ends ``gap`` after a session's last event, end
     exclusive; a gap of thirty minutes and one microsecond therefore joins
     events exactly thirty minutes apart, as the batch visits do. Readings
-    behind the watermark are dropped.
+    behind the watermark are dropped. A clock that is ahead counts as the send time.
     """
-    fence = fence_events(source.read_stream(spark)).withColumn("client_ts", parse_client_time("clientTimestamp"))
-    fence = fence.where(F.col("client_ts").isNotNull() & F.col("customerId").isNotNull()).withWatermark("client_ts", watermark)
+    fence = fence_events(source.read_stream(spark), keep=("timestamp",)).withColumn("client_ts", parse_client_time("clientTimestamp"))
+    fence = fence.where(F.col("client_ts").isNotNull() & F.col("customerId").isNotNull()).withColumn("client_ts", F.least("client_ts", "timestamp")).withWatermark("client_ts", watermark)
     sessions = fence.groupBy("customerId", F.session_window("client_ts", "30 minutes 1 microsecond").alias("s")).agg(
         F.min("client_ts").alias("visit_start"), F.max("client_ts").alias("visit_end"), F.count(F.lit(1)).alias("events")
     )

@@ -2,8 +2,10 @@
 
 A micro-batch may run again after a restart. Every attempt writes a new
 folder ``<root>/batch=<id>/run=<run id>`` (the run id is fresh for every start
-of a query) and nothing is ever overwritten or deleted. Readers keep, for each
-batch, only the first run that wrote it, so a replayed batch counts once.
+of a query) and nothing is ever overwritten or deleted. When an attempt has
+written all its rows it adds a row to ``<root>_done``. Readers keep, for each
+batch, only the first run listed there, so a replayed batch counts once and one
+that broke off half-way never counts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,27 @@ def new_run() -> str:
     return f"{uuid.uuid1().time:020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _write_run(df: DataFrame, root: str, part: str, number: int, run: str) -> None:
+    """Write the rows of one run, then list the run as complete."""
+    df.write.mode("errorifexists").parquet(f"{root}/{part}={number}/run={run}")
+    done = df.sparkSession.createDataFrame([(number, run)], f"{part} long, run string").coalesce(1)
+    done.write.mode("append").parquet(f"{root}_done")
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _complete_runs(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+    return _read_if_there(spark, f"{root}_done", T.StructType([T.StructField(part, T.LongType()), T.StructField("run", T.StringType())]))
+
+
 class BatchLog:
     """Rows written per micro-batch under ``<root>/batch=<id>/run=<run>``."""
 
@@ -28,7 +51,7 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int, run: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/run={run}")
+        _write_run(df, self.root, "batch", batch_id, run)
 
     @property
     def base_root(self) -> str:
@@ -36,12 +59,11 @@ class BatchLog:
 
     def _first_runs(self, spark: SparkSession, root: str, schema: T.StructType, part: str) -> DataFrame | None:
         fields = [f for f in schema.fields if f.name not in (part, "run")]
-        try:
-            rows = spark.read.schema(T.StructType(fields + [T.StructField(part, T.LongType()), T.StructField("run", T.StringType())])).parquet(root)
-        except AnalysisException:
+        done = _complete_runs(spark, root, part)
+        rows = _read_if_there(spark, root, T.StructType(fields + [T.StructField(part, T.LongType()), T.StructField("run", T.StringType())]))
+        if done is None or rows is None:
             return None
-        first_run = rows.groupBy(part).agg(F.min("run").alias("run"))
-        return rows.join(first_run, [part, "run"], "left_semi").drop("run")
+        return rows.join(done.groupBy(part).agg(F.min("run").alias("run")), [part, "run"], "left_semi").drop("run")
 
     def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
         """Every kept row with its ``batch`` column, or None before the first write.
@@ -53,7 +75,8 @@ class BatchLog:
         base = self._first_runs(spark, self.base_root, schema, "through")
         if base is None:
             return rows
-        through = base.agg(F.max("through")).first()[0]
+        # The list of complete runs also knows of bases without rows.
+        through = _complete_runs(spark, self.base_root, "through").agg(F.max("through")).first()[0]
         base = base.where(F.col("through") == F.lit(through)).withColumnRenamed("through", "batch")
         if rows is None:
             return base
@@ -71,7 +94,7 @@ class BatchLog:
         if rows is None:
             return
         merged = reduce(rows.where(F.col("batch") <= F.lit(through_batch)))
-        merged.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.base_root}/through={through_batch}/run={run}")
+        _write_run(merged.select(*schema.fieldNames()), self.base_root, "through", through_batch, run)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         rows = self.read_all(spark, schema)
