@@ -17,14 +17,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows of each partition of the
-    small side (every partition stops at its local limit); the large side is
-    never counted.
+    Only the small side is counted, by all of its tasks.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 # Salt buckets for a shuffle join where adaptive skew splitting is unavailable

@@ -17,10 +17,10 @@ from mallflow.sources.tables import write_parquet
 AS_OF = "2026-03-16T00:00:00Z"
 
 
-def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile table after the whole change feed, written as a merged table."""
+def upsert_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The profile table after the whole change feed, written to ``target`` or else to a new work folder."""
     merged = apply_changes(tables.profiles(spark, folder), tables.changes(spark, folder))
-    return write_parquet(merged, work_dir(spark, "profiles_merged"))
+    return write_parquet(merged, target or work_dir(spark, "profiles_merged"))
 
 
 def profiles_as_of(spark: SparkSession, folder: str, instant: str = AS_OF) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.quality import validate_messages
 from mallflow.schemas import MESSAGE_COLUMNS
 from mallflow.session import work_dir
 from mallflow.sources import tables
-from mallflow.sources.tables import write_parquet
 
 
 def validate_position_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,24 +18,20 @@ def validate_position_messages(spark: SparkSession, folder: str) -> DataFrame:
     return validate_messages(tables.messages(spark, folder)).select("partition", "offset", "reason")
 
 
-def split_messages(messages: DataFrame, usable_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write usable rows and the quarantine; every input row lands in exactly one.
+def split_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write usable rows and the quarantine in one pass; every input row lands in exactly one.
 
-    The checked rows are written once to a staging table, and both outputs are
-    filtered from it, so the split never re-evaluates the input.
+    ``path`` holds a folder for each, ``usable=true`` and ``usable=false``.
     """
     checked = validate_messages(messages)
-    staged = f"{quarantine_path}_staged"
-    checked = write_parquet(checked, staged)
-    usable = write_parquet(checked.where(F.col("reason") == "ok"), usable_path)
-    quarantine = write_parquet(checked.where(F.col("reason") != "ok"), quarantine_path)
-    return usable, quarantine
+    checked.withColumn("usable", F.col("reason") == "ok").write.partitionBy("usable").parquet(path)
+    written = messages.sparkSession.read.schema(T.StructType(checked.schema.fields + [T.StructField("usable", T.BooleanType())])).parquet(path)
+    return written.where("usable").select(*checked.columns), written.where("NOT usable").select(*checked.columns)
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of unusable messages; usable rows go to their own table."""
-    root = work_dir(spark, "message_quality")
-    _, quarantine = split_messages(tables.messages(spark, folder), f"{root}/usable", f"{root}/quarantine")
+    _, quarantine = split_messages(tables.messages(spark, folder), work_dir(spark, "message_quality"))
     return quarantine
 
 

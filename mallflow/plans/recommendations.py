@@ -121,10 +121,10 @@ def category_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     return classify(with_spend(tables.profiles(spark, folder)))
 
 
-def batch_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """All recommendations over the whole position table, written as a result table."""
+def batch_recommendations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All recommendations over the whole position table, written to ``target`` or else to a new work folder."""
     out = recommend(tables.messages(spark, folder), tables.profiles(spark, folder))
-    return write_parquet(out, work_dir(spark, "batch_recommendations"))
+    return write_parquet(out, target or work_dir(spark, "batch_recommendations"))
 
 
 def unmatched_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,8 @@ def clean_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend(messages, profiles).where(F.col("productCategory").isNotNull())
 
 
-def recommendations_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommendation messages in a folder partitioned by send date and category."""
+def recommendations_partitioned_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Recommendation messages partitioned by send date and category, in ``target`` or else a new work folder."""
     recs = recommend(tables.messages(spark, folder), tables.profiles(spark, folder), keep=("timestamp",))
     export = recs.select(
         utc_date("timestamp").alias("send_date"),
@@ -150,8 +150,9 @@ def recommendations_partitioned_export(spark: SparkSession, folder: str) -> Data
         F.col("customerId").alias("key"),
         json_object(RECOMMENDATION_COLUMNS).alias("value"),
     )
-    path = work_dir(spark, "recommendations_export")
-    export.write.partitionBy("send_date", "productCategory").parquet(path)
+    path = target or work_dir(spark, "recommendations_export")
+    # Rows of one folder meet in few tasks, so it gets few files; large folders are split again at run time.
+    export.hint("rebalance", "send_date", "productCategory").write.partitionBy("send_date", "productCategory").parquet(path)
     return spark.read.parquet(path).select("send_date", "productCategory", "key", "value")
 
 

@@ -8,7 +8,7 @@ window over one person's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallflow.functions.time import parse_client_time, seconds_between, utc_date, utc_hour, utc_minute
@@ -128,17 +128,13 @@ def footfall_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC send hour: in-fence events, distinct people, distinct people with a profile.
 
     Events are first reduced to one row per (hour, person) -- a hash
-    aggregation combined on every mapper -- and the hour totals are counted
-    from those rows, so no row is expanded for the two distinct counts.
+    aggregation combined on every mapper. Only those rows are joined to the
+    profile ids, and the hour totals are counted from them.
     """
     fence = _fence(spark, folder)
     ids = profile_ids(tables.profiles(spark, folder)).withColumn("_has_profile", F.lit(True))
-    per_person = (
-        size_checked_join(fence, ids, "left")
-        .groupBy(utc_hour("sent_ts").alias("hour"), "customerId")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("_has_profile").alias("_has_profile"))
-    )
-    return per_person.groupBy("hour").agg(
+    per_person = fence.groupBy(utc_hour("sent_ts").alias("hour"), "customerId").agg(F.count(F.lit(1)).alias("n"))
+    return size_checked_join(per_person, ids, "left").groupBy("hour").agg(
         F.sum("n").alias("events"),
         F.count("customerId").alias("persons"),
         F.count(F.when(F.col("_has_profile"), F.col("customerId"))).alias("customers"),
@@ -327,26 +323,33 @@ def partition_throughput_minutely(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+# Offsets in a block, as a power of two: at most so many are held together.
+BLOCK_BITS = 14
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Maximal runs of offsets missing inside each partition's present range.
 
-    A run starts after a present offset whose successor is absent and ends
-    before a present offset whose predecessor is absent. Both edges come from
-    anti-joins on (partition, offset), which hash-partition evenly; only the
-    edges (one pair per gap) are then ranked and paired per partition.
+    Offsets are grouped into blocks, whose inner gaps are found at once. Only the gaps and both ends of each
+    block move on, to be compared with the next block of the partition.
     """
-    present = messages.select("partition", "offset").distinct()
-    bounds = present.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    succ = present.select("partition", (F.col("offset") - 1).alias("offset"))
-    pred = present.select("partition", (F.col("offset") + 1).alias("offset"))
-    # Present offsets whose successor is missing, below the partition's maximum.
-    starts = present.join(succ, ["partition", "offset"], "left_anti").join(bounds, "partition").where(F.col("offset") < F.col("hi"))
-    # Present offsets whose predecessor is missing, above the partition's minimum.
-    ends = present.join(pred, ["partition", "offset"], "left_anti").join(bounds, "partition").where(F.col("offset") > F.col("lo"))
-    order = Window.partitionBy("partition").orderBy("offset")
-    s = starts.select("partition", (F.col("offset") + 1).alias("first_missing"), F.row_number().over(order).alias("k"))
-    e = ends.select("partition", (F.col("offset") - 1).alias("last_missing"), F.row_number().over(order).alias("k"))
-    gaps = s.join(e, ["partition", "k"])
+    present = messages.where("partition IS NOT NULL AND offset IS NOT NULL")
+    blocks = present.groupBy("partition", F.shiftright("offset", BLOCK_BITS).alias("block")).agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
+
+    def between(before: Column, after: Column) -> Column:
+        return F.struct((before + 1).alias("first_missing"), (after - 1).alias("last_missing"))
+
+    found = F.zip_with("offsets", F.slice("offsets", 2, F.size("offsets")), between)
+    ends = blocks.select(
+        "partition",
+        "block",
+        F.filter(found, lambda gap: gap.first_missing <= gap.last_missing).alias("inner"),
+        F.get("offsets", F.lit(0)).alias("lowest"),
+        F.element_at("offsets", -1).alias("highest"),
+    )
+    following = F.lead("lowest").over(Window.partitionBy("partition").orderBy("block"))
+    gaps = ends.withColumn("following", following).select("partition", F.inline(F.concat("inner", F.array(between(F.col("highest"), F.col("following"))))))
+    gaps = gaps.where("first_missing <= last_missing")
     return gaps.select("partition", "first_missing", "last_missing", (F.col("last_missing") - F.col("first_missing") + 1).alias("missing"))
 
 

@@ -26,7 +26,7 @@ from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_m
 from mallflow.operators.changes import apply_changes, latest_changes, profile_versions, versions_in_force
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import fence_events
-from mallflow.operators.profiles import MAX_BROADCAST_ROWS, broadcast_if_small, classify, profile_ids, size_checked_join
+from mallflow.operators.profiles import MAX_BROADCAST_ROWS, classify, profile_ids, size_checked_join
 from mallflow.operators.quality import validate_messages
 from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
 from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
@@ -408,68 +408,25 @@ def start_change_audit(spark: SparkSession, changes: FolderTopic, sink: FolderTo
 # ----------------------------------------------------- first-of-a-kind rows ---
 
 
-class SeenKeys:
-    """Keys already emitted by a first-per-key stream, logged per micro-batch.
+def _start_firsts(
+    rows: DataFrame, keys: list[str], order: list[str], payload: list[str], out: BatchLog, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Write each key's first row once: the one with the smallest ``order`` in the first batch that has the key.
 
-    This is the job's dedupe state. It lives in the shared checkpoint area as
-    a write-once table, so a restart (or a replayed batch, which only ever
-    sees the keys of earlier batches) continues exactly where the job stopped.
+    The keys live in the checkpointed state store of a streaming aggregation, with the time of the batch that
+    brought them. A key is new when that time is also its latest; the time belongs to the batch, so a replay decides
+    alike. Rows are reduced per key on every mapper, and no batch reads what earlier ones wrote.
     """
+    cols = [c for c in [*order, *payload] if c not in keys]
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    firsts = stamped.groupBy(*keys).agg(F.min(F.struct("_batch_time", *cols)).alias("_first"), F.max("_batch_time").alias("_latest"))
+    run = new_run()
 
-    def __init__(self, root: str, schema: T.StructType):
-        self.log = BatchLog(root)
-        self.schema = schema
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        keys = self.log.read_all(spark, self.schema)
-        if keys is None:
-            return spark.createDataFrame([], self.schema)
-        return keys.where(F.col("batch") < batch_id).drop("batch")
-
-    def add(self, keys: DataFrame, batch_id: int, run: str) -> None:
-        self.log.write(keys.select(*self.schema.fieldNames()), batch_id, run)
-
-    def compact(self, spark: SparkSession, through_batch: int) -> None:
-        """Fold the keys of committed batches up to ``through_batch`` into one base."""
-
-        def distinct(rows: DataFrame) -> DataFrame:
-            return rows.select(*self.schema.fieldNames()).dropDuplicates()
-
-        self.log.compact(spark, self.schema, through_batch, distinct, new_run())
-
+    def per_batch(updates: DataFrame, batch_id: int) -> None:
+        new = updates.where("_first._batch_time = _latest")
+        out.write(new.select(*keys, *[F.col("_first")[c].alias(c) for c in cols]), batch_id, run)
 
-def first_per_key_batch(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    payload: list[str],
-    seen: SeenKeys,
-    out: BatchLog,
-    batch_id: int,
-    run: str,
-    seen_filter: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> None:
-    """Emit, for keys never emitted before, the batch row with the smallest ``order``.
-
-    The batch is first reduced to one row per key by a struct-min aggregation
-    (map-side combined, so a hot key costs one row per mapper); the result is
-    anti-joined with the keys of earlier batches. ``seen_filter(seen, batch)``
-    may narrow the earlier keys that can match (e.g. to the batch's days).
-    """
-    spark = rows.sparkSession
-    firsts = pick_per_key(rows, keys, order, payload).persist()
-    earlier = seen.before(spark, batch_id)
-    if seen_filter is not None:
-        earlier = seen_filter(earlier, firsts)
-    # The batch's keys (bounded by the trigger size) are broadcast into one
-    # scan of the earlier keys; the history itself is never shuffled.
-    batch_keys = broadcast_if_small(firsts.select(*keys))
-    hits = earlier.join(batch_keys, [earlier[k].eqNullSafe(batch_keys[k]) for k in keys], "left_semi")
-    new = firsts.join(hits, [firsts[k].eqNullSafe(hits[k]) for k in keys], "left_anti").persist()
-    out.write(new, batch_id, run)
-    seen.add(new, batch_id, run)
-    new.unpersist()
-    firsts.unpersist()
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
 
 
 FIRST_VISIT_SCHEMA = T.StructType(
@@ -482,28 +439,18 @@ FIRST_VISIT_SCHEMA = T.StructType(
 )
 
 
-def start_first_visit(
-    spark: SparkSession, source: Topic, out: BatchLog, seen_root: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+def start_first_visit(spark: SparkSession, source: Topic, out: BatchLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit each person's first in-fence appearance exactly once, across batches and restarts.
 
     Input arrives in send order, so the batch where a person first appears
     holds their earliest event; within it the smallest (send time,
     partition, offset) wins.
     """
-    seen = SeenKeys(seen_root, T.StructType([T.StructField("customerId", T.StringType())]))
-    run = new_run()
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fence = fence_events(batch, keep=ENVELOPE).where(F.col("customerId").isNotNull()).select(
-            "customerId",
-            F.col("timestamp").alias("first_sent"),
-            F.col("partition").alias("first_partition"),
-            F.col("offset").alias("first_offset"),
-        )
-        first_per_key_batch(fence, ["customerId"], ["first_sent", "first_partition", "first_offset"], [], seen, out, batch_id, run)
-
-    return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    fence = fence_events(source.read_stream(spark), keep=ENVELOPE).where(F.col("customerId").isNotNull())
+    visits = fence.select(
+        "customerId", F.col("timestamp").alias("first_sent"), F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset")
+    )
+    return _start_firsts(visits, ["customerId"], ["first_sent", "first_partition", "first_offset"], [], out, checkpoint, trigger)
 
 
 DAILY_SCHEMA = T.StructType(
@@ -513,91 +460,22 @@ _DAILY_ORDER = ["sent_ts", "partition", "offset", "gender", "age", "income", "sp
 
 
 def start_daily_suppression(
-    spark: SparkSession,
-    source: Topic,
-    profiles: DataFrame,
-    out: BatchLog,
-    seen_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
+    spark: SparkSession, source: Topic, profiles: DataFrame, out: BatchLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Publish at most one recommendation per customer and UTC day: the first sent.
-
-    Earlier keys are narrowed to the days present in the batch (a key can
-    only repeat within its own day), so the state read per batch stays
-    bounded by the active days.
-    """
-    seen = SeenKeys(seen_root, T.StructType([T.StructField("customerId", T.StringType()), T.StructField("day", T.DateType())]))
-    run = new_run()
-    side = broadcast_if_small(profiles)
-
-    def same_days(earlier: DataFrame, firsts: DataFrame) -> DataFrame:
-        return earlier.join(firsts.select("day").distinct(), "day", "left_semi")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend(batch, side, keep=ENVELOPE, max_broadcast_rows=None).withColumnRenamed("timestamp", "sent_ts").withColumn("day", utc_date("sent_ts"))
-        first_per_key_batch(
-            recs, ["customerId", "day"], _DAILY_ORDER, ["xCoordinate", "yCoordinate", "clientTimestamp"], seen, out, batch_id, run, same_days
-        )
-
-    return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    """Publish at most one recommendation per customer and UTC day: the first sent."""
+    recs = recommend(source.read_stream(spark), profiles, keep=ENVELOPE).withColumnRenamed("timestamp", "sent_ts")
+    recs = recs.withColumn("day", utc_date("sent_ts"))
+    return _start_firsts(recs, ["customerId", "day"], _DAILY_ORDER, ["xCoordinate", "yCoordinate", "clientTimestamp"], out, checkpoint, trigger)
 
 
 def read_daily(spark: SparkSession, out: BatchLog) -> DataFrame:
     return out.read(spark, DAILY_SCHEMA).select(*DAILY_SCHEMA.fieldNames())
 
 
-# Dedupe state: the (key, value) pairs emitted, with the send time of the copy kept.
-DEDUPE_KEY_SCHEMA = T.StructType(
-    [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("timestamp", T.TimestampType())]
-)
-
-# None compares each batch with every earlier key (exact); a number of seconds
-# bounds the comparison to keys sent that long before the batch's oldest row.
-DEDUPE_RETENTION_SECONDS: int | None = None
-
-
-def start_dedupe(
-    spark: SparkSession,
-    source: Topic,
-    out: BatchLog,
-    seen_root: str,
-    checkpoint: str,
-    retention_seconds: int | None = DEDUPE_RETENTION_SECONDS,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Drop repeated (key, value) messages, keeping the earliest copy.
-
-    By default a batch is compared with every key emitted before, so a copy
-    is never emitted twice however late it arrives. ``retention_seconds``
-    bounds that comparison to recent keys, trading exactness for a bounded
-    read per batch.
-    """
-    seen = SeenKeys(seen_root, DEDUPE_KEY_SCHEMA)
-    run = new_run()
-
-    def recent(earlier: DataFrame, firsts: DataFrame) -> DataFrame:
-        if retention_seconds is None:
-            return earlier
-        oldest = firsts.agg(F.min("timestamp")).first()[0]
-        if oldest is None:
-            return earlier
-        return earlier.where(F.col("timestamp") >= F.lit(oldest) - F.expr(f"INTERVAL {retention_seconds} SECONDS"))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first_per_key_batch(
-            batch.select(*MESSAGE_SCHEMA.fieldNames()),
-            ["key", "value"],
-            ["timestamp", "partition", "offset"],
-            ["topic", "timestampType"],
-            seen,
-            out,
-            batch_id,
-            run,
-            recent,
-        )
-
-    return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+def start_dedupe(spark: SparkSession, source: Topic, out: BatchLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Drop repeated (key, value) messages, keeping the earliest copy, however late the others arrive."""
+    messages = source.read_stream(spark).select(*MESSAGE_SCHEMA.fieldNames())
+    return _start_firsts(messages, ["key", "value"], ["timestamp", "partition", "offset"], ["topic", "timestampType"], out, checkpoint, trigger)
 
 
 # ------------------------------------------------------- event-time windows ---

@@ -81,12 +81,10 @@ def test_first_per_key_streams(spark, scratch):
     source = FolderTopic(f"{landing}/*", max_files_per_trigger=1)
     dedupe_out, visits_out = BatchLog(f"{scratch}/dedupe"), BatchLog(f"{scratch}/visits")
     for run in range(3):
-        jobs.run_to_end(jobs.start_dedupe(spark, source, dedupe_out, f"{scratch}/seen_d", f"{scratch}/ck_d"))
-        jobs.run_to_end(jobs.start_first_visit(spark, source, visits_out, f"{scratch}/seen_v", f"{scratch}/ck_v"))
+        jobs.run_to_end(jobs.start_dedupe(spark, source, dedupe_out, f"{scratch}/ck_d"))
+        jobs.run_to_end(jobs.start_first_visit(spark, source, visits_out, f"{scratch}/ck_v"))
         if run == 0:
             land(msg(spark, batch2), landing, "b")
-            # Fold the dedupe state of the committed first batch.
-            jobs.SeenKeys(f"{scratch}/seen_d", jobs.DEDUPE_KEY_SCHEMA).compact(spark, 0)
     everything = msg(spark, batch1 + batch2)
     assert rows_of(dedupe_out.read(spark, MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())) == rows_of(dedupe_log(everything))
     firsts = {r.customerId: (r.first_partition, r.first_offset) for r in visits_out.read(spark, jobs.FIRST_VISIT_SCHEMA).collect()}
@@ -101,9 +99,9 @@ def test_daily_suppression(spark, scratch):
     landing, out = f"{scratch}/landing", BatchLog(f"{scratch}/out")
     source = FolderTopic(f"{landing}/*", max_files_per_trigger=1)
     land(msg(spark, rows1), landing, "a")
-    jobs.run_to_end(jobs.start_daily_suppression(spark, source, profiles, out, f"{scratch}/seen", f"{scratch}/ck"))
+    jobs.run_to_end(jobs.start_daily_suppression(spark, source, profiles, out, f"{scratch}/ck"))
     land(msg(spark, rows2), landing, "b")
-    jobs.run_to_end(jobs.start_daily_suppression(spark, source, profiles, out, f"{scratch}/seen", f"{scratch}/ck"))
+    jobs.run_to_end(jobs.start_daily_suppression(spark, source, profiles, out, f"{scratch}/ck"))
     got = sorted((str(r.day), r.clientTimestamp, r.gender) for r in jobs.read_daily(spark, out).collect())
     # One per day; of the two profiles of the first message, the smaller gender text.
     assert got == [("2026-03-02", "a", "Female"), ("2026-03-03", "d", "Female")]
