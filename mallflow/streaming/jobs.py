@@ -368,40 +368,30 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("late", T.BooleanType()),
     ]
 )
-AUDIT_STATE = T.StructType([T.StructField("max_change_id", T.LongType()), T.StructField("max_changed_at", T.TimestampType())])
-
-
-def _audit_group(key, frames, state):
-    """Flag changes whose changed_at is older than an earlier change of the customer."""
-    rows = pd.concat(list(frames), ignore_index=True).drop_duplicates("change_id").sort_values("change_id")
-    max_id, max_at = state.get if state.exists else (None, None)
-    if max_id is not None:
-        rows = rows[rows["change_id"] > max_id]
-    if rows.empty:
-        return
-    running = rows["changed_at"].cummax()
-    # Largest changed_at among earlier change_ids: earlier in this batch, or in state.
-    prior = running.shift(1)
-    if max_at is not None:
-        max_at = pd.Timestamp(max_at)
-        prior = prior.where(prior > max_at, max_at)
-    late = (prior > rows["changed_at"]).astype(bool)
-    newest = running.iloc[-1] if max_at is None else max(running.iloc[-1], max_at)
-    state.update((int(rows["change_id"].iloc[-1]), pd.Timestamp(newest).to_pydatetime()))
-    yield pd.DataFrame(
-        {"change_id": rows["change_id"], "customerId": rows["customerId"], "op": rows["op"], "changed_at": rows["changed_at"], "late": late}
-    )
+AUDIT_STATE = T.StructType([T.StructField("max_changed_at", T.TimestampType())])
 
 
 def start_change_audit(spark: SparkSession, changes: FolderTopic, sink: FolderTopic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream the change feed (in change_id order) and flag late-arriving changes.
+    """Stream the change feed, each change once, and flag those older than an earlier change of the customer.
 
-    State per customer: the largest change_id handled and the largest
-    changed_at seen, so repeats are dropped and lateness spans batches.
+    Earlier means handled in an earlier batch, or in the same one with a smaller change_id. Changes that arrive out of
+    order are kept, and judged by the same rule. State: all change_ids, and per customer the largest changed_at.
     """
-    flagged = changes.read_stream(spark).groupBy("customerId").applyInPandasWithState(
-        _audit_group, AUDIT_SCHEMA, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+
+    def flag(key, frames, state):
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("change_id")
+        running = rows["changed_at"].cummax()
+        prior = running.shift(1)
+        newest = running.max()
+        if state.exists and state.get[0] is not None:
+            before = pd.Timestamp(state.get[0])
+            prior = prior.where(prior > before, before)
+            newest = before if pd.isna(newest) else max(newest, before)
+        state.update((None if pd.isna(newest) else newest.to_pydatetime(),))
+        yield rows[["change_id", "customerId", "op", "changed_at"]].assign(late=(prior > rows["changed_at"]).astype(bool))
+
+    once = changes.read_stream(spark).dropDuplicates(["change_id"])
+    flagged = once.groupBy("customerId").applyInPandasWithState(flag, AUDIT_SCHEMA, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(sink.sink(flagged.writeStream.outputMode("append")), checkpoint, trigger)
 
 

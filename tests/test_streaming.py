@@ -146,12 +146,13 @@ def test_change_audit_flags_late_changes(spark, scratch):
     rows = [
         (1, "1", "update", None, None, None, None, dt.datetime(2026, 3, 5)),
         (2, "1", "update", None, None, None, None, dt.datetime(2026, 3, 4)),  # late
-        (3, "2", "update", None, None, None, None, dt.datetime(2026, 3, 4)),
+        (4, "2", "update", None, None, None, None, dt.datetime(2026, 3, 4)),
     ]
     later = [
         (2, "1", "update", None, None, None, None, dt.datetime(2026, 3, 4)),  # repeated change_id
-        (4, "1", "delete", None, None, None, None, dt.datetime(2026, 3, 4, 12)),  # late against change 1 in state
-        (5, "2", "update", None, None, None, None, dt.datetime(2026, 3, 6)),
+        (5, "1", "delete", None, None, None, None, dt.datetime(2026, 3, 4, 12)),  # late against change 1 in state
+        (3, "2", "insert", None, None, None, None, dt.datetime(2026, 3, 3)),  # arrives after change 4
+        (6, "2", "update", None, None, None, None, dt.datetime(2026, 3, 6)),
     ]
     landing, sink = f"{scratch}/landing", FolderTopic(f"{scratch}/sink", schema=jobs.AUDIT_SCHEMA)
     topic = FolderTopic(f"{landing}/*", schema=CHANGE_SCHEMA, max_files_per_trigger=1)
@@ -160,7 +161,7 @@ def test_change_audit_flags_late_changes(spark, scratch):
     land(spark.createDataFrame(later, CHANGE_SCHEMA), landing, "b")
     jobs.run_to_end(jobs.start_change_audit(spark, topic, sink, f"{scratch}/ck"))
     got = sorted((r.change_id, r.late) for r in sink.read(spark).collect())
-    assert got == [(1, False), (2, True), (3, False), (4, True), (5, False)]
+    assert got == [(1, False), (2, True), (3, True), (4, False), (5, True), (6, False)]
 
 
 def test_category_counts_stream(spark, sf0001, scratch):
