@@ -38,6 +38,9 @@ TEMPLATES = [
 # A notice has one of these words.
 NOTICE = r"(?i)licen[sc]e|copyright|permission is|redistribution|CC0|free software|copying"
 
+# Tasks that share the files of one directory.
+PARTS = 32
+
 
 def _terms(text: str) -> Column:
     """Words and numbers of a notice, with marks such as "by-nc" and "2.0" whole."""
@@ -101,9 +104,13 @@ def scan_licenses(files: DataFrame, similarity: float = 0.6) -> DataFrame:
     nearest = below.select("below", F.explode(F.array_distinct(levels)).alias("directory")).join(directories, "directory")
     nearest = nearest.groupBy("below").agg(F.max(F.struct(F.length("directory").alias("depth"), "licence", "score")).alias("given"))
 
+    # A directory may hold a large part of all files, so its files are dealt over several tasks.
+    part = F.pmod(F.xxhash64("path"), F.lit(PARTS)).alias("part")
+    nearest = nearest.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+
     closest_own = own.groupBy("path", F.col("size").alias("_size")).agg(closest)
-    out = files.select("path", F.length("text").alias("_size"), above.alias("below")).alias("f")
-    out = out.join(closest_own.alias("o"), F.expr("f.path <=> o.path AND f._size = o._size"), "left").select("f.path", "below", "own").join(nearest, "below", "left")
+    out = files.select("path", F.length("text").alias("_size"), above.alias("below"), part).alias("f")
+    out = out.join(closest_own.alias("o"), F.expr("f.path <=> o.path AND f._size = o._size"), "left").select("f.path", "below", "part", "own").join(nearest, ["below", "part"], "left")
     origin = F.when(F.col("own").isNotNull(), "notice").when(F.col("given").isNotNull(), "directory")
     return out.select("path", F.coalesce("own.licence", "given.licence").alias("licence"), origin.alias("origin"), F.coalesce("own.score", "given.score").alias("score"))
 
