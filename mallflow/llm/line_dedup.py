@@ -20,25 +20,28 @@ CELLS = 1 << 18
 
 
 def _word_codes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line, codes)``: the words of each line, which stand between blanks, as 64-bit hashes."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.length("content") >= 2 * GRAM - 1)
-    codes = F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word))
-    return lines.select("doc_id", "line", codes.alias("codes")).where(F.size("codes") >= GRAM)
+    """``(doc_id, line, codes)``: the words of each line, which stand between ASCII white space, as 64-bit hashes."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.length("content") > 0)
+    codes = F.transform(F.array_remove(F.split("content", r"\s+"), ""), lambda word: F.xxhash64(word))
+    return lines.select("doc_id", "line", codes.alias("codes")).where(F.size("codes") > 0)
 
 
 def _grams(codes: str) -> Column:
-    """The distinct runs of five consecutive words, as 64-bit hashes."""
+    """The distinct runs of five consecutive words, as 64-bit hashes; fewer words are one run."""
     rest = lambda column, k: F.slice(column, k + 1, F.size(column))
     both = lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))
     pairs = F.zip_with(F.col(codes), rest(F.col(codes), 1), both)
     fours = F.zip_with(pairs, rest(pairs, 2), both)
     fives = F.zip_with(fours, rest(F.col(codes), GRAM - 1), both)
-    return F.array_distinct(F.slice(fives, 1, F.size(codes) - GRAM + 1))
+    return F.when(F.size(codes) < GRAM, F.array(F.xxhash64(codes))).otherwise(F.array_distinct(F.slice(fives, 1, F.size(codes) - GRAM + 1)))
 
 
 def _frequency_levels(words: DataFrame) -> Column:
-    """How frequent the tokens of each cell are, in thirds of a power of two: one byte a cell."""
-    runs = words.select("codes", F.explode(F.sequence(F.lit(0), F.size("codes") - GRAM)).alias("i"))
+    """How frequent the tokens of each cell are, in thirds of a power of two: one byte a cell.
+
+    Lines of fewer than five words don't count: they have only equal partners, which are found without rare tokens.
+    """
+    runs = words.where(F.size("codes") >= GRAM).select("codes", F.explode(F.sequence(F.lit(0), F.size("codes") - GRAM)).alias("i"))
     at = [F.get("codes", F.col("i") + k) for k in range(GRAM)]
     code = F.xxhash64(F.xxhash64(F.xxhash64(at[0], at[1]), F.xxhash64(at[2], at[3])), at[4])
     counts = runs.groupBy(F.pmod(code, F.lit(CELLS)).cast("int").alias("cell")).count()
@@ -111,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Take out of ``docs(doc_id, text, ...)`` every line that is similar to an earlier one.
 
     Lines are similar if their sets of five-word runs have a Jaccard similarity of at least ``percent`` / 100.
-    Lines of fewer than five words always stay. Returns all rows and columns, with the shortened ``text`` and
+    A line of one to four words is a single run, so only equal ones repeat it. Lines without words stay. Returns all rows and columns, with the shortened ``text`` and
     a last column ``removed_lines``, which replaces one of that name. A text that loses all its lines is empty. Null texts, and rows with a
     null ``doc_id``, stay as they are. Rows that repeat a ``doc_id`` lose the same lines, by their places.
     """
