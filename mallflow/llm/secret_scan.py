@@ -8,7 +8,9 @@ its bytes to write it down. Names and prose compress away; random keys don't.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 SENSITIVE = r"(?i)passw|passphrase|secret|token|credential|api.?key|private.?key|access.?key|bearer|authorization"
-# A word beginning that is near: on the same line and at most so many characters before.
-_NEAR = re.compile(f"(?:{SENSITIVE[4:]})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])([A-Za-z0-9+/_=.-]{{12,}})", re.ASCII | re.IGNORECASE)
+_SENSITIVE = re.compile(SENSITIVE[4:], re.ASCII | re.IGNORECASE)
+# Each sensitive word holds one of these; looking for them first is faster.
+STEMS = ("passw", "passphrase", "secret", "token", "credential", "key", "bearer", "authorization")
+_STRING = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
 
 _HEX_BYTE = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdef", np.uint8))
-AROUND = 256  # characters of text on each side that the compressor knows
+AROUND = 256  # characters of text on each side that the compressor knows, and in which a sensitive word is near
 
 
 def name_dictionary(docs: DataFrame, most: int = 4000) -> bytes:
@@ -52,15 +56,33 @@ def known_spans(text: str, long_hex: bool = True) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], compressor: zstandard.ZstdCompressor, novelty: float) -> list[tuple[int, int, int]]:
-    """Strings near sensitive words that aren't known forms and cost ``novelty`` compressed bytes a character or more."""
-    found = []
-    for m in _NEAR.finditer(text):
-        start, end = m.span(1)
-        if all(end <= a or start >= b for a, _, b in known):
+    """Strings near sensitive words that aren't known forms and cost ``novelty`` compressed bytes a character or more.
+
+    Near is on either side, across line breaks. A string that directly follows a found one counts as near too, since
+    long keys are written in several lines.
+    """
+    lower = text.lower()
+    if not any(stem in lower for stem in STEMS):
+        return []
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    starts, reach = [a for a, _, _ in known], list(accumulate((b for _, _, b in known), max))
+    found, word, last = [], 0, None
+    for m in _STRING.finditer(text):
+        start, end = m.span()
+        while word < len(words) and words[word][1] + AROUND < start:
+            word += 1
+        near = word < len(words) and words[word][0] <= end + AROUND
+        follows = last is not None and not any(map(str.isalnum, text[last:start]))
+        last = None
+        before_end = bisect_left(starts, end)
+        if (near or follows) and (before_end == 0 or reach[before_end - 1] <= start):
             before, after = text[max(0, start - AROUND) : start].encode(), text[end : end + AROUND].encode()
-            extra = len(compressor.compress(before + after + m[1].encode())) - len(compressor.compress(before + after))
+            extra = len(compressor.compress(before + after + m[0].encode())) - len(compressor.compress(before + after))
             if extra >= novelty * (end - start):
                 found.append((start, 3, end))
+                last = end
     return found
 
 
@@ -94,8 +116,7 @@ def find_secrets(docs: DataFrame, novelty: float = 0.6) -> DataFrame:
             for text, long_hex in zip(batch.column(1), _rows_with_long_hex(batch.column(1))):
                 text = text.as_py() or ""
                 spans = known_spans(text, bool(long_hex))
-                if ":" in text or "=" in text or any(c in text for c in "0123456789"):
-                    spans = sorted(spans + novel_spans(text, spans, compressor, novelty))
+                spans = sorted(spans + novel_spans(text, spans, compressor, novelty))
                 rows.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in spans])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, findings)], ["doc_id", "findings"])
 
