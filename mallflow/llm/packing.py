@@ -7,6 +7,7 @@ histogram of lengths, whatever the number of documents, and Spark then deals the
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -140,9 +141,18 @@ def plan_fillings(counts: dict[int, int], capacity: int, steps: int = 1_000) ->
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(special))
+
+
+def _special_tokens(vocabulary: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that stand for themselves in a text, with their ids, from the tokenizer file beside the ranks."""
+    path = f"{os.path.splitext(vocabulary)[0]}.json"
+    if not os.path.exists(path):
+        return ()
+    with open(path, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
@@ -152,16 +162,16 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     """
     with open(vocabulary, "rb") as file:
         ranks = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, _special_tokens(vocabulary)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, seen = _encoding(shared.value), TaskContext.get().partitionId(), Counter()
+        encoding, task, seen = _encoding(*shared.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 rows = []
                 part = batch.slice(begin, 500)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                    ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                     start = 0
                     for piece in range(-(-len(ids) // capacity)):
                         stop = (len(ids) - 1) % capacity + 1 + piece * capacity
@@ -179,7 +189,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
     """Pack ``docs(doc_id, text, ...)`` into sequences of at most ``capacity`` tokens.
 
-    ``vocabulary`` is a file of byte-level tokens and their ranks; ``end_id`` ends each document. Returns a row
+    ``vocabulary`` is a file of byte-level tokens and their ranks. The tokenizer file of the same name with the
+    ending ``.json``, if there is one, gives the special tokens. ``end_id`` ends each document. Returns a row
     for each piece of a document: ``(doc_id, piece, start, length, ids_crc32, ids, sequence_id, offset)``, where
     ``start`` counts the document's ids before the piece and ``offset`` those of the sequence before it.
     ``ids_crc32`` is the checksum of the ids as little-endian unsigned 32-bit numbers. Without ``keep_ids``
