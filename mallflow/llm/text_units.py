@@ -27,7 +27,7 @@ def text_units(text: str) -> list[str]:
 class UnitCache(dict):
     """What ``encode`` makes of units, a list of them at a time. It starts afresh when it holds ``most`` of them."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], most: int = 200_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], most: int = 400_000):
         super().__init__()
         self.encode, self.most = encode, most
 
