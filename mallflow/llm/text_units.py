@@ -33,8 +33,8 @@ class UnitCache(dict):
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make sure that all units of these texts are there."""
-        units = {unit for text in texts for unit in text}
+        units = set().union(*texts)
         if len(self) + len(units) > self.most:
             self.clear()
-        new = [unit for unit in units if unit not in self]
+        new = list(units.difference(self))
         self.update(zip(new, self.encode(new)))

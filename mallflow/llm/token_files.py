@@ -139,7 +139,7 @@ def _ids_of_units(tokenizer: str) -> UnitCache:
     """The ids of units as bytes."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps all cores busy already
     encoder = Tokenizer.from_str(tokenizer)
-    return UnitCache(lambda units: (np.array(x.ids, "<u4").tobytes() for x in encoder.encode_batch(units, add_special_tokens=False)))
+    return UnitCache(lambda units: (struct.pack(f"<{len(x)}I", *x.ids) for x in encoder.encode_batch_fast(units, add_special_tokens=False)), most=1_000_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, file_ids: int = 1 << 26) -> DataFrame:
