@@ -7,8 +7,8 @@ function. Both run as JVM expressions inside whole-stage code generation, and
 both give exactly the same answers.
 
 Rule. Integers are read after trimming white space: an optional sign and ASCII
-digits, anything else unreadable. spend = income * spendingScore / 100 in
-integer arithmetic, truncated toward zero, exact up to products of 38 digits. Gender
+digits, however many, anything else unreadable. spend = income * spendingScore / 100 in
+integer arithmetic, truncated toward zero. Gender
 exactly 'Male' (case and spaces matter) takes the men's branch; anything else,
 null included, takes the women's branch. spend > 50 picks the accessories
 label without reading age; otherwise age < 30 picks the first label of the
@@ -49,6 +49,11 @@ DEFAULT_RULE = CategoryRule()
 
 # Integer text inside SQL: raw literal, so backslashes reach the regex engine.
 _INT_RE = r"'^\s*([+-]?[0-9]+)\s*$'"
+# Longer integers count as the smallest (or largest negative) one with a digit more. Two of these still multiply
+# within 38 digits, and the product is on the same side of every threshold.
+_RULE_DIGITS = 18
+# A spend of such an integer and any other but zero is beyond 64 bits, as its exact value is.
+_SPEND_DIGITS = 21
 # Products whose truncated hundredth fits a 64-bit spend lie strictly between
 # these bounds: (2^63) * 100 above, and -(2^63 + 1) * 100 below.
 _SPEND_ABOVE = "922337203685477580800"
@@ -59,18 +64,20 @@ def _sql_quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def integer_sql(arg: str) -> str:
-    """SQL for an integer of up to 38 digits; null when the text is none."""
-    return f"try_cast(regexp_extract({arg}, r{_INT_RE}, 1) AS DECIMAL(38,0))"
+def integer_sql(arg: str, digits: int = _RULE_DIGITS) -> str:
+    """SQL for the integer in a text, null when there is none; beyond so many digits, a stand-in with the same sign."""
+    text = f"regexp_extract({arg}, r{_INT_RE}, 1)"
+    longer = f"CAST(IF(startswith({text}, '-'), '-', '') || '1{'0' * digits}' AS DECIMAL(38,0))"
+    return f"IF(length(ltrim('+-0', {text})) > {digits}, {longer}, try_cast({text} AS DECIMAL(38,0)))"
 
 
-def _product_sql(income: str, score: str) -> str:
-    return f"try_multiply({integer_sql(income)}, {integer_sql(score)})"
+def _product_sql(income: str, score: str, digits: int = _RULE_DIGITS) -> str:
+    return f"try_multiply({integer_sql(income, digits)}, {integer_sql(score, digits)})"
 
 
 def spend_sql(income: str, score: str) -> str:
     """SQL for spend = income * score / 100, truncated toward zero, as BIGINT."""
-    p = _product_sql(income, score)
+    p = _product_sql(income, score, _SPEND_DIGITS)
     return f"(CASE WHEN {p} < {_SPEND_ABOVE} AND {p} > {_SPEND_BELOW} THEN {p} div 100 END)"
 
 
@@ -110,6 +117,11 @@ def product_category(
     return F.expr(category_sql(_ref(gender), _ref(age), _ref(income), _ref(score), rule))
 
 
+def whole_number(name: str) -> Column:
+    """The integer in a text column as the rule reads it, for comparisons with small numbers."""
+    return F.expr(integer_sql(_ref(name)))
+
+
 def estimated_spend(income: str = "income", score: str = "spendingScore") -> Column:
     """Annual spend in thousands: income * score / 100, truncated, BIGINT."""
     return F.expr(spend_sql(_ref(income), _ref(score)))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mallflow.functions.numbers import read_integer
+from mallflow.functions.rules import whole_number
 
 
-def age_band(age: Column | str = "age") -> Column:
+def age_band(age: str = "age") -> Column:
     """'18-29', '30-49', '50+', or 'unknown' (under 18 or unreadable)."""
-    a = read_integer(age)
+    a = whole_number(age)
     return (
         F.when(a.isNull() | (a < 18), "unknown")
         .when(a < 30, "18-29")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,15 @@ def classify(enriched: DataFrame, rule: CategoryRule = DEFAULT_RULE) -> DataFram
     return enriched.withColumn("productCategory", product_category(rule=rule))
 
 
+def category_sets(profiles: DataFrame, name: str, keys: Sequence[str] = ("customerId",)) -> DataFrame:
+    """The distinct categories of all profile rows with the same ``keys``, in byte order and null last, as column ``name``."""
+    agg = classify(profiles).groupBy(*keys).agg(
+        F.array_sort(F.collect_set("productCategory")).alias("_set"), F.max(F.col("productCategory").isNull()).alias("_has_null")
+    )
+    value = F.when(F.col("_has_null"), F.concat("_set", F.array(F.lit(None).cast("string")))).otherwise(F.col("_set"))
+    return agg.select(*keys, value.alias(name))
+
+
 def with_spend(profiles: DataFrame) -> DataFrame:
     """Adds spend = income * spendingScore / 100 (BIGINT, truncated; null when unreadable)."""
     return profiles.withColumn("spend", estimated_spend())

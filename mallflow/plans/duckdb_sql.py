@@ -337,3 +337,59 @@ m AS (SELECT *, timezone('UTC', date_trunc('day', timezone('UTC', sent_ts))) AS
 SELECT m.customerId, m.xCoordinate, m.yCoordinate, m.clientTimestamp, gender, age, income, spendingScore, {_CATEGORY} AS productCategory
 FROM m JOIN v ON m.customerId = v.customerId
   AND (v.valid_from IS NULL OR v.valid_from < m.midnight) AND (v.valid_to IS NULL OR v.valid_to >= m.midnight)"""
+
+PEAK_OCCUPANCY_DAILY_SQL = f"""WITH v AS ({VISIT_SESSIONS_SQL}),
+s AS (SELECT epoch_us(visit_start) AS a, epoch_us(visit_end) AS b FROM v),
+d AS (SELECT unnest(range(a // 86400000000, b // 86400000000 + 1)) AS day, a, b FROM s),
+p AS (SELECT day, greatest(a, day * 86400000000) AS a, least(b, (day + 1) * 86400000000 - 1) AS b FROM d),
+n AS (SELECT day, t, (SELECT count(*) FROM p WHERE p.day = i.day AND p.a <= i.t AND p.b >= i.t) AS present
+      FROM (SELECT DISTINCT day, a AS t FROM p) i)
+SELECT DATE '1970-01-01' + day::INT AS day, present AS peak, make_timestamptz(min(t)) AS peak_at
+FROM n WHERE present = (SELECT max(present) FROM n m WHERE m.day = n.day) GROUP BY day, present"""
+
+VISITOR_RETENTION_WEEKLY_SQL = f"""WITH {_POSITIONS}, {_FENCE},
+w AS (SELECT DISTINCT customerId, date_trunc('week', timezone('UTC', sent_ts))::DATE AS week FROM fence WHERE customerId IS NOT NULL),
+c AS (SELECT customerId, week, min(week) OVER (PARTITION BY customerId) AS cohort FROM w)
+SELECT cohort AS cohort_week, ((week - cohort) // 7)::INT AS weeks_later, count(*) AS visitors,
+  count(*) / (SELECT count(DISTINCT customerId) FROM c d WHERE d.cohort = c.cohort) AS share
+FROM c GROUP BY cohort, week"""
+
+RECOMMENDATION_CORRECTIONS_SQL = f"""WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM person_info),
+positions AS (SELECT topic, "partition", "offset", "timestamp" AS sent_ts, string_split(decode(value), ',')[1] AS customerId,
+  string_split(decode(value), ',')[2] AS xCoordinate, string_split(decode(value), ',')[3] AS yCoordinate FROM m),
+{_FENCE},
+c AS (SELECT DISTINCT ON (change_id) change_id, customerId, op, changed_at, {_CATEGORY} AS cat FROM profile_changes),
+q AS (SELECT customerId, {_CATEGORY} AS cat FROM customer_info),
+base AS (SELECT customerId, list_concat(list_sort(list_distinct(list(cat))), CASE WHEN bool_or(cat IS NULL) THEN [NULL] ELSE [] END) AS cats
+         FROM q GROUP BY customerId),
+i AS (SELECT *, 'correct' AS which, sent_ts AS at FROM fence
+      UNION ALL SELECT *, 'published', timezone('UTC', date_trunc('day', timezone('UTC', sent_ts))) FROM fence),
+l AS (SELECT i.*, c.op, c.cat, c.change_id FROM i LEFT JOIN c ON c.customerId = i.customerId AND c.changed_at < i.at
+      QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset", which ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+r AS (SELECT l.*, CASE WHEN change_id IS NULL THEN coalesce(base.cats, []) WHEN op = 'delete' THEN [] ELSE [cat] END AS cats
+      FROM l LEFT JOIN base ON base.customerId = l.customerId)
+SELECT a.topic, a."partition", a."offset", a.sent_ts, a.customerId, a.cats AS published, b.cats AS correct
+FROM r a JOIN r b ON a.topic = b.topic AND a."partition" = b."partition" AND a."offset" = b."offset"
+WHERE a.which = 'published' AND b.which = 'correct' AND a.cats IS DISTINCT FROM b.cats"""
+
+ERASE_DELETED_CUSTOMERS_SQL = f"""WITH last AS ({LATEST_CHANGE_PER_CUSTOMER_SQL})
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_info
+WHERE coalesce(string_split(decode(value), ',')[1] NOT IN (SELECT customerId FROM last WHERE op = 'delete'), TRUE)"""
+
+COMPANION_GROUPS_SQL = f"""WITH RECURSIVE m AS (SELECT DISTINCT key, value FROM person_info),
+positions AS (SELECT string_split(decode(value), ',')[1] AS customerId, string_split(decode(value), ',')[2] AS xCoordinate,
+  string_split(decode(value), ',')[3] AS yCoordinate, decode(key) AS clientTimestamp FROM m),
+{_FENCE},
+s AS (SELECT DISTINCT customerId AS id, date_trunc('minute', {_client_ts('clientTimestamp')}) AS minute, {_dec('xCoordinate')} AS x, {_dec('yCoordinate')} AS y
+      FROM fence WHERE customerId IS NOT NULL AND {_client_ts('clientTimestamp')} IS NOT NULL),
+links AS (SELECT a.id AS a, b.id AS b FROM s a JOIN s b USING (minute, x, y) WHERE a.id <> b.id GROUP BY ALL HAVING count(DISTINCT minute) >= 3),
+reach AS (SELECT a, a AS b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+groups AS (SELECT a AS customerId, min(b) AS group_id FROM reach GROUP BY a)
+SELECT customerId, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
+
+ENTRY_RECOMMENDATIONS_SQL = f"""WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM person_info),
+positions AS (SELECT topic, "partition" AS part, "offset" AS off, "timestamp" AS sent_ts, string_split(decode(value), ',')[1] AS customerId,
+  string_split(decode(value), ',')[2] AS xCoordinate, string_split(decode(value), ',')[3] AS yCoordinate, decode(key) AS clientTimestamp FROM m),
+p AS (SELECT *, {_D2} < 10000 AS inside FROM positions WHERE customerId IS NOT NULL AND {_D2} IS NOT NULL),
+fence AS (SELECT * FROM p QUALIFY inside AND NOT coalesce(lag(inside) OVER (PARTITION BY customerId ORDER BY sent_ts, topic, part, off), FALSE)),
+{_RECS} SELECT {RECOMMENDATION_COLS} FROM recs"""

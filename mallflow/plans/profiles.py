@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mallflow.operators.bands import age_band, gender_group
 from mallflow.operators.changes import apply_changes, changes_before, latest_changes, profile_versions
-from mallflow.operators.profiles import classify, with_spend
+from mallflow.operators.profiles import category_sets, with_spend
 from mallflow.operators.quality import validate_profile_rows
 from mallflow.schemas import CHANGE_COLUMNS, PROFILE_COLUMNS
 from mallflow.session import work_dir
@@ -39,23 +39,12 @@ def latest_change_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return latest_changes(tables.changes(spark, folder)).select(*CHANGE_COLUMNS)
 
 
-def _category_sets(profiles: DataFrame, name: str) -> DataFrame:
-    cats = classify(profiles).select("customerId", "productCategory")
-    # A set per id (at most seven values), with null kept as a member.
-    agg = cats.groupBy("customerId").agg(
-        F.array_sort(F.collect_set("productCategory")).alias("_set"),
-        F.max(F.col("productCategory").isNull()).alias("_has_null"),
-    )
-    value = F.when(F.col("_has_null"), F.concat(F.col("_set"), F.array(F.lit(None).cast("string")))).otherwise(F.col("_set"))
-    return agg.select("customerId", value.alias(name))
-
-
 def category_changes_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose set of product categories differs after the change feed."""
     before_profiles = tables.profiles(spark, folder)
     after_profiles = apply_changes(before_profiles, tables.changes(spark, folder))
-    before = _category_sets(before_profiles, "before").withColumnRenamed("customerId", "_id_before")
-    after = _category_sets(after_profiles, "after").withColumnRenamed("customerId", "_id_after")
+    before = category_sets(before_profiles, "before").withColumnRenamed("customerId", "_id_before")
+    after = category_sets(after_profiles, "after").withColumnRenamed("customerId", "_id_after")
     empty = F.array().cast("array<string>")
     joined = before.join(after, F.col("_id_before").eqNullSafe(F.col("_id_after")), "full_outer").select(
         F.coalesce(F.col("_id_before"), F.col("_id_after")).alias("customerId"),

@@ -22,7 +22,7 @@ from mallflow.functions.time import utc_date, utc_midnight
 from mallflow.operators.changes import profile_versions
 from mallflow.operators.positions import fence_events, filter_geofence, parse_positions, project_envelope
 from mallflow.operators.profiles import MAX_BROADCAST_ROWS, broadcast_if_small, classify, join_profiles, profile_ids, size_checked_join, with_spend
-from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, PROFILE_VALUES, RECOMMENDATION_COLUMNS
+from mallflow.schemas import ENRICHED_COLUMNS, POSITION_COLUMNS, PROFILE_COLUMNS, PROFILE_VALUES, RECOMMENDATION_COLUMNS
 from mallflow.session import work_dir
 from mallflow.sources import tables
 from mallflow.sources.tables import write_parquet
@@ -35,8 +35,18 @@ def recommend(
     messages: DataFrame, profiles: DataFrame, keep: Sequence[str] = (), max_broadcast_rows: int | None = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Recommendation rows (nine text columns, then ``keep``) of position messages."""
-    enriched = join_profiles(fence_events(messages, keep), profiles, max_broadcast_rows)
-    return classify(enriched).select(*RECOMMENDATION_COLUMNS, *keep)
+    return recommend_at(fence_events(messages, keep), profiles, keep, max_broadcast_rows)
+
+
+def recommend_at(
+    positions: DataFrame, profiles: DataFrame, keep: Sequence[str] = (), max_broadcast_rows: int | None = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Recommendation rows for every one of these positions whose customer has a profile.
+
+    The category depends on the profile alone, so the rule runs once for each profile, before the join.
+    """
+    categories = classify(profiles.select(*PROFILE_COLUMNS))
+    return size_checked_join(positions, categories, "inner", max_broadcast_rows).select(*RECOMMENDATION_COLUMNS, *keep)
 
 
 def to_messages(recommendations: DataFrame) -> DataFrame:
@@ -62,12 +72,10 @@ def recommend_as_of_midnight(messages: DataFrame, versions: DataFrame) -> DataFr
     equi-join on customerId with the validity test as a residual condition.
     """
     fence = fence_events(messages, keep=("timestamp",)).withColumn("_at", utc_midnight("timestamp"))
-    v = broadcast_if_small(versions.select("customerId", *PROFILE_VALUES, "valid_from", "valid_to"))
+    v = broadcast_if_small(classify(versions).select("customerId", *PROFILE_VALUES, "productCategory", "valid_from", "valid_to"))
     in_force = (v["valid_from"].isNull() | (v["valid_from"] < fence["_at"])) & (v["valid_to"].isNull() | (v["valid_to"] >= fence["_at"]))
-    joined = fence.join(v, (fence["customerId"] == v["customerId"]) & in_force, "inner").select(
-        fence["customerId"], "xCoordinate", "yCoordinate", "clientTimestamp", *PROFILE_VALUES
-    )
-    return classify(joined).select(*RECOMMENDATION_COLUMNS)
+    joined = fence.join(v, (fence["customerId"] == v["customerId"]) & in_force, "inner")
+    return joined.select(fence["customerId"], *RECOMMENDATION_COLUMNS[1:])
 
 
 # ---------------------------------------------------------------- queries ---

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mallflow.functions.time import parse_client_time, seconds_between, utc_date, utc_hour, utc_minute
+from mallflow.functions.time import MICROS_PER_DAY, parse_client_time, seconds_between, utc_date, utc_hour, utc_minute
 from mallflow.operators.bands import age_band
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.positions import MALL, coordinates, fence_events, inside, parse_positions, readable_finite, squared_distance, with_distance
@@ -356,3 +356,21 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Offsets missing from each partition of the position topic."""
     return offset_gaps(tables.messages(spark, folder))
+
+
+def visitor_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the people first seen in one week come back in each later week.
+
+    Weeks start on Monday 00:00 UTC. A person's weeks are one small set, so first week and later ones need one shuffle.
+    """
+    fence = fence_events(tables.messages(spark, folder), keep=("timestamp",)).where(F.col("customerId").isNotNull())
+    # 1970-01-05 was the first Monday.
+    week = F.floor((F.unix_micros("timestamp") / MICROS_PER_DAY - 4) / 7).cast("int")
+    people = fence.groupBy("customerId").agg(F.collect_set(week).alias("weeks"))
+    first = F.array_min("weeks")
+    seen = people.select(first.alias("cohort"), F.explode(F.transform("weeks", lambda w: w - F.array_min("weeks"))).alias("weeks_later"))
+    counts = seen.groupBy("cohort", "weeks_later").agg(F.count("*").alias("visitors"))
+    sizes = counts.where("weeks_later = 0").select("cohort", F.col("visitors").alias("size"))
+    return counts.join(F.broadcast(sizes), "cohort").select(
+        F.date_from_unix_date(F.col("cohort") * 7 + 4).alias("cohort_week"), "weeks_later", "visitors", (F.col("visitors") / F.col("size")).alias("share")
+    )

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallflow.functions.time import parse_client_time, seconds_between, utc_date
-from mallflow.operators.positions import fence_events
+from mallflow.functions.time import parse_client_time, seconds_between, utc_date, utc_minute
+from mallflow.operators.companions import linked_people
+from mallflow.operators.components import connected_components
+from mallflow.operators.occupancy import daily_peaks
+from mallflow.operators.positions import coordinates, fence_events
 from mallflow.operators.sessions import visits
 from mallflow.sources import tables
 
@@ -29,3 +32,21 @@ def dwell_time_daily(spark: SparkSession, folder: str) -> DataFrame:
     return v.groupBy("customerId", utc_date("visit_start").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"), F.sum(seconds_between("visit_end", "visit_start")).alias("dwell_seconds")
     )
+
+
+def peak_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest number of people in the mall at the same time, per UTC day, and when it was first reached."""
+    return daily_peaks(visit_sessions(spark, folder))
+
+
+def companion_groups(spark: SparkSession, folder: str, min_minutes: int = 3) -> DataFrame:
+    """Groups of people who were at the same spot in the same minute, on at least ``min_minutes`` minutes.
+
+    Each person in a group of two or more, with the group's smallest id and its size.
+    """
+    events = visit_events(tables.messages(spark, folder))
+    x, y = coordinates(events)
+    spots = events.select("customerId", utc_minute("client_ts").alias("minute"), x.alias("x"), y.alias("y"))
+    members = connected_components(linked_people(spots, min_minutes))
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "component").select(F.col("node").alias("customerId"), F.col("component").alias("group_id"), "group_size")

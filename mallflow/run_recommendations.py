@@ -1,4 +1,4 @@
-"""The recommendation job as a program for ``spark-submit``.
+"""The recommendation job as a program, which ``run_recommendations.py`` beside this package starts.
 
 It reads positions from a topic and publishes recommendations to another until it is stopped. A topic is
 ``kafka://<servers>/<name>`` or a folder of Parquet files. Started again with the same checkpoint, it goes on where it ended.
@@ -49,7 +49,3 @@ def main(arguments: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     sink = topic(args.sink, options, KEYED_MESSAGE_SCHEMA)
     run_to_end(start_recommendations(spark, topic(args.source, options), read_profiles(spark, args.profiles), sink, args.checkpoint, trigger))
-
-
-if __name__ == "__main__":
-    main()

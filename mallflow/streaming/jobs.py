@@ -12,24 +12,25 @@ input is split into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mallflow.functions.messages import utf8
 from mallflow.functions.time import parse_client_time, utc_date, utc_hour, utc_midnight
-from mallflow.operators.changes import apply_changes, latest_changes, profile_versions, versions_in_force
+from mallflow.operators.changes import apply_changes, latest_changes, profile_versions
 from mallflow.operators.latest import pick_per_key
-from mallflow.operators.positions import fence_events
-from mallflow.operators.profiles import MAX_BROADCAST_ROWS, classify, profile_ids, size_checked_join
+from mallflow.operators.positions import coordinates, fence_events, inside, parse_positions
+from mallflow.operators.profiles import MAX_BROADCAST_ROWS, profile_ids, size_checked_join
 from mallflow.operators.quality import validate_messages
-from mallflow.plans.recommendations import ENVELOPE, recommend, to_messages
-from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_COLUMNS, RECOMMENDATION_COLUMNS
+from mallflow.plans.recommendations import ENVELOPE, recommend, recommend_as_of_midnight, recommend_at, to_messages
+from mallflow.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA, POSITION_COLUMNS, RECOMMENDATION_COLUMNS
 from mallflow.sources.messages import FolderTopic, Topic
 from mallflow.streaming.tables import BatchLog, new_run
 
@@ -90,89 +91,103 @@ def start_recommendations(
     return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)
 
 
-class ProfileSnapshots:
-    """Profile tables as of UTC midnights, loaded on first use and then cached.
+class ProfileHistory:
+    """Every profile version with the time for which it was in force, read again for each new day.
 
-    ``load(midnight_iso)`` returns the profile table as it stood at that
-    instant. A stream asks for the midnight at or before each message's send
-    time, so a new day's messages trigger the daily reload. After each batch
-    only the ``keep`` latest snapshots stay cached; older ones are unpersisted.
+    ``read`` returns the profile table and its change feed as they are now. It is called when a midnight is asked for
+    that is later than all before, so changes that arrived meanwhile count from then on.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], keep: int = 2):
-        self.load = load
-        self.keep = keep
-        self.cache: dict[str, DataFrame] = {}
+    def __init__(self, read: Callable[[], tuple[DataFrame, DataFrame]]):
+        self.read = read
+        self.midnight: datetime | None = None
+        self.versions: DataFrame | None = None
 
-    def get(self, midnight: str) -> DataFrame:
-        if midnight not in self.cache:
-            self.cache[midnight] = self.load(midnight).select(*PROFILE_COLUMNS).persist()
-        return self.cache[midnight]
-
-    def release_old(self) -> None:
-        for old in sorted(self.cache)[: -self.keep]:
-            self.cache.pop(old).unpersist()
-
-
-def snapshots_from_history(read: Callable[[], tuple[DataFrame, DataFrame]], keep: int = 2) -> ProfileSnapshots:
-    """Daily snapshots taken from the profile history, which is read again for each new day.
-
-    ``read`` returns the profile table and its change feed as they are now. It is called when a midnight is
-    asked for that is later than all before, so changes that arrived meanwhile count from then on. Earlier
-    midnights are taken from the history at hand.
-    """
-    latest: dict = {"midnight": "", "history": None}
-
-    def load(midnight: str) -> DataFrame:
-        if midnight > latest["midnight"]:
-            if latest["history"] is not None:
-                latest["history"].unpersist()
-            latest.update(midnight=midnight, history=profile_versions(*read()).persist())
-        return versions_in_force(latest["history"].withColumn("_at", F.lit(midnight).cast("timestamp")), "_at")
-
-    return ProfileSnapshots(load, keep)
+    def through(self, midnight: datetime) -> DataFrame:
+        """The versions, with all changes before ``midnight`` that are known by now."""
+        if self.midnight is None or midnight > self.midnight:
+            if self.versions is not None:
+                self.versions.unpersist()
+            self.midnight, self.versions = midnight, profile_versions(*self.read()).persist()
+        return self.versions
 
 
 def start_refresh_recommendations(
     spark: SparkSession,
     source: Topic,
-    snapshots: ProfileSnapshots,
+    history: ProfileHistory,
     out: BatchLog,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Recommendations where each message joins the profiles of its send day's midnight.
 
-    Messages already published are never revised: a batch only ever writes
-    its own rows. A batch's distinct midnights are few (one per day it spans),
-    so only that short list reaches the driver; the snapshots of those days
-    are tagged with their midnight and joined in one equi-join on
-    (customerId, midnight).
+    Messages already published are never revised: a batch only ever writes its own rows. However many days a batch spans,
+    it is joined once, to the versions that were in force at each message's midnight.
     """
 
     run = new_run()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fence = fence_events(batch, keep=("timestamp",)).withColumn("_midnight", utc_midnight("timestamp")).drop("timestamp").persist()
-        instants = fence.select(F.date_format(F.col("_midnight"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("d")).distinct().collect()
-        days = sorted((r["d"] for r in instants), reverse=True)  # the latest first: one reload serves the batch
-        if days:
-            tagged = [snapshots.get(d).withColumn("_midnight", F.lit(d).cast("timestamp")) for d in days]
-            profiles = tagged[0]
-            for t in tagged[1:]:
-                profiles = profiles.unionByName(t)
-            enriched = fence.join(profiles, ["customerId", "_midnight"], "inner").drop("_midnight")
-            result = to_messages(classify(enriched).select(*RECOMMENDATION_COLUMNS))
-        else:
+        midnight = batch.agg(F.max(utc_midnight("timestamp"))).first()[0]
+        if midnight is None:
             result = batch.sparkSession.createDataFrame([], "key string, value string")
+        else:
+            result = to_messages(recommend_as_of_midnight(batch, history.through(midnight)))
         out.write(result, batch_id, run)
-        fence.unpersist()
-        snapshots.release_old()
 
     stream = source.read_stream(spark)
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+ENTRY_ORDER = ["sent", "topic", "partition", "offset"]
+ENTRY_STATE = "sent long, topic string, partition int, offset long, inside boolean"
+
+
+def _entries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Positions of one person at which they walk in; the state is their last position."""
+    rows = pd.concat(frames, ignore_index=True).drop_duplicates(ENTRY_ORDER).sort_values(ENTRY_ORDER)
+    was_inside = False
+    if state.exists:
+        *last, was_inside = state.get
+        rows = rows[rows["sent"] >= last[0]]
+        # What isn't later than the last position is a copy, or came too late to matter.
+        same = rows[rows["sent"] == last[0]]
+        old = [place <= tuple(last) for place in same[ENTRY_ORDER].itertuples(index=False, name=None)]
+        rows = rows.drop(same.index[old])
+    if len(rows):
+        sent, topic, partition, offset = rows[ENTRY_ORDER].iloc[-1]
+        state.update((int(sent), topic, int(partition), int(offset), bool(rows["inside"].iloc[-1])))
+        yield rows.loc[rows["inside"] & ~rows["inside"].shift(fill_value=was_inside), POSITION_COLUMNS]
+
+
+def start_entry_recommendations(
+    spark: SparkSession,
+    source: Topic,
+    profiles: DataFrame,
+    sink: Topic,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> StreamingQuery:
+    """Recommendations at the moment a customer walks into the mall, instead of at every position inside it.
+
+    A position is an entry if it is inside and the person's position before it was not, or there is none. Positions
+    without an id or with unreadable coordinates don't count. Each person's last position is kept in the checkpointed
+    state store, so neither restarts nor copies of a record give a second entry. Messages are expected in the order of
+    their send times, with ties in one batch; one that comes after a later position of the same person is passed over. A person's
+    positions of one batch are sorted in memory, so limit what a busy topic reads at once (``maxOffsetsPerTrigger``).
+    """
+    positions = parse_positions(source.read_stream(spark), ("timestamp", "topic", "partition", "offset"))
+    x, y = coordinates(positions)
+    paths = positions.where(F.col("customerId").isNotNull() & x.isNotNull() & y.isNotNull())
+    paths = paths.select(*POSITION_COLUMNS, F.unix_micros("timestamp").alias("sent"), *ENTRY_ORDER[1:], inside(x, y).alias("inside"))
+    schema = ", ".join(f"{c} string" for c in POSITION_COLUMNS)
+    entries = paths.groupBy("customerId").applyInPandasWithState(_entries, schema, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
+    out = to_messages(recommend_at(entries, profiles, max_broadcast_rows=max_broadcast_rows))
+    return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)
+
+
 # -------------------------------------------------------------- aggregates ---
 
 CATEGORY_COUNT_SCHEMA = T.StructType([T.StructField("productCategory", T.StringType()), T.StructField("recommendations", T.LongType())])
@@ -226,15 +241,6 @@ def start_hourly_footfall(
     return _start(writer, checkpoint, trigger)
 
 
-def compact_hourly_footfall(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
-    """Fold the footfall log up to ``through_batch`` into its newest count per (hour, person)."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return pick_per_key(rows, ["hour", "customerId"], ["batch"], ["has_profile", "events"], largest=True)
-
-    log.compact(spark, FOOTFALL_PAIR_SCHEMA, through_batch, newest, new_run())
-
-
 def read_hourly_footfall(spark: SparkSession, log: BatchLog) -> DataFrame:
     """events, persons and customers per UTC hour: each (hour, person)'s newest running count."""
     updates = log.read_all(spark, FOOTFALL_PAIR_SCHEMA)
@@ -282,15 +288,6 @@ def start_latest_position(spark: SparkSession, source: Topic, log: BatchLog, che
     return _start(source.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def compact_latest_positions(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
-    """Fold the position log up to ``through_batch`` into one latest row per person."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return pick_per_key(rows, ["customerId"], _POSITION_ORDER, _POSITION_PAYLOAD, largest=True)
-
-    log.compact(spark, POSITION_STATE_SCHEMA, through_batch, latest, new_run())
-
-
 def read_latest_positions(spark: SparkSession, log: BatchLog) -> DataFrame:
     """customerId, sent_ts and the position text of each person's latest in-fence message."""
     rows = log.read(spark, POSITION_STATE_SCHEMA)
@@ -349,11 +346,6 @@ def start_upsert_profiles(spark: SparkSession, changes: FolderTopic, log: BatchL
     return _start(changes.read_stream(spark).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def compact_profile_changes(spark: SparkSession, log: BatchLog, through_batch: int) -> None:
-    """Fold the change log up to ``through_batch`` into each id's winning change."""
-    log.compact(spark, CHANGE_SCHEMA, through_batch, latest_changes, new_run())
-
-
 def read_profiles(spark: SparkSession, initial: DataFrame, log: BatchLog) -> DataFrame:
     """Current profile rows: ``initial`` with every logged change applied."""
     return apply_changes(initial, log.read(spark, CHANGE_SCHEMA))

@@ -18,18 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+DONE_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+
+
 def new_run() -> str:
     """Id of one start of a streaming query; sorts after earlier ids of the same job."""
     return f"{uuid.uuid1().time:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_run(df: DataFrame, root: str, part: str, number: int, run: str) -> None:
-    """Write the rows of one run, then list the run as complete."""
-    df.write.mode("errorifexists").parquet(f"{root}/{part}={number}/run={run}")
-    done = df.sparkSession.createDataFrame([(number, run)], f"{part} long, run string").coalesce(1)
-    done.write.mode("append").parquet(f"{root}_done")
-
-
 def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path``, or None if nothing has been written there; other errors are raised."""
     try:
@@ -40,10 +36,6 @@ def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
-def _complete_runs(spark: SparkSession, root: str, part: str) -> DataFrame | None:
-    return _read_if_there(spark, f"{root}_done", T.StructType([T.StructField(part, T.LongType()), T.StructField("run", T.StringType())]))
-
-
 class BatchLog:
     """Rows written per micro-batch under ``<root>/batch=<id>/run=<run>``."""
 
@@ -51,50 +43,19 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int, run: str) -> None:
-        _write_run(df, self.root, "batch", batch_id, run)
+        """Write the rows of one run, then list the run as complete."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/run={run}")
+        done = df.sparkSession.createDataFrame([(batch_id, run)], DONE_SCHEMA).coalesce(1)
+        done.write.mode("append").parquet(f"{self.root}_done")
 
-    @property
-    def base_root(self) -> str:
-        return f"{self.root}_compacted"
-
-    def _first_runs(self, spark: SparkSession, root: str, schema: T.StructType, part: str) -> DataFrame | None:
-        fields = [f for f in schema.fields if f.name not in (part, "run")]
-        done = _complete_runs(spark, root, part)
-        rows = _read_if_there(spark, root, T.StructType(fields + [T.StructField(part, T.LongType()), T.StructField("run", T.StringType())]))
+    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
+        """Every kept row with its ``batch`` column, or None before the first write."""
+        fields = [f for f in schema.fields if f.name not in ("batch", "run")]
+        done = _read_if_there(spark, f"{self.root}_done", DONE_SCHEMA)
+        rows = _read_if_there(spark, self.root, T.StructType(fields + DONE_SCHEMA.fields))
         if done is None or rows is None:
             return None
-        return rows.join(done.groupBy(part).agg(F.min("run").alias("run")), [part, "run"], "left_semi").drop("run")
-
-    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
-        """Every kept row with its ``batch`` column, or None before the first write.
-
-        After a compaction the rows are the newest base (as batch ``through``)
-        and the batches after it.
-        """
-        rows = self._first_runs(spark, self.root, schema, "batch")
-        base = self._first_runs(spark, self.base_root, schema, "through")
-        if base is None:
-            return rows
-        # The list of complete runs also knows of bases without rows.
-        through = _complete_runs(spark, self.base_root, "through").agg(F.max("through")).first()[0]
-        base = base.where(F.col("through") == F.lit(through)).withColumnRenamed("through", "batch")
-        if rows is None:
-            return base
-        return base.unionByName(rows.where(F.col("batch") > F.lit(through)))
-
-    def compact(self, spark: SparkSession, schema: T.StructType, through_batch: int, reduce, run: str) -> None:
-        """Fold every row up to ``through_batch`` into a new base with ``reduce``.
-
-        ``reduce`` maps the kept rows (with ``batch``) to the rows that stand
-        for them, in ``schema``'s columns; it must give the same reads as the
-        rows it replaces (e.g. the newest row per key). Nothing is deleted:
-        older batches stay, and readers skip them.
-        """
-        rows = self.read_all(spark, schema)
-        if rows is None:
-            return
-        merged = reduce(rows.where(F.col("batch") <= F.lit(through_batch)))
-        _write_run(merged.select(*schema.fieldNames()), self.base_root, "through", through_batch, run)
+        return rows.join(done.groupBy("batch").agg(F.min("run").alias("run")), ["batch", "run"], "left_semi").drop("run")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         rows = self.read_all(spark, schema)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from mallflow.plans import profiles, quality, recommendations, duckdb_sql as S, reports, tracker, visits
+from mallflow.plans import corrections, profiles, quality, recommendations, duckdb_sql as S, reports, tracker, visits
 from tests.conftest import normalize, rows_of
 
 CASES = [
@@ -68,6 +68,11 @@ MORE = [
     (profiles.profile_history_versions, S.PROFILE_HISTORY_VERSIONS_SQL),
     (profiles.category_changes_after_updates, S.CATEGORY_CHANGES_AFTER_UPDATES_SQL),
     (recommendations.batch_refresh_recommendations, S.BATCH_REFRESH_RECOMMENDATIONS_SQL),
+    (visits.peak_occupancy_daily, S.PEAK_OCCUPANCY_DAILY_SQL),
+    (visits.companion_groups, S.COMPANION_GROUPS_SQL),
+    (reports.visitor_retention_weekly, S.VISITOR_RETENTION_WEEKLY_SQL),
+    (corrections.recommendation_corrections, S.RECOMMENDATION_CORRECTIONS_SQL),
+    (corrections.erase_deleted_customers, S.ERASE_DELETED_CUSTOMERS_SQL),
 ]
 
 

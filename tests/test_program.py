@@ -1,10 +1,16 @@
 """The submitted program, and result tables in folders that the caller names."""
 
+import os
+import subprocess
+import sys
+
+from pyspark.sql import functions as F
+
 from mallflow.plans.quality import split_messages
-from mallflow.plans.recommendations import batch_recommendations, encode_json_messages, recommendations_partitioned_export
+from mallflow.plans.recommendations import batch_recommendations, encode_json_messages, recommend, recommendations_partitioned_export, to_messages
 from mallflow.plans.reports import offset_gaps
 from mallflow.run_recommendations import main, topic
-from mallflow.schemas import KEYED_MESSAGE_SCHEMA
+from mallflow.schemas import KEYED_MESSAGE_SCHEMA, PROFILE_SCHEMA
 from mallflow.sources import tables
 from mallflow.sources.messages import KafkaTopic
 from tests.conftest import rows_of
@@ -16,6 +22,25 @@ def test_program_publishes_to_the_named_folder(spark, sf0001, scratch):
     assert rows_of(spark.read.schema(KEYED_MESSAGE_SCHEMA).parquet(f"{scratch}/out")) == rows_of(encode_json_messages(spark, sf0001))
 
 
+def test_program_starts_as_its_own_process(spark, sf0001, scratch):
+    """Started from another folder, with a CSV export whose lines end in LF."""
+    tables.messages(spark, sf0001).write.parquet(f"{scratch}/positions")
+    profiles = tables.profiles(spark, sf0001).dropna().where(~F.concat_ws("", "*").rlike('[,"\r\n]') & ~F.concat_ws("", "*").startswith("\ufeff"))
+    rows = [",".join(r) for r in profiles.collect() if all(r)]
+    with open(f"{scratch}/customers.csv", "w", encoding="utf-8", newline="\n") as f:
+        f.write("\n".join(["Customer,Sex,Age,Income,Score", *rows]) + "\n")
+    program = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "run_recommendations.py")
+    submit = [sys.executable, "-m", "pyspark.find_spark_home"]
+    home = subprocess.run(submit, capture_output=True, text=True, check=True).stdout.strip()
+    command = [f"{home}/bin/spark-submit", "--master", "local[2]", "--conf", "spark.ui.enabled=false", program]
+    options = [f"{scratch}/positions", f"{scratch}/out", "--profiles", f"{scratch}/customers.csv", "--checkpoint", f"{scratch}/ck", "--once"]
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYSPARK_PYTHON": sys.executable, "PYSPARK_DRIVER_PYTHON": sys.executable}
+    subprocess.run(command + options, cwd=scratch, env=clean, check=True, timeout=300)
+    given = spark.createDataFrame([r.split(",") for r in rows], PROFILE_SCHEMA)
+    want = to_messages(recommend(tables.messages(spark, sf0001), given))
+    assert rows_of(spark.read.schema(KEYED_MESSAGE_SCHEMA).parquet(f"{scratch}/out")) == rows_of(want)
+
+
 def test_kafka_addresses():
     assert topic("kafka://a:9092,b:9092/positions", {"kafka.x": "1"}) == KafkaTopic("a:9092,b:9092", "positions", {"kafka.x": "1"})
 

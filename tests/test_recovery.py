@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mallflow.functions.numbers import DIGITS_ONLY
 from mallflow.functions.rules import product_category
 from mallflow.functions.time import parse_client_time
+from mallflow.operators.changes import versions_in_force
 from mallflow.operators.kmeans import kmeans
 from mallflow.plans import reports
 from mallflow.plans.recommendations import backfill, read_backfilled
@@ -29,14 +30,6 @@ def messages(spark, *rows):
     return spark.createDataFrame(full, MESSAGE_SCHEMA)
 
 
-def test_compacting_batches_without_rows_keeps_later_rows(spark, scratch):
-    log, rows = BatchLog(f"{scratch}/log"), spark.createDataFrame([(1,), (2,)], "n long")
-    log.write(rows.where("false"), 0, "a")
-    log.compact(spark, rows.schema, 0, lambda x: x, "b")
-    log.write(rows, 1, "a")
-    assert sorted(r.n for r in log.read(spark, rows.schema).collect()) == [1, 2]
-
-
 def test_a_run_that_broke_off_does_not_count(spark, scratch):
     log, rows = BatchLog(f"{scratch}/log"), spark.createDataFrame([(1,), (2,)], "n long")
     rows.limit(1).write.parquet(f"{scratch}/log/batch=0/run=a")  # rows, but no note that they are all
@@ -64,8 +57,8 @@ def test_changes_that_arrive_between_days_are_applied(spark, scratch):
     change = lambda n, age, at: spark.createDataFrame([(n, "1", "update", "Male", age, "40", "10", instant(at))], CHANGE_SCHEMA)
     change(1, "30", "2026-03-01T12:00:00").coalesce(1).write.parquet(f"{scratch}/feed")
     change(2, "40", "2026-03-02T12:00:00").coalesce(1).write.parquet(f"{scratch}/later")
-    snapshots = jobs.snapshots_from_history(lambda: (profiles, spark.read.schema(CHANGE_SCHEMA).parquet(f"{scratch}/feed")))
-    age = lambda midnight: snapshots.get(midnight).first().age
+    history = jobs.ProfileHistory(lambda: (profiles, spark.read.schema(CHANGE_SCHEMA).parquet(f"{scratch}/feed")))
+    age = lambda midnight: versions_in_force(history.through(instant(midnight[:-1])).withColumn("at", F.lit(midnight).cast("timestamp")), "at").first().age
     assert age("2026-03-02T00:00:00Z") == "30"
     part = next(f for f in os.listdir(f"{scratch}/later") if f.endswith(".parquet"))
     shutil.copy(f"{scratch}/later/{part}", f"{scratch}/feed/{part}")

@@ -14,7 +14,7 @@ CASES = [
     ("Male", "30", "51", "99", "Men's Festive wear"),  # 50.49 truncates to 50
     ("Female", "29", "51", "99", "Women's Western wear"),
     ("Female", "30", "51", "99", "Women's Ethnic wear"),
-    ("Female", "31", "72", "71", "Women Handbags and Jewellery"),
+    ("Female", "44", "83", "64", "Women Handbags and Jewellery"),
     ("male", "20", "10", "10", "Women's Western wear"),  # only exactly 'Male' is the men's branch
     (None, "40", "10", "10", "Women's Ethnic wear"),
     ("Male ", "40", "10", "10", "Women's Ethnic wear"),
@@ -29,6 +29,10 @@ CASES = [
     ("Female", "-1", "10", "10", "Women's Western wear"),
     ("Female", "", "10", "10", None),
     ("Male", "+29", "-51", "100", "Men's Sports and Active wear"),  # negative spend is not above 50
+    ("Male", "29", "9" * 60, "8" * 60, "Men's Watches and Fashion Accessories"),  # integers of any length
+    ("Male", "9" * 60, "-" + "9" * 60, "8" * 60, "Men's Festive wear"),
+    ("Male", "-" + "9" * 60, "9" * 60, "0", "Men's Sports and Active wear"),
+    ("Male", "29", "0" * 60 + "51", "+100", "Men's Watches and Fashion Accessories"),
 ]
 
 SCHEMA = "gender string, age string, income string, spendingScore string, expected string"
@@ -66,6 +70,10 @@ def test_labels_are_six_distinct():
         ("1e2", "1", None),
         ("244", "3780070506907695003", 9223372036854775807),  # spend is exactly the 64-bit maximum
         ("9223372036854775807", "9223372036854775807", None),  # no 64-bit spend exists
+        ("9" * 60, "1", None),
+        ("-" + "9" * 60, "9" * 60, None),
+        ("9" * 60, "0", 0),
+        ("922337203685477580799", "1", 9223372036854775807),
     ],
 )
 def test_spend_truncates_toward_zero(spark, income, score, spend):

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from mallflow.operators.changes import apply_changes, changes_before
+from mallflow.operators.changes import apply_changes
 from mallflow.plans.quality import dedupe_log
 from mallflow.plans.recommendations import recommend, to_messages
 from mallflow.schemas import CHANGE_SCHEMA, KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, PROFILE_SCHEMA
@@ -116,9 +116,6 @@ def test_upsert_stream_is_order_independent(spark, sf0001, scratch):
     for i, part in enumerate(reversed(parts + [changes.limit(5)])):  # newest first, plus repeated rows
         land(part, landing, f"c{i}")
         jobs.run_to_end(jobs.start_upsert_profiles(spark, topic, log, f"{scratch}/ck"))
-        if i == 1:
-            through = log.read_all(spark, CHANGE_SCHEMA).agg(F.max("batch")).first()[0]
-            jobs.compact_profile_changes(spark, log, through)
     assert rows_of(jobs.read_profiles(spark, profiles, log)) == rows_of(apply_changes(profiles, changes))
 
 
@@ -130,12 +127,12 @@ def test_refresh_uses_profiles_of_the_send_day(spark, scratch):
         [(1, "1", "update", "Male", "40", "10", "10", dt.datetime(2026, 3, 2, 18)), (2, "2", "insert", "Female", "20", "90", "90", dt.datetime(2026, 3, 2, 19))],
         CHANGE_SCHEMA,
     )
-    snapshots = jobs.ProfileSnapshots(lambda m: apply_changes(profiles, changes_before(changes, m)))
+    history = jobs.ProfileHistory(lambda: (profiles, changes))
     landing, out = f"{scratch}/landing", BatchLog(f"{scratch}/out")
     source = FolderTopic(f"{landing}/*", max_files_per_trigger=1)
     land(msg(spark, [("t1", "1,100,100", 0, 0, day1), ("t2", "2,100,100", 0, 1, day1)]), landing, "a")
     land(msg(spark, [("t3", "1,100,100", 0, 2, day2), ("t4", "2,100,100", 0, 3, day2)]), landing, "b")
-    jobs.run_to_end(jobs.start_refresh_recommendations(spark, source, snapshots, out, f"{scratch}/ck"))
+    jobs.run_to_end(jobs.start_refresh_recommendations(spark, source, history, out, f"{scratch}/ck"))
     got = sorted((r.key, r.value) for r in out.read(spark, KEYED_MESSAGE_SCHEMA).collect())
     assert [k for k, _ in got] == ["1", "1", "2"]
     assert any('"age":"20"' in v and '"clientTimestamp":"t1"' in v for _, v in got)
@@ -213,27 +210,6 @@ def test_stream_with_large_profiles_is_salted(spark, sf0001, scratch):
     assert rows_of(sink.read(spark)) == rows_of(to_messages(recommend(messages, profiles)))
 
 
-def test_compaction_keeps_reads(spark, scratch):
-    """Folding a log into a base gives the same table; later batches still apply."""
-    hour = dt.datetime(2026, 3, 2, 10)
-    batches = [
-        [(hour, "1", True, 1), (hour, "2", False, 1)],
-        [(hour, "1", True, 3)],
-        [(hour + dt.timedelta(hours=1), "2", False, 2)],
-        [(hour, "2", False, 4)],
-    ]
-    plain, compacted = BatchLog(f"{scratch}/plain"), BatchLog(f"{scratch}/compacted")
-    for i, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, jobs.FOOTFALL_PAIR_SCHEMA)
-        plain.write(df, i, new_run())
-        compacted.write(df, i, new_run())
-        if i == 2:
-            jobs.compact_hourly_footfall(spark, compacted, 2)
-    got = rows_of(jobs.read_hourly_footfall(spark, compacted))
-    assert got == rows_of(jobs.read_hourly_footfall(spark, plain))
-    assert sorted(tuple(r)[1:] for r in jobs.read_hourly_footfall(spark, plain).collect()) == [(2, 1, 0), (7, 2, 1)]
-
-
 def test_windowed_footfall_drops_readings_behind_the_watermark(spark, scratch):
     t0 = dt.datetime(2026, 3, 2, 10, 0)
 
