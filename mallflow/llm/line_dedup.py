@@ -1,60 +1,81 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are compared as sets of word n-grams. The join is exact: two similar sets share one of their rarest
-members, so only those are looked up, and lines that share one are compared in full. Everything here is
-DataFrame functions, so it runs inside the JVM.
+members, so only those are looked up, and lines that share one are compared in full. Texts are turned into sets by Arrow
+functions, as hashing runs of words in SQL functions took most of the time; all joins are Spark's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mallflow.llm.sketches import count_table
+from mallflow.llm.words import gram_hashes, hash_spans, mix, text_blocks, word_spans
 from mallflow.session import work_dir
 from mallflow.sources.tables import write_parquet
 
 # Words in a line token.
 GRAM = 5
-# Cells of the frequency table (a byte each); tokens that share a cell count as equally frequent.
-CELLS = 1 << 18
-
-
-def _word_codes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line, codes)``: the words of each line, which stand between ASCII white space, as 64-bit hashes."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.length("content") > 0)
-    codes = F.transform(F.array_remove(F.split("content", r"\s+"), ""), lambda word: F.xxhash64(word))
-    return lines.select("doc_id", "line", codes.alias("codes")).where(F.size("codes") > 0)
-
+# Cells of the frequency table, as a power of two.
+FREQUENCY_BITS = 20
 
-def _grams(codes: str) -> Column:
-    """The distinct runs of five consecutive words, as 64-bit hashes; fewer words are one run."""
-    rest = lambda column, k: F.slice(column, k + 1, F.size(column))
-    both = lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))
-    pairs = F.zip_with(F.col(codes), rest(F.col(codes), 1), both)
-    fours = F.zip_with(pairs, rest(pairs, 2), both)
-    fives = F.zip_with(fours, rest(F.col(codes), GRAM - 1), both)
-    return F.when(F.size(codes) < GRAM, F.array(F.xxhash64(codes))).otherwise(F.array_distinct(F.slice(fives, 1, F.size(codes) - GRAM + 1)))
 
+def line_tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The runs of five words in the lines of each text; a shorter line is one run.
 
-def _frequency_levels(words: DataFrame) -> Column:
-    """How frequent the tokens of each cell are, in thirds of a power of two: one byte a cell.
-
-    Lines of fewer than five words don't count: they have only equal partners, which are found without rare tokens.
+    Blocks of ``(row, line, owner, runs)``: the text of each line and the line's number in it, then for each run the
+    place of its line in these two and a 64-bit hash. Words stand between ASCII white space.
+    """
+    for first, data, offsets in text_blocks(column):
+        breaks = np.flatnonzero(data == 10) + 1
+        edges = np.unique(np.concatenate([offsets, breaks]))
+        rows = np.searchsorted(offsets, edges[:-1], "right") - 1
+        lines = np.searchsorted(breaks, edges[:-1], "right") - np.searchsorted(breaks, offsets[rows], "right")
+        starts, ends, places = word_spans(data, edges)
+        words, counts = hash_spans(data, starts, ends), np.diff(places)
+        own = np.repeat(np.arange(len(counts)), counts)
+        inside = own[: -GRAM + 1] == own[GRAM - 1 :]
+        owners, runs = [own[: -GRAM + 1][inside]], [gram_hashes(words, GRAM)[inside]]
+        for size in range(1, GRAM):
+            short = np.flatnonzero(counts == size)
+            owners.append(short)
+            runs.append(gram_hashes(words, size)[places[short]])
+        yield first + rows, lines, np.concatenate(owners), np.concatenate(runs)
+
+
+def line_sets(docs: DataFrame, frequency: np.ndarray, percent: int | None = None) -> DataFrame:
+    """``(at, size, sig1, sig2, tokens)`` of every line with a word: its place ``(doc_id, line)`` and its set.
+
+    Tokens are distinct runs, the rarest by ``frequency`` first; two signatures name the whole set. With ``percent``
+    only as many tokens are listed as a set so similar must have one of.
     """
-    runs = words.where(F.size("codes") >= GRAM).select("codes", F.explode(F.sequence(F.lit(0), F.size("codes") - GRAM)).alias("i"))
-    at = [F.get("codes", F.col("i") + k) for k in range(GRAM)]
-    code = F.xxhash64(F.xxhash64(F.xxhash64(at[0], at[1]), F.xxhash64(at[2], at[3])), at[4])
-    counts = runs.groupBy(F.pmod(code, F.lit(CELLS)).cast("int").alias("cell")).count()
-    levels = bytearray(CELLS)
-    for row in counts.select("cell", F.least(3 * F.log2("count"), F.lit(127)).cast("int").alias("level")).collect():  # at most one row a cell
-        levels[row["cell"]] = row["level"]
-    return F.lit(levels)
-
 
-def _rank(code: Column, levels: Column) -> Column:
-    """A token's place in the order of rarity: its frequency level, then its hash."""
-    level = F.ascii(F.substring(levels, F.pmod(code, F.lit(CELLS)).cast("int") + 1, F.lit(1)).cast("string"))
-    return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, lines, owners, runs in line_tokens(batch.column(1)):
+                seen = np.minimum(frequency[(runs & np.uint64(len(frequency) - 1)).astype(np.int64)], (1 << 20) - 1)
+                tokens = seen.astype(np.uint64) << np.uint64(44) | runs >> np.uint64(20)
+                order = np.lexsort((tokens, owners))
+                owners, tokens = owners[order], tokens[order]
+                new = np.ones(len(tokens), bool)
+                new[1:] = (owners[1:] != owners[:-1]) | (tokens[1:] != tokens[:-1])
+                owners, tokens = owners[new], tokens[new]
+                if not len(tokens):
+                    continue
+                own, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
+                sigs = [np.add.reduceat(mix(x), starts).view(np.int64) for x in (tokens, tokens ^ np.uint64(0xA5A5A5A5))]
+                listed = sizes if percent is None else sizes - -(-percent * sizes // 100) + 1
+                tokens = tokens[np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(listed, sizes)]
+                at = pa.StructArray.from_arrays([batch.column(0).take(pa.array(rows[own])), pa.array(lines[own], pa.int32())], ["doc_id", "line"])
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(listed)]), pa.int32()), pa.array(tokens.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([at, pa.array(sizes, pa.int32()), *map(pa.array, sigs), lists], ["at", "size", "sig1", "sig2", "tokens"])
+
+    return docs.mapInArrow(collect, "at struct<doc_id: long, line: int>, size int, sig1 long, sig2 long, tokens array<long>")
 
 
 def _could_match(percent: int) -> str:
@@ -65,12 +86,12 @@ def _could_match(percent: int) -> str:
     )
 
 
-def _matches(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
+def _matches(pairs: DataFrame, docs: DataFrame, frequency: np.ndarray, percent: int, folder: str) -> DataFrame:
     """The later lines ``(doc_id, line)`` of those pairs ``(later, earlier)`` whose sets are similar."""
     pairs = write_parquet(pairs.distinct(), f"{folder}-pairs")
     ends = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct()
-    own = _word_codes(docs.join(ends.select("at.doc_id").distinct(), "doc_id", "left_semi"))
-    sets = write_parquet(own.select(F.struct("doc_id", "line").alias("at"), "codes").join(ends, "at", "left_semi").select("at", _grams("codes").alias("grams")), f"{folder}-sets")
+    own = line_sets(docs.join(ends.select("at.doc_id").distinct(), "doc_id", "left_semi"), frequency)
+    sets = write_parquet(own.select("at", F.col("tokens").alias("grams")).join(ends, "at", "left_semi"), f"{folder}-sets")
     both = pairs.join(sets.select(F.col("at").alias("later"), F.col("grams").alias("l")), "later").join(sets.select(F.col("at").alias("earlier"), F.col("grams").alias("e")), "earlier")
     both = both.select("later", F.size(F.array_intersect("l", "e")).alias("shared"), (F.size("l") + F.size("e")).alias("sizes"))
     return write_parquet(both.where(f"100 * shared >= {percent} * (sizes - shared)").select("later.*").distinct(), f"{folder}-matches")
@@ -86,27 +107,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     folder = work_dir(docs.sparkSession, "repeated-lines")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    words = _word_codes(docs)
-    levels = _frequency_levels(words)
-    ranked = words.select("doc_id", "line", F.sort_array(F.transform(_grams("codes"), lambda code: _rank(code, levels))).alias("ranks"))
-    size = F.size("ranks")
-    rarest = F.slice("ranks", 1, F.expr(f"size(ranks) - ({percent} * size(ranks) + 99) div 100 + 1"))
-    ranked = ranked.select(F.struct("doc_id", "line").alias("at"), size.alias("size"), F.xxhash64("ranks").alias("sig1"), F.hash("ranks").alias("sig2"), rarest.alias("rarest"))
-    ranked = write_parquet(ranked, f"{folder}/ranked")
+    frequency = count_table(docs.select("text"), lambda column: (runs for *_, runs in line_tokens(column)), FREQUENCY_BITS)
+    ranked = write_parquet(line_sets(docs, frequency, percent), f"{folder}/ranked")
 
     same = ["size", "sig1", "sig2"]
     ranked = ranked.join(ranked.groupBy(*same).agg(F.min("at").alias("first")), same)
     copies = write_parquet(ranked.where("at != first").select("at.*").distinct(), f"{folder}/copies")
     # A set so small that one difference is too many has only equal partners.
-    keys = ranked.where(f"at = first AND 100 * size >= {percent} * (size + 1)").select("at", "size", F.posexplode("rarest").alias("place", "key"))
+    keys = ranked.where(f"at = first AND 100 * size >= {percent} * (size + 1)").select("at", "size", F.posexplode("tokens").alias("place", "key"))
     heads = keys.groupBy("key").agg(F.min(F.struct("at", "size", "place")).alias("head"), F.max("at").alias("last")).where("head.at != last")
     lists = write_parquet(keys.join(heads.drop("last"), "key"), f"{folder}/lists")
 
     first = lists.select(F.struct("at", "size", "place").alias("l"), F.col("head").alias("r")).where("l.at != r.at").where(_could_match(percent))
-    near = _matches(first.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, percent, f"{folder}/first")
+    near = _matches(first.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, f"{folder}/first")
     left = lists.where("at != head.at").join(near.select(F.struct("doc_id", "line").alias("at")), "at", "left_anti")
     rest = left.alias("l").join(lists.alias("r"), F.expr(f"l.key = r.key AND l.at > r.at AND r.at != l.head.at AND {_could_match(percent)}"))
-    more = _matches(rest.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, percent, f"{folder}/rest")
+    more = _matches(rest.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, f"{folder}/rest")
     return copies.union(near).union(more).distinct()
 
 

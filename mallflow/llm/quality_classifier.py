@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mallflow.llm.linear import fit_logistic, logistic
 from mallflow.llm.words import text_blocks, word_hashes
 from mallflow.session import work_dir
 from mallflow.sources.tables import write_parquet
 
+# Texts are measured in slices of so many rows, so that memory doesn't grow with the batch.
+SLICE = 500
 FEATURES = ["words", "word_length", "distinct_words", "repeated_runs", "capitals", "digits", "symbols", "marks", "pipes", "short_lines"]
 
 
@@ -73,16 +76,19 @@ def text_quality(docs: DataFrame, labelled: DataFrame, most: int = 20_000) -> Da
         centre, scale = seen.mean(axis=0), seen.std(axis=0) + 1e-6
         weights = fit_logistic((seen - centre) / scale, target)
 
-    @F.pandas_udf("double")
-    def evidence(texts):
-        import pandas as pd
+    text = docs.columns.index("text")
 
-        if weights is None:
-            return pd.Series(np.full(len(texts), 0.5))
-        found = (_expand(text_features(pa.array(texts, pa.large_string(), from_pandas=True))) - centre) / scale
-        return pd.Series(logistic(found @ weights[:-1] + weights[-1]))
-
-    return docs.withColumn("evidence", evidence("text"))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE):
+                part = batch.slice(begin, SLICE)
+                evidence = np.full(part.num_rows, 0.5)
+                if weights is not None:
+                    found = (_expand(text_features(part.column(text))) - centre) / scale
+                    evidence = logistic(found @ weights[:-1] + weights[-1])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(evidence)], [*part.schema.names, "evidence"])
+
+    return docs.mapInArrow(judge, T.StructType([*docs.schema.fields, T.StructField("evidence", T.DoubleType())]))
 
 
 def _shrunk(groups: DataFrame, above: str, name: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from mallflow.llm.token_files import from_planes, to_planes
 
 BLOCK = 1 << 16
 
@@ -29,16 +30,23 @@ def count_table(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
                 else:
                     np.add.at(cells, places, 1)
         for block in np.flatnonzero(cells.reshape(-1, min(BLOCK, len(cells))).any(axis=1)):
-            part = cells[block * BLOCK : (block + 1) * BLOCK]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "cells": pa.array([np.minimum(part, 2**31 - 1).astype("<i4").tobytes()])})
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<i4").astype(np.int64) for x in group.column("cells"))
-        return pa.table({"block": group.column("block")[:1], "cells": pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()])})
-
-    parts = texts.mapInArrow(count, "block long, cells binary")
+            yield piece(block, cells[block * BLOCK : (block + 1) * BLOCK])
+
+    def piece(block: int, part: np.ndarray) -> pa.RecordBatch:
+        # Most counts are small, so the planes of their upper bytes take no room.
+        planes = to_planes(np.minimum(part, 2**31 - 1), level=1)
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([planes], pa.list_(pa.binary()))], ["block", "cells"])
+
+    def add(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in pieces:
+            for planes in batch.column("cells"):
+                total += from_planes(planes.as_py(), size)
+        yield piece(batch.column("block")[0].as_py(), total)
+
+    size = min(BLOCK, 1 << bits)
+    parts = texts.mapInArrow(count, "block long, cells array<binary>")
     table = np.zeros(1 << bits, np.int32)
-    for row in parts.groupBy("block").applyInArrow(add, "block long, cells binary").collect():
-        part = np.frombuffer(row["cells"], "<i4")
-        table[row["block"] * BLOCK : row["block"] * BLOCK + len(part)] = part
+    for row in parts.groupBy("block").applyInArrow(add, "block long, cells array<binary>").collect():
+        table[row["block"] * BLOCK : row["block"] * BLOCK + size] = from_planes(row["cells"], size)
     return table
