@@ -18,6 +18,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -139,7 +140,7 @@ def _ids_of_units(tokenizer: str) -> UnitCache:
     """The ids of units as bytes."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps all cores busy already
     encoder = Tokenizer.from_str(tokenizer)
-    return UnitCache(lambda units: (struct.pack(f"<{len(x)}I", *x.ids) for x in encoder.encode_batch_fast(units, add_special_tokens=False)), most=1_000_000)
+    return UnitCache(lambda units: (array("I", x.ids).tobytes() for x in encoder.encode_batch_fast(units, add_special_tokens=False)), most=1_500_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, file_ids: int = 1 << 26) -> DataFrame:
