@@ -115,6 +115,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = write_parquet(ranked.where("at != first").select("at.*").distinct(), f"{folder}/copies")
     # A set so small that one difference is too many has only equal partners.
     keys = ranked.where(f"at = first AND 100 * size >= {percent} * (size + 1)").select("at", "size", F.posexplode("tokens").alias("place", "key"))
+    keys = keys.repartition("key")  # once, for both the heads of the lists and the lists
     heads = keys.groupBy("key").agg(F.min(F.struct("at", "size", "place")).alias("head"), F.max("at").alias("last")).where("head.at != last")
     lists = write_parquet(keys.join(heads.drop("last"), "key"), f"{folder}/lists")
 
