@@ -17,11 +17,11 @@ SPACE = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Figure, which side is suspicious, and the least distance from the quartile that counts at all.
+# Figure, which side is suspicious, and which share of a text's peers counts as usual on that side.
 RULES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", "high", 0.05),
-    "word_length": ("word_chars / greatest(n_words, 1)", "both", 3.0),
-    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "high", 0.5),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", "high", 0.85),
+    "word_length": ("word_chars / greatest(n_words, 1)", "both", 0.9),
+    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "high", 0.99),
 }
 
 
@@ -63,14 +63,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return out.select(*[c for c in out.columns if not c.startswith("_")])
 
 
-def apply_quality_rules(docs: DataFrame, fewest_peers: int = 200, reach: float = 5.0) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, fewest_peers: int = 200, reach: float = 3.0) -> DataFrame:
     """Say of each text of ``docs(doc_id, text, lang, source)`` whether it keeps to the rules.
 
     Returns the counts of ``text_counts`` with ``base_failed`` (under 10 words, or over a fifth of the words in
     repeated windows) and ``kept``. A text that passes the base rules is kept unless one of ``RULES`` speaks
-    against it: its figure lies further outside the middle half of its peers than ``reach`` times that half's
-    width, and than the rule's least distance. Peers share language and source, or only the language, or
-    nothing, whichever is the first group of at least ``fewest_peers`` texts. Null languages and sources are
+    against it: its figure lies further beyond the usual share of its peers than ``reach`` times the distance from
+    their median to the end of that share. Peers are texts that pass the base rules and share language and source, or
+    only the language, or nothing, whichever is the first group of at least ``fewest_peers`` texts. Null languages and sources are
     groups like others. Other columns of ``docs`` are left out.
     """
     folder = work_dir(docs.sparkSession, "quality-rules")
@@ -79,13 +79,15 @@ def apply_quality_rules(docs: DataFrame, fewest_peers: int = 200, reach: float =
     counts = counts.withColumns({name: F.expr(rule[0]) for name, rule in RULES.items()}).withColumn("base_failed", failed)
     counts = write_parquet(counts, f"{folder}/counts")
 
-    sketches = counts.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(name).cast("double")).alias(name) for name in RULES])
+    sketches = counts.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(name).cast("double")).alias(name) for name in RULES])
     sketches = write_parquet(sketches, f"{folder}/sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RULES]]
 
     def limits(groups: DataFrame, level: str) -> DataFrame:
-        quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-        found = [F.struct(quartile(name, 0.25).alias("low"), quartile(name, 0.75).alias("high")).alias(name) for name in RULES]
+        """The lowest and highest figure that each group lets pass."""
+        quantile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+        limit = lambda name, q: quantile(name, q) + (quantile(name, q) - quantile(name, 0.5)) * reach
+        found = [F.struct(limit(name, round(1 - usual, 6)).alias("low"), limit(name, usual).alias("high")).alias(name) for name, (_, _, usual) in RULES.items()]
         keys = [c for c in ("lang", "source") if c in groups.columns]
         return groups.where(F.col("n") >= (fewest_peers if keys else 1)).select(*[F.col(c).alias(f"{level}_{c}") for c in keys], F.struct(*found).alias(level))
 
@@ -95,13 +97,13 @@ def apply_quality_rules(docs: DataFrame, fewest_peers: int = 200, reach: float =
     groups = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("by_lang_lang")), "left")
     whole = whole.first()  # one row of six numbers
     fallback = F.struct(*[F.struct(F.lit(whole["whole"][name]["low"]).alias("low"), F.lit(whole["whole"][name]["high"]).alias("high")).alias(name) for name in RULES]) if whole else F.lit(None)
-    groups = groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.coalesce("own", "by_lang", fallback).alias("usual"))
+    groups = groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.coalesce("own", "by_lang", fallback).alias("limits"))
+    # Written out, its size is known: Spark sends it to all tasks while it is small, so that a hot group is not one task.
+    groups = write_parquet(groups, f"{folder}/limits")
 
     outside = F.lit(False)
-    for name, (_, side, least) in RULES.items():
-        low, high = F.col(f"usual.{name}.low"), F.col(f"usual.{name}.high")
-        room = F.greatest((high - low) * reach, F.lit(least))
-        outside = outside | (F.col(name) > high + room) | ((F.col(name) < low - room) if side == "both" else F.lit(False))
+    for name, (_, side, _) in RULES.items():
+        outside = outside | (F.col(name) > F.col(f"limits.{name}.high")) | ((F.col(name) < F.col(f"limits.{name}.low")) if side == "both" else F.lit(False))
     out = counts.join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     kept = ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), *RULES)
