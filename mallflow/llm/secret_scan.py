@@ -29,18 +29,38 @@ SENSITIVE = r"(?i)passw|passphrase|secret|token|credential|api.?key|private.?key
 _SENSITIVE = re.compile(SENSITIVE[4:], re.ASCII | re.IGNORECASE)
 # Each sensitive word holds one of these; looking for them first is faster.
 STEMS = ("passw", "passphrase", "secret", "token", "credential", "key", "bearer", "authorization")
+_LETTER = re.compile("[A-Za-z]")
 _STRING = re.compile(r"[A-Za-z0-9+/_=.-]{12,}")
 
 _HEX_BYTE = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdef", np.uint8))
+# Ordinary lines about accounts and machines, so that the compressor knows such words in small tables too. All made up.
+USUAL = [
+    "The password of this account was changed by the administrator on Monday and must not be shared with anybody.",
+    "Set the environment variable ACCESS_TOKEN before starting the service-account-manager on the production host.",
+    "def get_user_by_name(self, username, default=None): return self.repository.find_by_name(username) or default",
+    "export CONFIG_FILE=/etc/application/config.yaml; curl -H 'Authorization: Bearer' https://api.example.com/v1/users",
+    "The international organisation is responsible for the administration of the credentials of its members.",
+    "private static final Logger LOGGER = LoggerFactory.getLogger(ConfigurationManager.class); // see documentation",
+    "Please contact customer-support@mail.example.org or call the telephone number in the directory of the department.",
+    "import org.apache.commons.configuration; const secretName = process.env.DATABASE_CONNECTION_STRING || undefined;",
+    "db-primary.internal.example.net, web-server-01.us-east.example.com and backup-storage.local are reachable by name.",
+    "Wolverhampton, Northamptonshire, Massachusetts and Gloucestershire are names of places with many characters.",
+]
+DICTIONARY_BYTES = 16_384
+CONTINUED = 0.7
 AROUND = 256  # characters of text on each side that the compressor knows, and in which a sensitive word is near
 
 
 def name_dictionary(docs: DataFrame, most: int = 4000) -> bytes:
-    """The names that texts with sensitive words use most, from ``docs(text)``: at most 4,000 of 40 letters."""
+    """A compression dictionary of what texts with sensitive words usually hold, from ``docs(text)``.
+
+    It is trained on ``USUAL`` and the words these texts use most, at most 4,000 of 40 letters. Training tells the compressor
+    how common each letter is, so that it spends few bits on unknown words too.
+    """
     words = docs.where(F.col("text").rlike(SENSITIVE)).select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{3,40}"), F.lit(0))).alias("word"))
-    common = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    # The compressor reaches what stands last most cheaply.
-    return " ".join(r["word"] for r in reversed(common.collect())).encode()
+    common = [r["word"] for r in words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most).collect()]
+    lines = USUAL + [" ".join(common[i : i + 12]) for i in range(0, len(common), 12)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, [line.encode() for line in lines]).as_bytes()
 
 
 def known_spans(text: str, long_hex: bool = True) -> list[tuple[int, int, int]]:
@@ -58,8 +78,10 @@ def known_spans(text: str, long_hex: bool = True) -> list[tuple[int, int, int]]:
 def novel_spans(text: str, known: list[tuple[int, int, int]], compressor: zstandard.ZstdCompressor, novelty: float) -> list[tuple[int, int, int]]:
     """Strings near sensitive words that aren't known forms and cost ``novelty`` compressed bytes a character or more.
 
+    Strings with fewer than three letters are left out: they are dates, addresses, or numbers of phones and cards.
     Near is on either side, across line breaks. A string that directly follows a found one counts as near too, since
-    long keys are written in several lines.
+    long keys are written in several lines. It need cost only ``CONTINUED`` bytes a character: between other lines of a
+    key the compressor knows its letters, which leaves the 6 bits that each of 64 letters has.
     """
     lower = text.lower()
     if not any(stem in lower for stem in STEMS):
@@ -77,10 +99,10 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], compressor: zstand
         follows = last is not None and not any(map(str.isalnum, text[last:start]))
         last = None
         before_end = bisect_left(starts, end)
-        if (near or follows) and (before_end == 0 or reach[before_end - 1] <= start):
+        if (near or follows) and len(_LETTER.findall(m[0])) >= 3 and (before_end == 0 or reach[before_end - 1] <= start):
             before, after = text[max(0, start - AROUND) : start].encode(), text[end : end + AROUND].encode()
             extra = len(compressor.compress(before + after + m[0].encode())) - len(compressor.compress(before + after))
-            if extra >= novelty * (end - start):
+            if extra >= (min(novelty, CONTINUED) if follows else novelty) * (end - start):
                 found.append((start, 3, end))
                 last = end
     return found
@@ -97,7 +119,7 @@ def _rows_with_long_hex(column: pa.Array) -> np.ndarray:
     return maybe
 
 
-def find_secrets(docs: DataFrame, novelty: float = 0.6) -> DataFrame:
+def find_secrets(docs: DataFrame, novelty: float = 0.87) -> DataFrame:
     """Find secrets in each text of ``docs(doc_id, text, ...)``.
 
     Returns ``(doc_id, findings)`` for every row, with ``findings`` an array of ``(kind, start, end)`` in
@@ -108,9 +130,7 @@ def find_secrets(docs: DataFrame, novelty: float = 0.6) -> DataFrame:
     findings = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        known_names = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(words) >= 8 else None
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=known_names, write_content_size=False)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value), write_content_size=False)
         for batch in batches:
             rows = []
             for text, long_hex in zip(batch.column(1), _rows_with_long_hex(batch.column(1))):
