@@ -131,9 +131,10 @@ def scan_licenses(files: DataFrame, similarity: float = 0.6) -> DataFrame:
     noticed = files.where(F.col("text").rlike(NOTICE))
     legal = F.regexp_count("text", F.lit(LEGAL)) * LEGAL_SHARE >= F.size(F.split("text", r"\s+"))
     blocks = F.array_union(F.split("text", r"\n\s*\n"), F.split("text", "\n"))
-    whole = noticed.where(legal).select("path", text_id, F.lit("text").alias("origin"), F.col("text").alias("notice"))
-    parts = noticed.select("path", text_id, F.lit("notice").alias("origin"), F.explode(blocks).alias("notice")).where(F.col("notice").rlike(NOTICE))
-    noticed = write_parquet(whole.union(parts), f"{folder}/notices")
+    part = lambda origin, notice: F.struct(F.lit(origin).alias("origin"), notice.alias("notice"))
+    whole = F.when(legal, F.array(part("text", F.col("text")))).otherwise(F.array())
+    parts = F.transform(F.filter(blocks, lambda block: block.rlike(NOTICE)), lambda block: part("notice", block))
+    noticed = write_parquet(noticed.select("path", text_id, F.inline(F.concat(whole, parts))), f"{folder}/notices")
     of = lambda origin: noticed.where(F.col("origin") == origin).select("notice").distinct()
     matched = match_notices(of("text"), similarity, licence_texts()).withColumn("origin", F.lit("text"))
     matched = write_parquet(matched.unionByName(match_notices(of("notice"), similarity).withColumn("origin", F.lit("notice"))), f"{folder}/matched")
@@ -155,11 +156,11 @@ def scan_licenses(files: DataFrame, similarity: float = 0.6) -> DataFrame:
     nearest = nearest.groupBy("below").agg(F.max(F.struct(F.length("directory").alias("depth"), "licence", "score")).alias("given"))
 
     # A directory may hold a large part of all files, so its files are dealt over several tasks.
-    part = F.pmod(F.xxhash64("path"), F.lit(PARTS)).alias("part")
+    share = F.pmod(F.xxhash64("path"), F.lit(PARTS)).alias("part")
     nearest = nearest.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
 
     closest = own.groupBy("path", "text_id").agg(F.min(F.struct(rank, (-F.col("score")).alias("order"), "licence", "score", "origin")).alias("own"))
-    out = files.select("path", text_id, above.alias("below"), part).alias("f")
+    out = files.select("path", text_id, above.alias("below"), share).alias("f")
     out = out.join(closest.alias("o"), F.expr("f.path <=> o.path AND f.text_id = o.text_id"), "left").select("f.path", "below", "part", "own").join(nearest, ["below", "part"], "left")
     origin = F.coalesce("own.origin", F.when(F.col("given").isNotNull(), "directory"))
     return out.select("path", F.coalesce("own.licence", "given.licence").alias("licence"), origin.alias("origin"), F.coalesce("own.score", "given.score").alias("score"))
