@@ -141,24 +141,27 @@ def start_refresh_recommendations(
 
 
 ENTRY_ORDER = ["sent", "topic", "partition", "offset"]
-ENTRY_STATE = "sent long, topic string, partition int, offset long, inside boolean"
+ENTRY_STATE = "customerId array<string>, sent array<long>, topic array<string>, partition array<int>, offset array<long>, inside array<boolean>"
+# People are dealt over so many groups: one Python call handles a whole group. A checkpoint keeps the number it began with.
+ENTRY_GROUPS = 256
 
 
 def _entries(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Positions of one person at which they walk in; the state is their last position."""
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates(ENTRY_ORDER).sort_values(ENTRY_ORDER)
-    was_inside = False
+    """Positions of a group of people at which they walk in; the state is each one's last position."""
+    columns = ["customerId", *ENTRY_ORDER, "inside"]
+    rows = pd.concat(frames, ignore_index=True).drop_duplicates(["customerId", *ENTRY_ORDER]).assign(known=False)
     if state.exists:
-        *last, was_inside = state.get
-        rows = rows[rows["sent"] >= last[0]]
-        # What isn't later than the last position is a copy, or came too late to matter.
-        same = rows[rows["sent"] == last[0]]
-        old = [place <= tuple(last) for place in same[ENTRY_ORDER].itertuples(index=False, name=None)]
-        rows = rows.drop(same.index[old])
-    if len(rows):
-        sent, topic, partition, offset = rows[ENTRY_ORDER].iloc[-1]
-        state.update((int(sent), topic, int(partition), int(offset), bool(rows["inside"].iloc[-1])))
-        yield rows.loc[rows["inside"] & ~rows["inside"].shift(fill_value=was_inside), POSITION_COLUMNS]
+        last = pd.DataFrame(dict(zip(columns, state.get))).assign(known=True)
+        rows = pd.concat([rows, last], ignore_index=True)
+    # A known position follows its own copies. What isn't later than it is a copy, or came too late to matter.
+    rows = rows.sort_values(["customerId", *ENTRY_ORDER, "known"], ignore_index=True)
+    passed = rows["known"][::-1].groupby(rows["customerId"]).cummax()[::-1]
+    rows = rows[rows["known"] | ~passed]
+    same_person = rows["customerId"].eq(rows["customerId"].shift())
+    was_inside = rows["inside"].shift(fill_value=False) & same_person
+    newest = rows.drop_duplicates("customerId", keep="last")
+    state.update(tuple(newest[c].tolist() for c in columns))
+    yield rows.loc[rows["inside"] & ~was_inside & ~rows["known"], POSITION_COLUMNS]
 
 
 def start_entry_recommendations(
@@ -174,8 +177,9 @@ def start_entry_recommendations(
 
     A position is an entry if it is inside and the person's position before it was not, or there is none. Positions
     without an id or with unreadable coordinates don't count. Each person's last position is kept in the checkpointed
-    state store, so neither restarts nor copies of a record give a second entry. Messages are expected in the order of
-    their send times, with ties in one batch; one that comes after a later position of the same person is passed over. A person's
+    state store, so neither restarts nor copies of a record give a second entry. The store has a row for each of
+    ``ENTRY_GROUPS`` groups of people. Messages are expected in the order of
+    their send times, with ties in one batch; one that comes after a later position of the same person is passed over. A group's
     positions of one batch are sorted in memory, so limit what a busy topic reads at once (``maxOffsetsPerTrigger``).
     """
     positions = parse_positions(source.read_stream(spark), ("timestamp", "topic", "partition", "offset"))
@@ -183,7 +187,8 @@ def start_entry_recommendations(
     paths = positions.where(F.col("customerId").isNotNull() & x.isNotNull() & y.isNotNull())
     paths = paths.select(*POSITION_COLUMNS, F.unix_micros("timestamp").alias("sent"), *ENTRY_ORDER[1:], inside(x, y).alias("inside"))
     schema = ", ".join(f"{c} string" for c in POSITION_COLUMNS)
-    entries = paths.groupBy("customerId").applyInPandasWithState(_entries, schema, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
+    paths = paths.withColumn("people", F.pmod(F.xxhash64("customerId"), F.lit(ENTRY_GROUPS)))
+    entries = paths.groupBy("people").applyInPandasWithState(_entries, schema, ENTRY_STATE, "append", GroupStateTimeout.NoTimeout)
     out = to_messages(recommend_at(entries, profiles, max_broadcast_rows=max_broadcast_rows))
     return _start(sink.sink(out.writeStream.outputMode("append")), checkpoint, trigger)
 

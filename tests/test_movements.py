@@ -87,6 +87,20 @@ def test_entries_over_restarts_copies_and_batches(spark, scratch):
         assert sorted(map(tuple, found.collect())) == [("1", "k1"), ("1", "k1"), ("1", "k5"), ("1", "k5"), ("2", "other")]
 
 
+def test_entries_are_found_for_many_people_at_once(spark, scratch):
+    people = 3 * jobs.ENTRY_GROUPS
+    source, sink = FolderTopic(f"{scratch}/in/*"), FolderTopic(f"{scratch}/out", schema=KEYED_MESSAGE_SCHEMA)
+    profiles = spark.createDataFrame([(str(i), "Male", "20", "10", "10") for i in range(people)], PROFILE_SCHEMA)
+    for n, places in enumerate([["0,0", "100,100"], ["100,100", "100,101"]]):
+        rows = [(f"k{n}", f"{i},{places[i % 2]}", n * people + i, MIDNIGHT + n * SECOND) for i in range(people)]
+        messages(spark, rows).write.parquet(f"{scratch}/in/{n}")
+        query = jobs.run_to_end(jobs.start_entry_recommendations(spark, source, profiles, sink, f"{scratch}/checkpoint"))
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.ENTRY_GROUPS
+    # Even ids walk in with the second message, odd ones were inside before.
+    found = sink.read(spark).select("key", F.get_json_object("value", "$.clientTimestamp"))
+    assert sorted(map(tuple, found.collect())) == sorted((str(i), "k0" if i % 2 else "k1") for i in range(people))
+
+
 def test_an_archive_is_old_or_new(spark, scratch):
     numbers = spark.range(5)
     first = publish_version(numbers, scratch)
