@@ -29,14 +29,23 @@ def visits(events: DataFrame, person: str, ts: str, gap_seconds: int = GAP_SECON
         .groupBy("_p", F.floor(F.col("_us") / F.lit(gap_us)).alias("_b"))
         .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
-    order = Window.partitionBy("_p").orderBy("_b")
-    prev_last = F.lag("_last").over(order)
-    starts = F.when(
-        prev_last.isNull() | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > F.lit(gap_us)), 1
-    ).otherwise(0)
-    numbered = buckets.withColumn("_start", starts).withColumn(
-        "_visit", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # All windows share one sort. A visit ends before the next one starts, the last one with the person's last event.
+    person_rows = Window.partitionBy("_p")
+    order = person_rows.orderBy("_b")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = buckets.select(
+        "*",
+        F.lag("_last").over(order).alias("_prev_last"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.max("_last").over(person_rows).alias("_end"),
+        F.sum("_n").over(person_rows).alias("_all"),
+    )
+    gap = F.unix_micros("_first") - F.unix_micros("_prev_last")
+    starts = placed.where(F.col("_prev_last").isNull() | (gap > F.lit(gap_us)))
+    next_before = F.lead("_before").over(order)
+    return starts.select(
+        F.col("_p").alias(person),
+        F.col("_first").alias("visit_start"),
+        F.when(next_before.isNull(), F.col("_end")).otherwise(F.lead("_prev_last").over(order)).alias("visit_end"),
+        (F.coalesce(next_before, "_all") - F.col("_before")).alias("events"),
     )
-    return numbered.groupBy("_p", "_visit").agg(
-        F.min("_first").alias("visit_start"), F.max("_last").alias("visit_end"), F.sum("_n").alias("events")
-    ).select(F.col("_p").alias(person), "visit_start", "visit_end", "events")

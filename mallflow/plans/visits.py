@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,23 @@ from mallflow.functions.time import parse_client_time, seconds_between, utc_date
 from mallflow.operators.companions import linked_people
 from mallflow.operators.components import connected_components
 from mallflow.operators.occupancy import daily_peaks
-from mallflow.operators.positions import coordinates, fence_events
+from mallflow.operators.positions import coordinates, fence_events, parse_positions
 from mallflow.operators.sessions import visits
 from mallflow.sources import tables
 
 
-def visit_events(messages: DataFrame) -> DataFrame:
+# Repeats are looked for among so many messages at a time. Messages are short and compress well, so tasks cut by bytes
+# would hold many millions.
+MESSAGES_PER_TASK = 100_000
+
+
+def visit_events(messages: DataFrame, per_task: int = MESSAGES_PER_TASK) -> DataFrame:
     """In-fence events with a readable client time and an id; (key, value) repeats once."""
-    unique = messages.select("key", "value").dropDuplicates(["key", "value"])
-    fence = fence_events(unique).withColumn("client_ts", parse_client_time("clientTimestamp"))
-    return fence.where(F.col("client_ts").isNotNull() & F.col("customerId").isNotNull())
+    tasks = math.ceil(messages.count() / per_task) or 1
+    fence = fence_events(messages, keep=("key", "value")).withColumn("client_ts", parse_client_time("clientTimestamp"))
+    fence = fence.where(F.col("client_ts").isNotNull() & F.col("customerId").isNotNull())
+    unique = fence.select("key", "value").repartition(tasks, "key", "value").dropDuplicates(["key", "value"])
+    return parse_positions(unique).withColumn("client_ts", parse_client_time("clientTimestamp"))
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.sessions import visits
 from mallflow.plans.reports import offset_gaps
+from mallflow.plans.visits import visit_events
+from tests.plan_text import plan_text
 
 
 def brute_visits(events, gap_s=1800):
@@ -66,3 +68,18 @@ def test_pick_per_key_ties_and_nulls(spark):
     largest = {r.k: r.v for r in pick_per_key(df, ["k"], ["t", "o"], ["v"], largest=True).collect()}
     assert smallest == {"a": "z", "b": "n"}  # nulls sort first
     assert largest == {"a": "x", "b": "m"}
+
+
+def test_more_messages_make_more_tasks_not_larger_ones(spark):
+    # Messages are made up for the test; each comes twice.
+    log = spark.createDataFrame([(f"2026-03-02T10:{i % 60:02d}:00Z".encode(), f"{i},100,100".encode()) for i in [*range(50), *range(50)]], "key binary, value binary")
+    events = visit_events(log, per_task=10)
+    assert events.rdd.getNumPartitions() == 10
+    assert sorted(int(r.customerId) for r in events.collect()) == list(range(50))
+
+
+def test_visits_sort_once(spark):
+    """Sums and picks over visits need no hash tables or sorts beside the one by person."""
+    events = spark.createDataFrame([("1", dt.datetime(2026, 3, 2))], "customerId string, ts timestamp")
+    plan = plan_text(visits(events, "customerId", "ts"), "simple")
+    assert plan.count("Sort [") == 1 and plan.count("HashAggregate(") == 2
