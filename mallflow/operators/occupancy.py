@@ -34,5 +34,7 @@ def daily_peaks(visits: DataFrame, block_micros: int = MICROS_PER_MINUTE) -> Dat
     present = changes.groupBy("day", "block").agg(F.sum("change").alias("total")).select("day", "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("present"))
     within = Window.partitionBy("day", "block").orderBy("at")
     swept = changes.withColumn("within", F.sum("change").over(within)).join(present, ["day", "block"])
-    best = swept.groupBy("day").agg(F.max(F.struct((F.col("present") + F.col("within")).alias("peak"), (-F.col("at")).alias("earliest"))).alias("best"))
+    # The earliest instant of each number first: whole numbers are reduced in place, while structs would be sorted.
+    reached = swept.groupBy("day", (F.col("present") + F.col("within")).alias("peak")).agg(F.min("at").alias("at"))
+    best = reached.groupBy("day").agg(F.max(F.struct("peak", (-F.col("at")).alias("earliest"))).alias("best"))
     return best.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "best.peak", F.timestamp_micros(-F.col("best.earliest")).alias("peak_at"))
