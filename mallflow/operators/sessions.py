@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 GAP_SECONDS = 30 * 60
 
 
-def visits(events: DataFrame, person: str, ts: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def visits(events: DataFrame, person: str, ts: str, gap_seconds: int = GAP_SECONDS, tasks: int | None = None) -> DataFrame:
     """One row per visit: person, visit_start, visit_end, events.
 
     A new visit starts at a person's first event and whenever the gap to the
     previous event exceeds ``gap_seconds`` (a gap of exactly that continues).
+    People are dealt over ``tasks`` tasks, each of which sorts its share; without it, over as many as the session's
+    shuffles have, however large the shares become.
     """
     gap_us = gap_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
@@ -29,6 +31,8 @@ def visits(events: DataFrame, person: str, ts: str, gap_seconds: int = GAP_SECON
         .groupBy("_p", F.floor(F.col("_us") / F.lit(gap_us)).alias("_b"))
         .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
+    if tasks:
+        buckets = buckets.repartition(tasks, "_p")
     # All windows share one sort. A visit ends before the next one starts, the last one with the person's last event.
     person_rows = Window.partitionBy("_p")
     order = person_rows.orderBy("_b")

@@ -6,7 +6,7 @@ import random
 from mallflow.operators.latest import pick_per_key
 from mallflow.operators.sessions import visits
 from mallflow.plans.reports import offset_gaps
-from mallflow.plans.visits import visit_events
+from mallflow.plans.visits import message_visits, visit_events
 from tests.plan_text import plan_text
 
 
@@ -78,6 +78,14 @@ def test_more_messages_make_more_tasks_not_larger_ones(spark):
     assert sorted(int(r.customerId) for r in events.collect()) == list(range(50))
 
 
+def test_more_messages_make_more_sorts_not_larger_ones(spark):
+    # Messages are made up for the test: two of each person, an hour apart.
+    log = spark.createDataFrame([(f"2026-03-02T1{i % 2}:00:00Z".encode(), f"{i // 2},100,100".encode()) for i in range(100)], "key binary, value binary")
+    found = message_visits(log, per_task=50, per_sort=10)
+    assert found.rdd.getNumPartitions() == 10
+    assert sorted((int(r.customerId), r.visit_start.hour, r.events) for r in found.collect()) == [(p, h, 1) for p in range(50) for h in (10, 11)]
+
+
 def test_visits_sort_once(spark):
     """Sums and picks over visits need no hash tables or sorts beside the one by person."""
     events = spark.createDataFrame([("1", dt.datetime(2026, 3, 2))], "customerId string, ts timestamp")
