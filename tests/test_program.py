@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,15 @@ def test_offset_gaps_across_blocks(spark):
     rows = spark.createDataFrame(present, "partition int, offset long")
     got = sorted(tuple(r) for r in offset_gaps(rows).collect())
     assert got == [(0, 3, 4, 2), (0, 6, 16382, 16377), (0, 16385, 49999, 33615), (1, 16381, 16389, 9)]
+
+
+def test_stored_table_leaves_no_shuffle_files(spark, scratch):
+    def shuffle_files() -> set[str]:
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f.name for folder in manager.localDirs() for f in Path(str(folder)).rglob("shuffle_*")}
+
+    before, setting = shuffle_files(), spark.conf.get(tables.SHUFFLE_CLEANUP, None)
+    stored = tables.write_parquet(spark.range(1000).repartition(3, "id"), f"{scratch}/table")
+    assert shuffle_files() <= before
+    assert spark.conf.get(tables.SHUFFLE_CLEANUP, None) == setting
+    assert stored.count() == 1000
