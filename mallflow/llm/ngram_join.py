@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from mallflow.operators.components import connected_components
 from mallflow.llm.sketches import count_table
 from mallflow.llm.words import gram_hashes, mix, shingle_set, word_hashes
-from mallflow.session import work_dir
-from mallflow.sources.tables import write_parquet
+from mallflow.sources.tables import StepTables
 
 # Sets above this size are never turned into subsets.
 LARGEST_SMALL = 32
@@ -190,20 +189,22 @@ def _could_match(percent: int) -> str:
     )
 
 
-def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int, tables: StepTables, name: str) -> DataFrame:
     """Those of the pairs ``(a, b)`` of documents that are similar, checked shingle by shingle.
 
     A filter of fixed size keeps the sets of documents without a partner from being moved.
     """
-    pairs = write_parquet(pairs.distinct(), f"{folder}-pairs")
+    pairs = tables.store(f"{name}-pairs", pairs.distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     wanted = count_table(ends, lambda ids: [_id_cells(ids, 1 << FILTER_BITS).astype(np.uint64)], FILTER_BITS) > 0
-    sets = write_parquet(shingle_sets(docs, n, wanted), f"{folder}-sets")
+    sets = tables.store(f"{name}-sets", shingle_sets(docs, n, wanted))
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(left, "a").join(right, "b")
     both = both.select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("shared"), (F.size("_a") + F.size("_b")).alias("sizes"))
-    return write_parquet(both.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b").distinct(), f"{folder}-links")
+    links = tables.store(f"{name}-links", both.where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b").distinct())
+    tables.drop(f"{name}-pairs", f"{name}-sets")
+    return links
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -220,33 +221,39 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     near copies together in a number of comparisons that grows with the group, not with its square; then
     members that the list's smallest member has not reached are compared with all others in the list.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "similar-documents")
+    tables = StepTables(docs.sparkSession, "similar-documents")
     docs = docs.select("doc_id", "text")
-    signed = write_parquet(signatures(docs, n), f"{folder}/signatures")
+    signed = tables.store("signatures", signatures(docs, n))
     sizes = {r["n_shingles"]: r["count"] for r in signed.where(F.col("n_shingles").between(1, LARGEST_SMALL)).groupBy("n_shingles").count().collect()}
     frequency = count_table(docs.select("text"), lambda column: (gram_hashes(words, n) for _, words, _ in word_hashes(column, fold=True)), FREQUENCY_BITS)
     boundary = size_boundary(docs, sizes, frequency, n, percent)
 
     keys = candidate_keys(docs, frequency, boundary, n, percent)
     keys = keys.groupBy("key", "sig").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.min("place").alias("place"))
-    keys = write_parquet(keys.drop("sig"), f"{folder}/keys")
-    heads = keys.groupBy("key").agg(F.min(F.struct("doc", "size", "place")).alias("head"), F.max("doc").alias("last")).where("head.doc != last")
-    lists = write_parquet(keys.join(heads.drop("last"), "key"), f"{folder}/lists")
+    keys = tables.store("keys", keys.drop("sig"))
+    # Most keys stand alone. Counting them moves far less than looking for the smallest member of each.
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    members = tables.store("members", keys.join(shared, "key", "left_semi"))
+    tables.drop("keys")
+    heads = members.groupBy("key").agg(F.min(F.struct("doc", "size", "place")).alias("head"), F.max("doc").alias("last")).where("head.doc != last")
+    lists = tables.store("lists", members.join(heads.drop("last"), "key"))
+    tables.drop("members")
 
     first = lists.select(F.struct("doc", "size", "place").alias("l"), F.col("head").alias("r")).where("l.doc != r.doc").where(_could_match(percent))
-    links = _links(first.select(F.col("r.doc").alias("a"), F.col("l.doc").alias("b")), docs, n, percent, f"{folder}/first")
+    links = _links(first.select(F.col("r.doc").alias("a"), F.col("l.doc").alias("b")), docs, n, percent, tables, "first")
 
-    reached = write_parquet(connected_components(links), f"{folder}/reached")
+    reached = tables.store("reached", connected_components(links))
     named = lists.join(reached.select(F.col("node").alias("doc"), "component"), "doc", "left")
     heads = reached.select(F.col("node").alias("_head"), F.col("component").alias("_component"))
     named = named.join(heads, F.col("head.doc") == F.col("_head"), "left")
     named = named.select("key", "doc", "size", "place", F.coalesce("component", "doc").alias("part"), F.coalesce("_component", "head.doc").alias("main"))
-    named = write_parquet(named, f"{folder}/named")
+    named = tables.store("named", named)
+    tables.drop("lists", "reached")
     stray = named.where("part != main").alias("l")
     rest = stray.join(named.alias("r"), F.expr(f"l.key = r.key AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {_could_match(percent)}"))
     rest = rest.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
-    links = links.union(_links(rest, docs, n, percent, f"{folder}/rest"))
+    links = links.union(_links(rest, docs, n, percent, tables, "rest"))
+    tables.drop("named")
 
     groups = signed.where("n_shingles > 0").groupBy("n_shingles", "sig1", "sig2").agg(F.min("doc_id").alias("node"))
     repeated = signed.where("n_shingles > 0").groupBy("doc_id").agg(F.min(F.struct("sig1", "sig2")).alias("x"), F.max(F.struct("sig1", "sig2")).alias("y")).where("x != y").select("doc_id")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallflow.session import work_dir
-from mallflow.sources.tables import write_parquet
+from mallflow.sources.tables import StepTables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,13 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction; nulls and self-links are ignored. Each step hangs every node's larger
     neighbours, then its smaller ones, below its smallest neighbour, until the links form stars. Steps
     are minimum aggregations and equi-joins, so a node with very many links is spread over tasks. Each step's links are written
-    to the shared work folder, which keeps plans short and survives lost executors.
+    to the shared work folder, which keeps plans short and survives lost executors; those of the step before are deleted.
     """
-    spark = links.sparkSession
-    folder = work_dir(spark, "components")
+    tables = StepTables(links.sparkSession, "components")
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v AND a IS NOT NULL AND b IS NOT NULL")
-    edges = write_parquet(edges.distinct(), f"{folder}/links")
-    before = None
+    edges = tables.store("links", edges.distinct())
+    before, last = None, "links"
     step = 0
     while True:
         # Larger neighbours of each node go below the node's smallest neighbour (or itself).
@@ -31,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Smaller neighbours, and the node itself, go below the smallest of them.
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-        edges = write_parquet(moved.union(least.select("u", F.col("m").alias("v"))).distinct(), f"{folder}/step={step}")
+        edges = tables.store(f"step={step}", moved.union(least.select("u", F.col("m").alias("v"))).distinct())
+        tables.drop(last)
+        last = f"step={step}"
         now = edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
         if now == before:
             break

@@ -5,6 +5,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from mallflow.plans.quality import split_messages
@@ -77,3 +78,16 @@ def test_stored_table_leaves_no_shuffle_files(spark, scratch):
     assert shuffle_files() <= before
     assert spark.conf.get(tables.SHUFFLE_CLEANUP, None) == setting
     assert stored.count() == 1000
+
+
+def test_only_tables_of_the_same_run_are_dropped(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/given")
+    steps = tables.StepTables(spark, "steps")
+    first = steps.store("first", spark.range(5))
+    second = steps.store("second", first.where("id > 2"))
+    folder = Path(second.inputFiles()[0].removeprefix("file://")).parents[1]
+    steps.drop("first")
+    assert [p.name for p in folder.iterdir()] == ["second"] and second.count() == 2
+    with pytest.raises(KeyError):
+        steps.drop(f"{scratch}/given")
+    assert spark.read.parquet(f"{scratch}/given").count() == 3
