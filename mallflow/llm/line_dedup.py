@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from mallflow.llm.sketches import count_table
 from mallflow.llm.words import gram_hashes, hash_spans, mix, text_blocks, word_spans
-from mallflow.session import work_dir
-from mallflow.sources.tables import write_parquet
+from mallflow.sources.tables import StepTables
 
 # Words in a line token.
 GRAM = 5
@@ -86,15 +85,17 @@ def _could_match(percent: int) -> str:
     )
 
 
-def _matches(pairs: DataFrame, docs: DataFrame, frequency: np.ndarray, percent: int, folder: str) -> DataFrame:
+def _matches(pairs: DataFrame, docs: DataFrame, frequency: np.ndarray, percent: int, tables: StepTables, name: str) -> DataFrame:
     """The later lines ``(doc_id, line)`` of those pairs ``(later, earlier)`` whose sets are similar."""
-    pairs = write_parquet(pairs.distinct(), f"{folder}-pairs")
+    pairs = tables.store(f"{name}-pairs", pairs.distinct())
     ends = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct()
     own = line_sets(docs.join(ends.select("at.doc_id").distinct(), "doc_id", "left_semi"), frequency)
-    sets = write_parquet(own.select("at", F.col("tokens").alias("grams")).join(ends, "at", "left_semi"), f"{folder}-sets")
+    sets = tables.store(f"{name}-sets", own.select("at", F.col("tokens").alias("grams")).join(ends, "at", "left_semi"))
     both = pairs.join(sets.select(F.col("at").alias("later"), F.col("grams").alias("l")), "later").join(sets.select(F.col("at").alias("earlier"), F.col("grams").alias("e")), "earlier")
     both = both.select("later", F.size(F.array_intersect("l", "e")).alias("shared"), (F.size("l") + F.size("e")).alias("sizes"))
-    return write_parquet(both.where(f"100 * shared >= {percent} * (sizes - shared)").select("later.*").distinct(), f"{folder}-matches")
+    matches = tables.store(f"{name}-matches", both.where(f"100 * shared >= {percent} * (sizes - shared)").select("later.*").distinct())
+    tables.drop(f"{name}-pairs", f"{name}-sets")
+    return matches
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -105,25 +106,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     group of many near copies costs a comparison each. Only lines that this leaves open are compared with all
     earlier ones in their lists.
     """
-    folder = work_dir(docs.sparkSession, "repeated-lines")
+    tables = StepTables(docs.sparkSession, "repeated-lines")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     frequency = count_table(docs.select("text"), lambda column: (runs for *_, runs in line_tokens(column)), FREQUENCY_BITS)
-    ranked = write_parquet(line_sets(docs, frequency, percent), f"{folder}/ranked")
+    ranked = tables.store("ranked", line_sets(docs, frequency, percent))
 
     same = ["size", "sig1", "sig2"]
     ranked = ranked.join(ranked.groupBy(*same).agg(F.min("at").alias("first")), same)
-    copies = write_parquet(ranked.where("at != first").select("at.*").distinct(), f"{folder}/copies")
+    copies = tables.store("copies", ranked.where("at != first").select("at.*").distinct())
     # A set so small that one difference is too many has only equal partners.
     keys = ranked.where(f"at = first AND 100 * size >= {percent} * (size + 1)").select("at", "size", F.posexplode("tokens").alias("place", "key"))
     keys = keys.repartition("key")  # once, for both the heads of the lists and the lists
     heads = keys.groupBy("key").agg(F.min(F.struct("at", "size", "place")).alias("head"), F.max("at").alias("last")).where("head.at != last")
-    lists = write_parquet(keys.join(heads.drop("last"), "key"), f"{folder}/lists")
+    lists = tables.store("lists", keys.join(heads.drop("last"), "key"))
+    tables.drop("ranked")
 
     first = lists.select(F.struct("at", "size", "place").alias("l"), F.col("head").alias("r")).where("l.at != r.at").where(_could_match(percent))
-    near = _matches(first.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, f"{folder}/first")
+    near = _matches(first.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, tables, "first")
     left = lists.where("at != head.at").join(near.select(F.struct("doc_id", "line").alias("at")), "at", "left_anti")
     rest = left.alias("l").join(lists.alias("r"), F.expr(f"l.key = r.key AND l.at > r.at AND r.at != l.head.at AND {_could_match(percent)}"))
-    more = _matches(rest.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, f"{folder}/rest")
+    more = _matches(rest.select(F.col("l.at").alias("later"), F.col("r.at").alias("earlier")), docs, frequency, percent, tables, "rest")
+    tables.drop("lists")
     return copies.union(near).union(more).distinct()
 
 
